@@ -14,16 +14,6 @@ def wide(count: Column) -> Column:
     return count.cast("decimal(19, 0)")
 
 
-def sample_variance(n: Column, total: Column, squares: Column) -> Column:
-    """The sample variance of small integers from their sums; null below two values.
-
-    A single division makes mathematically equal variances equal as doubles, whatever the order
-    in which rows were added up.
-    """
-    n, total = n.cast("double"), total.cast("double")
-    return F.when(n > 1, (n * squares - total * total) / (n * (n - 1)))
-
-
 def wrap_unsigned(value: Column, bits: int) -> Column:
     """What an unsigned integer of the given width makes of a value: 300 is 44 in 8 bits."""
     return F.pmod(value, F.lit(2**bits))

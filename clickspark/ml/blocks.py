@@ -4,9 +4,11 @@ A learner makes up to a few thousand passes. Planning a query for each would cos
 pass itself on a small log, so the blocks are the one place where the library uses an RDD.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from typing import Any, Self
 
 import numpy as np
@@ -17,7 +19,8 @@ from pyspark.sql import DataFrame
 from clickspark.session import Limit, expose_to_workers
 from clickspark.workspace import shared_folder
 
-_BLOCKS_PER_TASK = 100
+_MOST_ROWS_PER_TASK = 4_000_000
+_LEAST_WORK_PER_TASK = 1_000_000
 _RESULTS_PER_MERGE = 32
 _UPDATES_PER_CHECKPOINT = 8
 
@@ -26,15 +29,15 @@ def _add_each(first: Sequence[np.ndarray], second: Sequence[np.ndarray]) -> list
     return [a + b for a, b in zip(first, second)]
 
 
-def spread_evenly(rows: DataFrame, n_rows: int, key: str, work_per_row: int) -> DataFrame:
+def spread_evenly(rows: DataFrame, n_rows: int, key: str, work_per_row: float) -> DataFrame:
     """Deal rows to tasks by the hash of a unique key, in an order that a retry reproduces.
 
-    A large table gets tasks of bounded size. A small one gets as many as its work keeps busy.
+    A large table gets tasks of bounded size. A small one gets as many as it keeps busy, judged by
+    ``work_per_row``: roughly the number of counters that a row adds to in one pass.
     """
-    spark = rows.sparkSession
-    blocks = n_rows / Limit.BLOCK_ROWS.of(spark)
-    busy = min(spark.sparkContext.defaultParallelism, blocks * work_per_row)
-    tasks = math.ceil(max(2, busy, blocks / _BLOCKS_PER_TASK))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, n_rows * work_per_row / _LEAST_WORK_PER_TASK)
+    tasks = math.ceil(max(2, busy, n_rows / _MOST_ROWS_PER_TASK))
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
@@ -45,11 +48,12 @@ class RowBlocks:
     the last checkpoint in shared storage, by steps that are all deterministic.
     """
 
-    def __init__(self, rows: DataFrame, pack: Callable[[pa.Table], Any]) -> None:
+    def __init__(self, rows: DataFrame, pack: Callable[[pa.Table], Any], models: int = 1) -> None:
+        """Blocks that serve several ``models`` are shorter, to stay in the processor's cache."""
         spark = rows.sparkSession
         expose_to_workers(spark)
         shared_folder(spark)
-        block_rows = Limit.BLOCK_ROWS.of(spark)
+        block_rows = math.ceil(Limit.BLOCK_ROWS.of(spark) / models)
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _regroup(batches, block_rows):
@@ -69,7 +73,8 @@ class RowBlocks:
 
         By default a result is a list of arrays, and merging adds them up.
         """
-        result = self._versions[-1].map(measure).treeReduce(merge, self._merge_depth)
+        measured = self._versions[-1].map(partial(_measure_block, measure))
+        result = measured.treeReduce(merge, self._merge_depth)
         self._release(keep=1)
         return result
 
@@ -92,6 +97,17 @@ class RowBlocks:
             self._versions.pop(0).unpersist()
 
 
+def _measure_block(measure: Callable[[Any], Any], block: Any) -> Any:
+    _exempt_imports_from_collection()
+    return measure(block)
+
+
+@cache
+def _exempt_imports_from_collection() -> None:
+    """A worker collects garbage after every task. Walking its imports would outlast the task."""
+    gc.freeze()
+
+
 def _regroup(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Record batches as tables of ``size`` rows, and a shorter one at the end."""
     waiting = None

@@ -8,14 +8,16 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
 
+from clickspark.ml.binning import InputBins
 from clickspark.ml.model import sigmoid
-from clickspark.ml.splitting import GRADIENT, WEIGHT, GrowingTree, LeafRules
+from clickspark.ml.splitting import GRADIENT, WEIGHT, GrowingTree, LeafRules, best_splits
 from clickspark.ml.training import Block, Learner, TrainingSet
-from clickspark.ml.trees import Tree
+from clickspark.ml.trees import ShallowTrees, Tree
 
 MIN_CLASS_SHARE = 1e-6
 
@@ -67,24 +69,24 @@ class GradientBoosting(Learner):
 
     def rounds(self, data: TrainingSet, held_out: Sequence[int]) -> Iterator[list[Tree]]:
         """Yield, round by round, the new tree of each held-out fold's model."""
-        at_once = self.max_depth if self.overlap else 1
+        models, at_once = len(held_out), self.max_depth if self.overlap else 1
         waiting = deque(range(self.trees))
         growing: deque[_Round] = deque()
-        unsettled: list[list[Tree]] = []
-        measure = partial(_histograms, self, [b.count for b in data.bins], held_out)
+        unsettled: list[ShallowTrees] = []
 
-        with data.blocks(work_per_row=len(held_out) * at_once) as blocks:
-            blocks.update(partial(_start_scores, len(held_out)))
+        with data.blocks(at_once * len(data.bins) * self.input_share, models) as blocks:
+            blocks.update(partial(_start_scores, models))
             while waiting or growing:
                 if waiting and len(growing) < at_once:
-                    growing.append(_Round(self, data, waiting.popleft(), len(held_out)))
+                    growing.append(_Round(self, data.bins, waiting.popleft(), models))
                 requests = [round_.request() for round_ in growing]
-                histograms = blocks.total(partial(measure, unsettled, requests))
+                histograms = blocks.total(partial(_histograms, self, held_out, unsettled, requests))
                 for round_, histogram in zip(growing, histograms):
                     round_.deepen(histogram)
                 if growing[0].depth == self.max_depth:
-                    unsettled.append(growing.popleft().finish())
-                    yield unsettled[-1]
+                    trees = growing.popleft().finish()
+                    unsettled.append(ShallowTrees(trees))
+                    yield trees
                 if len(unsettled) == _UNSETTLED_ROUNDS:
                     blocks.update(partial(_add_trees, unsettled))
                     unsettled = []
@@ -116,41 +118,51 @@ def class_log_odds(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
 
 
 class _Request(NamedTuple):
-    """What tasks need to know of a round: its row draw, inputs, and each model's tree so far."""
+    """What tasks need to know of a round.
+
+    ``draw`` picks its rows, and ``bin_counts`` lists its inputs. The ``slots`` are the trees so
+    far, each leaf holding the place where its bins start in the counters. Place 0 is spare.
+    """
 
     draw: np.uint32
-    inputs: list[int]
-    trees: list[tuple[Tree, list[int]]]
+    bin_counts: dict[int, int]
+    slots: ShallowTrees
+    n_leaves: int
 
 
 class _Round:
     """The trees, one per model, that grow on the same draw of rows and inputs."""
 
-    def __init__(self, learner: GradientBoosting, data: TrainingSet, number: int, models: int):
+    def __init__(
+        self, learner: GradientBoosting, bins: Sequence[InputBins], number: int, models: int
+    ) -> None:
         random = np.random.default_rng([learner.seed, number])
-        n_inputs = max(1, round(learner.input_share * len(data.bins)))
+        inputs = random.permutation(len(bins))[: max(1, round(learner.input_share * len(bins)))]
         self.depth = 0
         self._learner = learner
         self._draw = random.integers(2**32, dtype=np.uint32) | 1
-        self._inputs = sorted(random.permutation(len(data.bins))[:n_inputs].tolist())
-        self._trees = [GrowingTree(data.bins, self._inputs, learner.leaves) for _ in range(models)]
+        self._bins = {place: bins[place] for place in sorted(inputs.tolist())}
+        self._trees = [GrowingTree(learner.leaves.max_leaves) for _ in range(models)]
 
     def request(self) -> _Request:
-        return _Request(self._draw, self._inputs, [(t.tree, t.leaves) for t in self._trees])
+        places = count(_BIN_RANGE, _BIN_RANGE)
+        slots = [t.with_values(np.fromiter(places, np.intp, len(t.leaves))) for t in self._trees]
+        bin_counts = {number: bins.count for number, bins in self._bins.items()}
+        n_leaves = sum(len(tree.leaves) for tree in self._trees)
+        return _Request(self._draw, bin_counts, ShallowTrees(slots), n_leaves)
 
     def deepen(self, histogram: np.ndarray) -> None:
-        ends = np.cumsum([len(tree.leaves) for tree in self._trees])
-        for tree, own in zip(self._trees, np.split(histogram, ends[:-1], axis=1)):
-            tree.deepen(own)
+        offers = iter(best_splits(histogram, self._bins, self._learner.leaves))
+        for tree in self._trees:
+            tree.deepen(list(islice(offers, len(tree.leaves))))
         self.depth += 1
 
     def finish(self) -> list[Tree]:
-        for growing in self._trees:
-            values = self._learner.leaf_values(growing.leaf_sums())
-            growing.tree.values[growing.leaves] = self._learner.rate * values
-        return [growing.tree for growing in self._trees]
+        rate, values = self._learner.rate, self._learner.leaf_values
+        return [tree.with_values(rate * values(tree.leaf_sums())) for tree in self._trees]
 
 
+# A block, and the log-odds of its rows under each model.
 _Scored = tuple[Block, np.ndarray]
 
 
@@ -158,56 +170,40 @@ def _start_scores(models: int, block: Block) -> _Scored:
     return block, np.zeros((models, len(block.labels)))
 
 
-def _add_trees(rounds: Sequence[Sequence[Tree]], scored: _Scored) -> _Scored:
-    block, log_odds = scored[0], scored[1].copy()
-    for trees in rounds:
-        for model, tree in enumerate(trees):
-            log_odds[model] += tree.predict(block.codes)
-    return block, log_odds
+def _add_trees(rounds: Sequence[ShallowTrees], scored: _Scored) -> _Scored:
+    block, log_odds = scored
+    return block, sum((trees.predict(block.codes) for trees in rounds), log_odds)
 
 
 def _histograms(
     learner: GradientBoosting,
-    bin_counts: Sequence[int],
     held_out: Sequence[int],
-    unsettled: Sequence[Sequence[Tree]],
+    unsettled: Sequence[ShallowTrees],
     requests: Sequence[_Request],
     scored: _Scored,
 ) -> list[np.ndarray]:
     """One block's histogram for each request, with the leaves of all models side by side."""
     block, log_odds = _add_trees(unsettled, scored)
-    # Multiplying by a random odd number reshuffles the tickets for every round.
-    last_ticket = int(learner.row_share * (2**32 - 1))
-    drawn = [block.tickets * request.draw <= last_ticket for request in requests]
-    parts = [[] for _ in requests]
-    for model, fold in enumerate(held_out):
-        amounts = learner.derivatives(log_odds[model], block.labels)
-        if learner.leaves.min_rows:
-            amounts.append(None)
-        for request, in_draw, part in zip(requests, drawn, parts):
-            tree, leaves = request.trees[model]
-            # Rows that the tree must not see go to a spare slot in front of the leaves.
-            offsets = np.zeros(len(tree.values) + 1, np.intp)
-            offsets[1:][leaves] = _BIN_RANGE * np.arange(1, len(leaves) + 1)
-            slots = offsets[(tree.route(block.codes) + 1) * (in_draw & (block.folds != fold))]
-            lines = [(block.codes[number], bin_counts[number]) for number in request.inputs]
-            part.append(_count_bins(slots, len(leaves), lines, amounts))
-    return [np.concatenate(part, axis=1) for part in parts]
+    amounts = [amount.ravel() for amount in learner.derivatives(log_odds, block.labels)]
+    if learner.leaves.min_rows:
+        amounts.append(None)
+    may_train = block.folds != np.array(held_out, block.folds.dtype)[:, None]
+    histograms = []
+    for request in requests:
+        # Multiplying by a random odd number reshuffles the tickets for every round.
+        drawn = block.tickets * request.draw <= int(learner.row_share * (2**32 - 1))
+        slots = request.slots.predict(block.codes) * (may_train & drawn)
+        histograms.append(_count_bins(request, slots, block.codes, amounts))
+    return histograms
 
 
 def _count_bins(
-    slots: np.ndarray,
-    n_leaves: int,
-    lines: Sequence[tuple[np.ndarray, int]],
-    amounts: Sequence[np.ndarray | None],
+    request: _Request, slots: np.ndarray, codes: np.ndarray, amounts: Sequence[np.ndarray | None]
 ) -> np.ndarray:
-    """Sum each amount per leaf and bin. ``None`` counts the rows."""
-    histogram = np.empty((len(amounts), n_leaves, sum(count for _, count in lines)))
-    start = 0
-    for codes, count in lines:
-        cells = slots + codes
-        for sums, amount in zip(histogram, amounts):
-            counted = np.bincount(cells, amount, (n_leaves + 1) * _BIN_RANGE)
-            sums[:, start : start + count] = counted.reshape(-1, _BIN_RANGE)[1:, :count]
-        start += count
-    return histogram
+    """Sum each amount per leaf and bin; ``None`` counts rows. Single precision halves traffic."""
+    size, parts = (request.n_leaves + 1) * _BIN_RANGE, []
+    for number, n_bins in request.bin_counts.items():
+        cells = (slots + codes[number]).ravel()
+        counters = (np.bincount(cells, amount, size).reshape(-1, _BIN_RANGE) for amount in amounts)
+        parts.append(np.array([sums[1:, :n_bins] for sums in counters], np.float32))
+    return np.concatenate(parts, axis=2)

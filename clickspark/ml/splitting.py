@@ -15,7 +15,7 @@ from clickspark.ml.binning import InputBins
 from clickspark.ml.trees import Tree
 
 GRADIENT, WEIGHT, ROWS = range(3)
-_TINY = np.finfo(float).tiny
+_TINY = 1e-100
 
 
 @dataclass(frozen=True)
@@ -31,112 +31,119 @@ class LeafRules:
 
     def step(self, sums: np.ndarray) -> np.ndarray:
         """The leaf value that lowers the penalised loss most."""
-        step = -self._shrunk(sums) / (sums[WEIGHT] + (self.l2 + _TINY))
-        return step if self.max_step is None else step.clip(-self.max_step, self.max_step)
+        pull, stiffness = self._penalised(sums)
+        return -np.sign(sums[GRADIENT]) * np.minimum(pull / stiffness, self.max_step or np.inf)
 
     def benefit(self, sums: np.ndarray) -> np.ndarray:
         """Twice the loss that ``step`` saves."""
-        step = self.step(sums)
-        return -step * (2 * self._shrunk(sums) + step * (sums[WEIGHT] + self.l2))
+        pull, stiffness = self._penalised(sums)
+        if self.max_step is None:
+            return pull * pull / stiffness
+        size = np.minimum(pull / stiffness, self.max_step)
+        return size * (2 * pull - size * stiffness)
 
     def allows(self, sums: np.ndarray) -> np.ndarray:
         """Whether a leaf is large enough."""
         heavy = sums[WEIGHT] >= max(self.min_weight, _TINY)
         return heavy & (sums[ROWS] >= self.min_rows) if self.min_rows else heavy
 
-    def _shrunk(self, sums: np.ndarray) -> np.ndarray:
-        return sums[GRADIENT] - np.maximum(np.minimum(sums[GRADIENT], self.l1), -self.l1)
+    def _penalised(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.maximum(np.abs(sums[GRADIENT]) - self.l1, 0), sums[WEIGHT] + (self.l2 + _TINY)
 
 
-class _Split(NamedTuple):
+class Split(NamedTuple):
+    """The best way to divide a leaf, with the sums of its two ``sides``."""
+
     gain: float
     input: int
     bin: int
     right_levels: np.ndarray | None
+    sides: np.ndarray
+
+
+def best_splits(histogram: np.ndarray, bins: dict[int, InputBins], rules: LeafRules) -> list[Split]:
+    """Each leaf's best split. The histogram holds the ``bins`` of some inputs, end to end."""
+    inputs, starts = list(bins), np.cumsum([0, *(b.count for b in bins.values())])
+    level_order, sides = {}, np.empty((len(histogram), 2, *histogram.shape[1:]))
+    for number, start, stop in zip(inputs, starts, starts[1:]):
+        part = histogram[..., start:stop].astype(float)
+        if bins[number].categorical:
+            level_order[number] = _order_levels(part, rules)
+            part = np.take_along_axis(part, level_order[number][None], axis=2)
+        left = np.cumsum(part, axis=2, out=sides[:, 0, :, start:stop])
+        np.subtract(left[..., -1:], left, out=sides[:, 1, :, start:stop])
+
+    benefit = np.where(rules.allows(sides).all(axis=0), rules.benefit(sides).sum(axis=0), -np.inf)
+    leaves, cuts = np.arange(len(benefit)), benefit.argmax(axis=1)
+    chosen = sides[:, :, leaves, cuts]
+    gains = benefit[leaves, cuts] - rules.benefit(chosen.sum(axis=1))
+    places = starts.searchsorted(cuts, side="right") - 1
+
+    splits = []
+    for leaf, (place, last_left) in enumerate(zip(places, (cuts - starts[places]).tolist())):
+        number = inputs[place]
+        right = level_order[number][leaf].argsort() > last_left if number in level_order else None
+        splits.append(Split(float(gains[leaf]), number, last_left, right, chosen[..., leaf].T))
+    return splits
+
+
+def _order_levels(histogram: np.ndarray, rules: LeafRules) -> np.ndarray:
+    """Sort a category's levels by mean gradient, which makes its best division a cut.
+
+    See Fisher (1958). The L2 penalty draws the means of rare levels toward that of the leaf.
+    """
+    totals = histogram.sum(axis=2, keepdims=True)
+    prior = rules.l2 * totals[GRADIENT] / (totals[WEIGHT] + _TINY)
+    means = (histogram[GRADIENT] + prior) / (histogram[WEIGHT] + rules.l2 + _TINY)
+    return means.argsort(axis=1, kind="stable")
 
 
 class GrowingTree:
-    """A tree that gains at most one level per histogram and keeps its most useful splits.
+    """A tree that gains at most one level at a time, and keeps only its most useful splits.
 
     Nodes are known here by their path: the root is 1, and the children of n are 2n and 2n + 1.
     """
 
-    def __init__(self, bins: Sequence[InputBins], inputs: Sequence[int], rules: LeafRules) -> None:
-        self.tree = Tree()
-        self._inputs = inputs
-        self._bins = [bins[number] for number in inputs]
-        self._starts = np.cumsum([0, *(b.count for b in self._bins)])
-        self._rules = rules
-        self._splits: dict[int, _Split] = {}
-        self._leaves = {1: 0}
+    def __init__(self, max_leaves: int | None) -> None:
+        self._max_leaves = max_leaves
+        self._splits: dict[int, Split] = {}
         self._sums: dict[int, np.ndarray] = {}
-
-    @property
-    def leaves(self) -> list[int]:
-        """The leaves of ``tree``, in the order that a histogram must follow."""
-        return list(self._leaves.values())
-
-    def leaf_sums(self) -> np.ndarray:
-        """The sums of the last histogram, per leaf."""
-        return np.array([self._sums[path] for path in self._leaves]).T
-
-    def deepen(self, histogram: np.ndarray) -> None:
-        """Split each leaf where it gains most, then cut the tree back to its leaf limit."""
-        order, sides = self._candidates(histogram)
-        whole = sides[..., 0].sum(axis=1)
-        benefit = self._rules.benefit(sides).sum(axis=0)
-        benefit[~self._rules.allows(sides).all(axis=0)] = -np.inf
-        gains = benefit.max(axis=1) - self._rules.benefit(whole)
-
-        self._sums = dict(zip(self._leaves, whole.T))
+        self._nodes = {1: 0}
+        self.leaves = [1]
+
+    def deepen(self, offers: Sequence[Split]) -> None:
+        """Take the split offered for each of the ``leaves`` if it gains, then apply the limit."""
+        self._sums = {}
+        for path, offer in zip(self.leaves, offers):
+            left, right = offer.sides
+            self._sums |= {path: left + right, 2 * path: left, 2 * path + 1: right}
         for path in sorted(self._splits, reverse=True):
             self._sums[path] = self._sums[2 * path] + self._sums[2 * path + 1]
-        for leaf, (path, best) in enumerate(zip(self._leaves, benefit.argmax(axis=1))):
-            if gains[leaf] > 0:
-                self._splits[path] = self._describe(gains[leaf], best, leaf, order)
-                self._sums[2 * path], self._sums[2 * path + 1] = sides[:, :, leaf, best].T
-        self._keep_best_splits()
-
-    def _candidates(self, histogram: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
-        """The level order of each category, and the sums left and right of every possible cut.
-
-        The best division of a category is a cut in the order of its levels' mean gradients
-        (Fisher, 1958). The L2 penalty draws the means of rare levels toward that of the leaf.
-        """
-        order, sides = {}, np.empty((len(histogram), 2, *histogram.shape[1:]))
-        for place, bins in enumerate(self._bins):
-            span = slice(self._starts[place], self._starts[place + 1])
-            part = histogram[..., span]
-            if bins.categorical:
-                totals = part.sum(axis=2, keepdims=True)
-                prior = self._rules.l2 * totals[GRADIENT] / (totals[WEIGHT] + _TINY)
-                means = (part[GRADIENT] + prior) / (part[WEIGHT] + self._rules.l2 + _TINY)
-                order[place] = means.argsort(axis=1, kind="stable")
-                part = np.take_along_axis(part, order[place][None], axis=2)
-            left = np.cumsum(part, axis=2, out=sides[:, 0, :, span])
-            np.subtract(left[..., -1:], left, out=sides[:, 1, :, span])
-        return order, sides
-
-    def _describe(self, gain: float, cut: int, leaf: int, order: dict[int, np.ndarray]) -> _Split:
-        place = self._starts.searchsorted(cut, side="right") - 1
-        last_left = cut - self._starts[place]
-        right_levels = order[place][leaf].argsort() > last_left if place in order else None
-        return _Split(gain, self._inputs[place], last_left, right_levels)
-
-    def _keep_best_splits(self) -> None:
-        """Rebuild ``tree`` from the root, always taking the reachable split with the most gain."""
-        found, self._splits, self._leaves = self._splits, {}, {1: 0}
-        rows, right_levels = [], {}
-        reachable = [(0.0, 1)] if found else []
-        while reachable and len(self._leaves) != self._rules.max_leaves:
+        gaining = {path: offer for path, offer in zip(self.leaves, offers) if offer.gain > 0}
+        self._regrow(self._splits | gaining)
+
+    def leaf_sums(self) -> np.ndarray:
+        """The latest sums of each of the ``leaves``."""
+        return np.array([self._sums[path] for path in self.leaves]).T
+
+    def with_values(self, leaf_values: np.ndarray) -> Tree:
+        """The tree as it stands, with a value for each of the ``leaves``."""
+        values = np.zeros(len(self._nodes), leaf_values.dtype)
+        values[[self._nodes[path] for path in self.leaves]] = leaf_values
+        rows = [(self._nodes[path], split.input, split.bin) for path, split in self._splits.items()]
+        flags = enumerate(split.right_levels for split in self._splits.values())
+        right_levels = {number: levels for number, levels in flags if levels is not None}
+        return Tree(np.array(rows, np.int32).reshape(-1, 3), values, right_levels)
+
+    def _regrow(self, known: dict[int, Split]) -> None:
+        """Start from the root, and always take the reachable split with the most gain."""
+        self._splits, self._nodes = {}, {1: 0}
+        reachable = [(0.0, 1)] if known else []
+        while reachable and len(self._splits) + 1 != self._max_leaves:
             _, path = heapq.heappop(reachable)
-            split = self._splits[path] = found[path]
-            if split.right_levels is not None:
-                right_levels[len(rows)] = split.right_levels
-            rows.append((self._leaves.pop(path), split.input, split.bin))
-            for side, child in enumerate((2 * path, 2 * path + 1)):
-                self._leaves[child] = 2 * len(rows) - 1 + side
-                if child in found:
-                    heapq.heappush(reachable, (-found[child].gain, child))
-        splits = np.array(rows, np.int32).reshape(-1, 3)
-        self.tree = Tree(splits, np.zeros(2 * len(rows) + 1), right_levels)
+            self._splits[path] = known[path]
+            for child in (2 * path, 2 * path + 1):
+                self._nodes[child] = len(self._nodes)
+                if child in known:
+                    heapq.heappush(reachable, (-known[child].gain, child))
+        self.leaves = [path for path in self._nodes if path not in self._splits]

@@ -60,14 +60,14 @@ class TrainingSet:
         bins = learn_bins(rows, n_rows, key, inputs, [c for c in categories if c in inputs])
         return cls(rows, n_rows, folds or 1, key, bins)
 
-    def spread(self, work_per_row: int) -> DataFrame:
+    def spread(self, work_per_row: float) -> DataFrame:
         """The rows, dealt evenly to as many tasks as a learner's work calls for."""
         return spread_evenly(self.rows, self.n_rows, self.key, work_per_row)
 
-    def blocks(self, work_per_row: int) -> RowBlocks:
-        """The binned rows as ``Block``s."""
-        rows = self.spread(work_per_row).withColumn("_ticket", F.xxhash64(self.key))
-        return RowBlocks(rows, partial(_pack, self.bins))
+    def blocks(self, work_per_row: float, models: int = 1) -> RowBlocks:
+        """The binned rows as ``Block``s, for a learner that works on several models at once."""
+        rows = self.spread(work_per_row * models).withColumn("_ticket", F.xxhash64(self.key))
+        return RowBlocks(rows, partial(_pack, self.bins), models)
 
 
 @dataclass(frozen=True, kw_only=True)

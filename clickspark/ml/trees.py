@@ -1,11 +1,10 @@
-"""One decision tree over binned inputs."""
+"""Decision trees over binned inputs. ``codes`` always holds one line of bin numbers per input."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
-_FEW_SPLITS = 63
-
 
 @dataclass(frozen=True)
 class Tree:
@@ -21,35 +20,55 @@ class Tree:
     right_levels: dict[int, np.ndarray] = field(default_factory=dict)
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf value of each row. ``codes`` holds one line of bin numbers per input."""
-        return self.values[self.route(codes)]
-
-    def route(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches."""
-        nodes, inputs, bins = self.splits.T
-        if len(nodes) > _FEW_SPLITS and not self.right_levels:
-            return self._descend(codes)
-
-        # Testing every split on all rows uses vector instructions, and beats following paths.
-        kind = np.min_scalar_type(2 * len(nodes) + 1)
-        right = (codes[inputs] > bins.astype(codes.dtype)[:, None]).astype(kind)
-        for split, flags in self.right_levels.items():
-            right[split] = flags[codes[inputs[split]]]
-        reached = {0: np.zeros(codes.shape[1], kind)}
-        for split, node in reversed(list(enumerate(nodes.tolist()))):
-            low, high = (reached.get(child, child) for child in (2 * split + 1, 2 * split + 2))
-            reached[node] = low + right[split] * (high - low)
-        return reached[0]
-
-    def _descend(self, codes: np.ndarray) -> np.ndarray:
-        """Move all rows down one level at a time. A leaf leads to itself."""
+        """The leaf value of each row."""
+        if len(self.splits) <= ShallowTrees.USEFUL_SPLITS or self.right_levels:
+            return ShallowTrees([self]).predict(codes)[0]
         nodes, inputs, bins = self.splits.T
-        n_nodes, n_rows = 2 * len(nodes) + 1, codes.shape[1]
+        n_nodes, n_rows = len(self.values), codes.shape[1]
+        # All rows move down one level at a time; a leaf leads to itself.
         left, line, limit = np.arange(n_nodes), np.zeros(n_nodes, int), np.full(n_nodes, 255)
         left[nodes], line[nodes], limit[nodes] = np.arange(1, n_nodes, 2), inputs * n_rows, bins
         flat, rows, at = codes.ravel(), np.arange(n_rows), np.zeros(n_rows, int)
         while True:
             below = left[at] + (flat[line[at] + rows] > limit[at])
             if np.array_equal(below, at):
-                return at
+                return self.values[at]
             at = below
+
+
+class ShallowTrees:
+    """Small trees, padded to one size so that they can be applied together.
+
+    Testing every split on all rows uses vector instructions. Up to ``USEFUL_SPLITS`` that is
+    faster than following each row's path.
+    """
+
+    USEFUL_SPLITS = 63
+
+    def __init__(self, trees: Sequence[Tree]) -> None:
+        size = max(len(tree.splits) for tree in trees)
+        # The padding splits divide a spare last node that no row reaches.
+        self._splits = np.tile(np.array([2 * size + 1, 0, 0], np.int32), (len(trees), size, 1))
+        self._values = np.zeros((len(trees), 2 * size + 2), trees[0].values.dtype)
+        self._right_levels = {}
+        for number, tree in enumerate(trees):
+            self._splits[number, : len(tree.splits)] = tree.splits
+            self._values[number, : len(tree.values)] = tree.values
+            self._right_levels |= {(split, number): f for split, f in tree.right_levels.items()}
+
+    def predict(self, codes: np.ndarray) -> np.ndarray:
+        """The leaf values of the rows, one line per tree."""
+        nodes, inputs, bins = self._splits.T
+        right = codes[inputs] > bins.astype(codes.dtype)[..., None]
+        for place, flags in self._right_levels.items():
+            right[place] = flags[codes[inputs[place]]]
+
+        # From the last split back to the root, each node learns the leaf it leads each row to.
+        n_trees, n_nodes = self._values.shape
+        trees = np.arange(n_trees)
+        leaf = np.empty((n_nodes, n_trees, codes.shape[1]), np.min_scalar_type(n_nodes))
+        leaf[:] = np.arange(n_nodes, dtype=leaf.dtype)[:, None, None]
+        for split in reversed(range(len(nodes))):
+            low, high = leaf[2 * split + 1], leaf[2 * split + 2]
+            leaf[nodes[split], trees] = low + right[split].view(np.uint8) * (high - low)
+        return self._values.ravel()[leaf[0] + n_nodes * trees[:, None]]

@@ -8,6 +8,8 @@ from clickspark.functions.times import hour_number
 from clickspark.operators.joins import lookup
 from clickspark.schema import LABEL
 
+_TRAITS = ("app", "channel", "device", "hour")
+
 
 def ip_profiles(clicks: DataFrame) -> DataFrame:
     """One row per ip: volume, downloads, variety, busiest clock hour and first and last click.
@@ -17,7 +19,7 @@ def ip_profiles(clicks: DataFrame) -> DataFrame:
     traits = (
         clicks.where(all_present(["ip"]))
         .withColumn("hour", hour_number(F.col("click_time")))
-        .unpivot(["ip", "click_time", LABEL], ["app", "channel", "device", "hour"], "trait", "value")
+        .unpivot(["ip", "click_time", LABEL], _TRAITS, "trait", "value")
         .groupBy("ip", "trait", "value")
         .agg(
             F.count("*").alias("rows"),

@@ -14,28 +14,38 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.clicks import all_present, sums_of
-from clickspark.functions.numbers import sample_variance
 from clickspark.operators.joins import busy_keys, is_among
 from clickspark.operators.ordering import SLICE, Slices
 
 _NOTE = "_note"
-_NOTE_TYPE = "struct<stat: int, n: bigint, total: bigint, squares: bigint>"
+_NO_NOTE = "CAST(NULL AS STRUCT<stat: INT, n: BIGINT, total: BIGINT, squares: BIGINT>)"
 _SUMS = ("n", "total", "squares")
 _UNSLICED = -1
 
 
 class Measure(Enum):
-    """What a statistic says about a group."""
+    """What a statistic says about a group, as SQL: the amounts to add up, and a formula on them.
 
-    ROWS = "number of rows"
-    OTHER_ROWS = "number of rows besides the row itself"
-    DISTINCT = "number of distinct non-null values"
-    MEAN = "mean of the non-null values"
-    VARIANCE = "sample variance of the non-null values"
+    In an amount, ``x`` is the measured column and ``first`` marks the first row of each value.
+    The variance is one division of exact sums, so equal variances are equal as doubles too.
+    """
+
+    ROWS = {"n": "1"}, "{n}"
+    OTHER_ROWS = {"n": "1"}, "{n} - 1"
+    DISTINCT = {"n": "int({first} AND {x} IS NOT NULL)"}, "coalesce({n}, 0)"
+    MEAN = {"n": "int({x} IS NOT NULL)", "total": "{x}"}, "try_divide({total}, {n})"
+    VARIANCE = (
+        {"n": "int({x} IS NOT NULL)", "total": "{x}", "squares": "bigint({x}) * {x}"},
+        "try_divide(double({n}) * {squares} - double({total}) * {total}, double({n}) * ({n} - 1))",
+    )
+
+    def __init__(self, amounts: dict[str, str], formula: str) -> None:
+        self.amounts = amounts
+        self.formula = formula
 
 
 @dataclass(frozen=True)
@@ -52,6 +62,16 @@ class GroupStat:
     column: str | None = None
     running: bool = False
 
+    @property
+    def is_distinct(self) -> bool:
+        """Whether this counts distinct values, which do not simply add up across slices."""
+        return self.measure is Measure.DISTINCT
+
+    def amounts(self) -> dict[str, str]:
+        """What one row adds to each sum behind the statistic."""
+        names = {"x": f"`{self.column}`", "first": _scratch(self, "first")}
+        return {name: amount.format(**names) for name, amount in self.measure.amounts.items()}
+
 
 def add_group_stats(rows: DataFrame, stats: Sequence[GroupStat], order: str) -> DataFrame:
     """Add one column per statistic. ``order`` is a unique column that says which row is earlier."""
@@ -71,7 +91,7 @@ def _partition(
     anchor = stats[0].keys[0]
     busy = busy_keys(source, anchor)
     if not busy:
-        blank = {SLICE: F.lit(_UNSLICED), _NOTE: F.lit(None).cast(_NOTE_TYPE)}
+        blank = {SLICE: F.lit(_UNSLICED), _NOTE: F.expr(_NO_NOTE)}
         return rows.repartition(anchor).withColumns(blank)
     is_busy = is_among(anchor, busy)
     slices = Slices.of(source.where(is_busy), [anchor, order])
@@ -93,14 +113,15 @@ def _notes(busy_rows: DataFrame, stats: Sequence[GroupStat], order: str) -> Data
     is_running = F.col("stat").isin([no for no, stat in enumerate(stats) if stat.running])
     cells = _slice_cells(busy_rows, stats, keys, order)
 
-    group = Window.partitionBy("stat", *keys)
-    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy("stat", *keys).orderBy(SLICE)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = {
-        name: F.when(is_running, F.sum(name).over(earlier)).otherwise(F.sum(name).over(group))
+        name: F.when(is_running, F.sum(name).over(earlier)).otherwise(F.sum(name).over(whole))
         for name in _SUMS
     }
     notes = cells.groupBy("stat", *keys, SLICE).agg(*sums_of(*_SUMS)).withColumns(carried)
-    if any(stat.running and stat.measure is Measure.DISTINCT for stat in stats):
+    if any(stat.running and stat.is_distinct for stat in stats):
         firsts = cells.where(is_running & F.col("value").isNotNull() & (F.col("n") == 1))
         notes = notes.unionByName(firsts.drop("value"), allowMissingColumns=True)
     return notes.withColumn(_NOTE, F.struct("stat", *_SUMS)).drop("stat", *_SUMS)
@@ -114,16 +135,16 @@ def _slice_cells(
     A distinct count has a cell per ``value``, worth 1 in the first slice that holds the value.
     """
 
-    def entry(number: int, stat: GroupStat) -> Column:
-        distinct = stat.measure is Measure.DISTINCT
-        amounts = {"value": F.col(stat.column)} if distinct else _amounts(stat)
-        return F.struct(
-            F.lit(number).alias("stat"),
-            *((F.col(key) if key in stat.keys else F.lit(None)).alias(key) for key in keys),
-            *(amounts.get(n, F.lit(None)).cast("bigint").alias(n) for n in ("value", *_SUMS)),
+    def entry(number: int, stat: GroupStat) -> str:
+        amounts = {"value": f"`{stat.column}`"} if stat.is_distinct else stat.amounts()
+        fields = (
+            f"{number} AS stat",
+            *(f"`{key}`" if key in stat.keys else f"NULL AS `{key}`" for key in keys),
+            *(f"bigint({amounts.get(name, 'NULL')}) AS {name}" for name in ("value", *_SUMS)),
         )
+        return f"struct({', '.join(fields)})"
 
-    entries = F.array(*(entry(number, stat) for number, stat in enumerate(stats)))
+    entries = F.array(*(F.expr(entry(number, stat)) for number, stat in enumerate(stats)))
     cells = (
         busy_rows.select(SLICE, order, F.inline(entries))
         .groupBy("stat", *keys, "value", SLICE)
@@ -135,74 +156,49 @@ def _slice_cells(
 
 
 def _window_stats(rows: DataFrame, stats: Sequence[GroupStat], order: str) -> DataFrame:
-    """Run the windows over partitioned rows and notes, then drop the notes."""
-    marked, summed = defaultdict(list), defaultdict(list)
+    """Run one window per grouping over the partitioned rows and notes, then drop the notes."""
+    kept = [f"`{name}`" for name in rows.columns if name not in (SLICE, _NOTE)]
+    ordered = {stat.keys for stat in stats if stat.running}
+
+    def over(keys: tuple[str, ...], running: bool = False) -> str:
+        group = ", ".join(f"`{key}`" for key in (keys[0], SLICE, *keys[1:]))
+        sort = f"ORDER BY `{order}`" if keys in ordered else ""
+        # A range frame lets a row see the notes that were placed beside it.
+        kind, end = ("RANGE", "CURRENT ROW") if running else ("ROWS", "UNBOUNDED FOLLOWING")
+        return f"OVER (PARTITION BY {group} {sort} {kind} BETWEEN UNBOUNDED PRECEDING AND {end})"
+
+    steps = defaultdict(list)
     for number, stat in enumerate(stats):
-        summed[stat.keys, stat.running].append((number, stat))
-        if stat.measure is Measure.DISTINCT:
-            marked[(*stat.keys, stat.column), stat.running].append(stat)
+        if stat.is_distinct:
+            same_value = (*stat.keys, stat.column)
+            is_first = f"`{order}` = min(`{order}`) {over(same_value)}"
+            steps[same_value].append(f"{is_first} AS {_scratch(stat, 'first')}")
+        for name, amount in _contributions(number, stat).items():
+            total = f"sum({amount}) {over(stat.keys, stat.running)}"
+            steps[stat.keys].append(f"{total} AS {_scratch(stat, name)}")
 
     # In reverse key order a grouping follows the finer ones that extend it. It finds their
     # first-row marks ready, and the rows already sorted.
-    for step in sorted({*marked, *summed}, reverse=True):
-        ordered, frame = _windows(*step, order)
-        columns = {_mark(stat): F.row_number().over(ordered) == 1 for stat in marked[step]}
-        for number, stat in summed[step]:
-            sums = _contributions(number, stat).items()
-            columns[stat.name] = F.struct(*(F.sum(c).over(frame).alias(name) for name, c in sums))
-        rows = rows.withColumns(columns)
-        rows = rows.withColumns({stat.name: _result(stat) for _, stat in summed[step]})
-    return rows.where(F.col(_NOTE).isNull()).drop(SLICE, _NOTE, *map(_mark, stats))
-
-
-def _windows(keys: tuple[str, ...], running: bool, order: str) -> tuple[WindowSpec, WindowSpec]:
-    """The window of a grouping inside one slice, without and with its frame."""
-    group = Window.partitionBy(keys[0], SLICE, *keys[1:])
-    if running:
-        ordered = group.orderBy(order)
-        return ordered, ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    unordered = group.orderBy(F.lit(True))
-    return unordered, unordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _mark(stat: GroupStat) -> str:
-    """The column that marks the first row of each value that a distinct count sees."""
-    return f"_first_{stat.name}"
-
-
-def _amounts(stat: GroupStat) -> dict[str, Column]:
-    """What one row adds to the sums behind a statistic."""
-    if stat.measure in (Measure.ROWS, Measure.OTHER_ROWS):
-        return {"n": F.lit(1)}
-    value = F.col(stat.column).cast("bigint")
-    if stat.measure is Measure.DISTINCT:
-        return {"n": (F.col(_mark(stat)) & value.isNotNull()).cast("int")}
-    amounts = {"n": value.isNotNull().cast("int"), "total": value}
-    return amounts | {"squares": value * value} if stat.measure is Measure.VARIANCE else amounts
-
-
-def _contributions(number: int, stat: GroupStat) -> dict[str, Column]:
+    for keys in sorted(steps, reverse=True):
+        rows = rows.selectExpr("*", *steps[keys])
+    return rows.where(F.col(_NOTE).isNull()).selectExpr(*kept, *map(_result, stats))
+
+
+def _contributions(number: int, stat: GroupStat) -> dict[str, str]:
     """What a note or a row adds to the sums. A row adds nothing that its notes already hold."""
-    note = F.col(_NOTE)
-    notes_stop_short = stat.running and stat.measure is not Measure.DISTINCT
-    row_counts = note.isNull() if notes_stop_short else F.col(SLICE) == _UNSLICED
-    note_counts = note["stat"] == number
+    notes_stop_short = stat.running and not stat.is_distinct
+    row_counts = f"{_NOTE} IS NULL" if notes_stop_short else f"{SLICE} = {_UNSLICED}"
     return {
-        name: F.when(row_counts, amount).when(note_counts, note[name])
-        for name, amount in _amounts(stat).items()
+        name: f"IF({row_counts}, {amount}, IF({_NOTE}.stat = {number}, {_NOTE}.{name}, NULL))"
+        for name, amount in stat.amounts().items()
     }
 
 
-def _result(stat: GroupStat) -> Column:
-    """A statistic from the struct of sums that its column holds so far."""
-    sums = F.col(stat.name)
-    match stat.measure:
-        case Measure.OTHER_ROWS:
-            value = sums["n"] - 1
-        case Measure.MEAN:
-            value = F.try_divide(sums["total"], sums["n"])
-        case Measure.VARIANCE:
-            value = sample_variance(sums["n"], sums["total"], sums["squares"])
-        case _:
-            value = F.coalesce(sums["n"], F.lit(0))
-    return F.when(all_present(stat.keys), value)
+def _result(stat: GroupStat) -> str:
+    value = stat.measure.formula.format(**{name: _scratch(stat, name) for name in _SUMS})
+    has_keys = " AND ".join(f"`{key}` IS NOT NULL" for key in stat.keys)
+    return f"IF({has_keys}, {value}, NULL) AS `{stat.name}`"
+
+
+def _scratch(stat: GroupStat, part: str) -> str:
+    return f"`_{part}_of_{stat.name}`"

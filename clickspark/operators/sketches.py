@@ -23,9 +23,10 @@ def estimate_cardinality(clicks: DataFrame, keys: Sequence[Sequence[str]]) -> Da
     def estimate(key: Sequence[str]) -> Column:
         # The hash skips nulls, so it is also told where they are.
         fingerprint = F.xxhash64(*key, *(F.isnull(column) for column in key))
+        sketch = F.theta_sketch_agg(fingerprint, _SKETCH_BITS)
         return F.struct(
             F.lit(",".join(key)).alias("key_name"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(fingerprint, _SKETCH_BITS)).alias("n_unique"),
+            F.theta_sketch_estimate(sketch).alias("n_unique"),
             F.count("*").alias("total_rows"),
         )
 

@@ -19,7 +19,7 @@ class Limit(Enum):
     FILE_LINES = ("spark.clickspark.fileLines", 1_000_000)
     """Most lines of one exported CSV file that a single task writes."""
 
-    BLOCK_ROWS = ("spark.clickspark.blockRows", 40_000)
+    BLOCK_ROWS = ("spark.clickspark.blockRows", 50_000)
     """Training rows that a task works on at a time."""
 
     def of(self, spark: SparkSession) -> int:
@@ -28,7 +28,7 @@ class Limit(Enum):
         return int(spark.conf.get(name, str(default)))
 
 
-def build_session(master: str | None = None, **settings: str) -> SparkSession:
+def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies.
 
     No result depends on these settings, so every job also runs in a session of the caller's own.
@@ -37,10 +37,11 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
         "spark.app.name": "clickspark",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    builder = SparkSession.builder.config(map=defaults | settings)
+    builder = SparkSession.builder.config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -3,6 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists."""
+    file_system, path = _locate(spark, folder)
+    return file_system.exists(path)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that a Spark write has completed."""
     file_system, path = _locate(spark, parent)

@@ -53,7 +53,8 @@ def number_batch(counters: KeyedTable, path: str, clicks: DataFrame, batch: int)
         f.name: F.when(all_present(f.keys), F.concat_ws(",", F.lit(f.name), *f.keys))
         for f in features
     }
-    numbered = pin(add_group_stats(clicks.select("row_no", "ip", "device", "os"), features, "row_no"))
+    clicks = clicks.select("row_no", "ip", "device", "os")
+    numbered = pin(add_group_stats(clicks, features, "row_no"))
     arrived = numbered.select(F.explode(F.array(*groups.values())).alias("group")).dropna()
     arrived = pin(arrived.groupBy("group").agg(F.count("*").alias("clicks")))
 

@@ -65,7 +65,8 @@ class CorrectedConversion:
         """
         version = batch + 1
         changes = find_changes(self.log.read(before=version), updates)
-        added, retracted = dimension_totals(changes.new, CODES), dimension_totals(changes.old, CODES, -1)
+        added = dimension_totals(changes.new, CODES)
+        retracted = dimension_totals(changes.old, CODES, sign=-1)
         deltas = pin(added.unionByName(retracted))
         affected = matching(self.totals.read(before=version), deltas, _TOTAL_KEYS)
         amounts = [name for name in deltas.columns if name not in _TOTAL_KEYS]

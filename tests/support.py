@@ -1,8 +1,9 @@
 """Helpers that compare Spark results with DuckDB's answers over the same tables."""
 
+import io
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import numpy as np
@@ -52,6 +53,14 @@ def exact_auc(labels: np.ndarray, scores: np.ndarray) -> float:
     return float(np.mean(downloads > others) + np.mean(downloads == others) / 2)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that Spark settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[Limit | str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
