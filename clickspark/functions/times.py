@@ -33,10 +33,9 @@ def hour_number(time: Column) -> Column:
 def round_to_hour(time: Column) -> Column:
     """The nearest full hour. An exact half hour goes to the even hour."""
     offset = time - _origin()
-    whole = offset.cast("interval hour")
-    rest, half = offset - whole, F.expr("INTERVAL 30 MINUTES")
-    up = (rest > half) | ((rest == half) & (whole.cast("bigint") % 2 == 1))
-    return _origin() + F.when(up, whole + hours(1)).otherwise(whole)
+    half, just_under_half = F.expr("INTERVAL 1800 SECONDS"), F.expr("INTERVAL 1799.999999 SECONDS")
+    push = F.when(hour_number(time) % 2 == 1, half).otherwise(just_under_half)
+    return _origin() + (offset + push).cast("interval hour")
 
 
 def delay_seconds(start: str = "click_time", end: str = "attributed_time") -> Column:

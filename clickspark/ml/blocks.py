@@ -20,7 +20,7 @@ from clickspark.session import Limit, expose_to_workers
 from clickspark.workspace import shared_folder
 
 _MOST_ROWS_PER_TASK = 4_000_000
-_LEAST_WORK_PER_TASK = 1_000_000
+_ROWS_WORTH_ONE_RESULT = 2_500
 _RESULTS_PER_MERGE = 32
 _UPDATES_PER_CHECKPOINT = 8
 
@@ -29,15 +29,15 @@ def _add_each(first: Sequence[np.ndarray], second: Sequence[np.ndarray]) -> list
     return [a + b for a, b in zip(first, second)]
 
 
-def spread_evenly(rows: DataFrame, n_rows: int, key: str, work_per_row: float) -> DataFrame:
+def spread_evenly(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
     """Deal rows to tasks by the hash of a unique key, in an order that a retry reproduces.
 
-    A large table gets tasks of bounded size. A small one gets as many as it keeps busy, judged by
-    ``work_per_row``: roughly the number of counters that a row adds to in one pass.
+    A large table gets tasks of bounded size. For a small one, each further task shortens a pass
+    but adds a result to merge, and the square root balances the two costs.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, n_rows * work_per_row / _LEAST_WORK_PER_TASK)
-    tasks = math.ceil(max(2, busy, n_rows / _MOST_ROWS_PER_TASK))
+    worthwhile = min(cores, math.sqrt(n_rows / _ROWS_WORTH_ONE_RESULT))
+    tasks = math.ceil(max(2, worthwhile, n_rows / _MOST_ROWS_PER_TASK))
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
@@ -98,14 +98,17 @@ class RowBlocks:
 
 
 def _measure_block(measure: Callable[[Any], Any], block: Any) -> Any:
-    _exempt_imports_from_collection()
+    _prepare_worker()
     return measure(block)
 
 
 @cache
-def _exempt_imports_from_collection() -> None:
-    """A worker collects garbage after every task. Walking its imports would outlast the task."""
+def _prepare_worker() -> None:
+    """Once per worker, remove two fixed costs that would outweigh a short task."""
+    # A worker collects garbage after every task, which would walk all imported modules.
     gc.freeze()
+    # Once it has freed one large buffer, the allocator keeps smaller ones for reuse.
+    np.empty(2**24, np.uint8)
 
 
 def _regroup(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

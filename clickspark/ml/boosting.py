@@ -74,7 +74,7 @@ class GradientBoosting(Learner):
         growing: deque[_Round] = deque()
         unsettled: list[ShallowTrees] = []
 
-        with data.blocks(at_once * len(data.bins) * self.input_share, models) as blocks:
+        with data.blocks(models) as blocks:
             blocks.update(partial(_start_scores, models))
             while waiting or growing:
                 if waiting and len(growing) < at_once:

@@ -1,7 +1,8 @@
 """The standard learners and search grids."""
 
 from clickspark.ml.boosting import AdaBoost, GradientBoosting
-from clickspark.ml.forests import ExtraTrees, RandomForest
+from clickspark.ml.extra_trees import ExtraTrees
+from clickspark.ml.random_forest import RandomForest
 from clickspark.ml.selection import Candidate, grid
 from clickspark.ml.splitting import LeafRules
 

@@ -70,7 +70,7 @@ def select_by_auc(
     search, scores = _cross_validate(clicks, candidates, folds, folder)
     (best,) = search.best(scores, "auc")
     model = search.refit(best).save(clicks.sparkSession, f"{folder}/model")
-    rows = model.transform(search.data.spread(work_per_row=best.learner.trees))
+    rows = model.transform(search.data.spread())
     held_out = search.held_out_probability(best).alias("held_out_probability")
     scored = pin(rows.select("row_no", LABEL, "fold", held_out, "probability"))
     write_table(metrics.roc_curve(metrics.tally(scored)), f"{folder}/roc_curve")

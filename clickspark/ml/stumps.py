@@ -52,8 +52,7 @@ def exact_adaboost(
     """
     rows = clicks.where(is_labelled()).select(key, *inputs, LABEL).fillna(_NULL_AS, list(inputs))
     n_rows = rows.count()
-    spread = spread_evenly(rows, n_rows, key, work_per_row=2 * len(inputs))
-    stumps = _boost(spread, inputs, rounds) if n_rows else []
+    stumps = _boost(spread_evenly(rows, n_rows, key), inputs, rounds) if n_rows else []
     table = [(no, inputs[stump.input], *stump[1:]) for no, stump in enumerate(stumps, start=1)]
     return small_table(clicks.sparkSession, table, _SCHEMA)
 

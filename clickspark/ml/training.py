@@ -51,22 +51,25 @@ class TrainingSet:
         folds: int | None = None,
         key: str = "row_no",
     ) -> "TrainingSet":
-        """Prepare clicks for training. Inputs that are not ``categories`` count as numbers."""
+        """Prepare clicks for training. Inputs that are not ``categories`` count as numbers.
+
+        ``clicks`` is read several times, so store a feature table before passing it.
+        """
         rows = clicks.where(is_labelled()).select(key, *inputs, LABEL)
-        rows = pin(add_folds(rows, key, fold=folds) if folds else rows.withColumn("fold", F.lit(0)))
+        rows = pin(add_folds(rows, key, fold=folds)) if folds else rows.withColumn("fold", F.lit(0))
         n_rows = rows.count()
         if not n_rows:
             raise ValueError("There are no clicks labelled 0 or 1 to train on")
         bins = learn_bins(rows, n_rows, key, inputs, [c for c in categories if c in inputs])
         return cls(rows, n_rows, folds or 1, key, bins)
 
-    def spread(self, work_per_row: float) -> DataFrame:
-        """The rows, dealt evenly to as many tasks as a learner's work calls for."""
-        return spread_evenly(self.rows, self.n_rows, self.key, work_per_row)
+    def spread(self) -> DataFrame:
+        """The rows, dealt evenly to tasks."""
+        return spread_evenly(self.rows, self.n_rows, self.key)
 
-    def blocks(self, work_per_row: float, models: int = 1) -> RowBlocks:
+    def blocks(self, models: int = 1) -> RowBlocks:
         """The binned rows as ``Block``s, for a learner that works on several models at once."""
-        rows = self.spread(work_per_row * models).withColumn("_ticket", F.xxhash64(self.key))
+        rows = self.spread().withColumn("_ticket", F.xxhash64(self.key))
         return RowBlocks(rows, partial(_pack, self.bins), models)
 
 

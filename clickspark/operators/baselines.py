@@ -109,12 +109,12 @@ def _large_groups(
 ) -> DataFrame:
     """Class counts of both sides for all clicks and for each large group, keyed by its values."""
     train, valid = (
-        log.where(is_labelled()).select(*columns, LABEL, F.lit(side).alias("side"))
-        for side, log in zip(_SIDES, (train, valid))
+        log.where(is_labelled()).select(*columns, (2 * side_no + F.col(LABEL)).alias("kind"))
+        for side_no, log in enumerate((train, valid))
     )
     counts = {
-        f"{side}_{name}": F.count_if((F.col("side") == side) & (F.col(LABEL) == label))
-        for side in _SIDES
+        f"{side}_{name}": F.count_if(F.col("kind") == 2 * side_no + label)
+        for side_no, side in enumerate(_SIDES)
         for name, label in _CLASSES.items()
     }
     groups = (

@@ -91,10 +91,9 @@ def add_features(
 
     Clicks are shuffled once, by ip. There are few apps, so their one feature is looked up.
     """
-    rows = add_time_parts(clicks)
-    if APP_CHANNELS in features:
-        rows = lookup(rows, channels_per_app(clicks), "app")
-    return add_group_stats(rows, [f for f in features if f != APP_CHANNELS], order)
+    timed = add_time_parts(clicks)
+    rows = lookup(timed, channels_per_app(clicks), "app") if APP_CHANNELS in features else timed
+    return add_group_stats(rows, [f for f in features if f != APP_CHANNELS], order, source=timed)
 
 
 def feature_table(clicks: DataFrame, order: str = "row_no") -> DataFrame:

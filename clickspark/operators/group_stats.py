@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.clicks import all_present, sums_of
 from clickspark.operators.joins import busy_keys, is_among
-from clickspark.operators.ordering import SLICE, Slices
+from clickspark.operators.ordering import SLICE, UNSLICED, Slices
 
 _NOTE = "_note"
 _NO_NOTE = "CAST(NULL AS STRUCT<stat: INT, n: BIGINT, total: BIGINT, squares: BIGINT>)"
 _SUMS = ("n", "total", "squares")
-_UNSLICED = -1
 
 
 class Measure(Enum):
@@ -67,37 +66,47 @@ class GroupStat:
         """Whether this counts distinct values, which do not simply add up across slices."""
         return self.measure is Measure.DISTINCT
 
+    @property
+    def value_keys(self) -> tuple[str, ...]:
+        """The columns that rows share if they also agree in the measured value."""
+        return (*self.keys, self.column)
+
     def amounts(self) -> dict[str, str]:
         """What one row adds to each sum behind the statistic."""
         names = {"x": f"`{self.column}`", "first": _scratch(self, "first")}
         return {name: amount.format(**names) for name, amount in self.measure.amounts.items()}
 
 
-def add_group_stats(rows: DataFrame, stats: Sequence[GroupStat], order: str) -> DataFrame:
-    """Add one column per statistic. ``order`` is a unique column that says which row is earlier."""
+def add_group_stats(
+    rows: DataFrame, stats: Sequence[GroupStat], order: str, source: DataFrame | None = None
+) -> DataFrame:
+    """Add one column per statistic. ``order`` is a unique column that says which row is earlier.
+
+    Finding and summarising the busy keys takes extra passes. They read ``source`` if given: the
+    same rows, without columns that are costly and that no statistic needs.
+    """
+    source = rows if source is None else source
     by_anchor = defaultdict(list)
     for stat in stats:
         by_anchor[stat.keys[0]].append(stat)
     result = rows
     for nested in sorted(by_anchor.values(), key=len):
-        result = _window_stats(_partition(result, rows, nested, order), nested, order)
+        result = _window_stats(_partition(result, source, nested, order), nested, order)
     return result.select(*rows.columns, *(stat.name for stat in stats))
 
 
 def _partition(
     rows: DataFrame, source: DataFrame, stats: Sequence[GroupStat], order: str
 ) -> DataFrame:
-    """Shuffle by anchor and slice. ``source`` holds the same rows, and is cheaper to read."""
+    """Shuffle the rows, and the notes of busy keys, by anchor and slice."""
     anchor = stats[0].keys[0]
     busy = busy_keys(source, anchor)
     if not busy:
-        blank = {SLICE: F.lit(_UNSLICED), _NOTE: F.expr(_NO_NOTE)}
+        blank = {SLICE: F.lit(UNSLICED), _NOTE: F.expr(_NO_NOTE)}
         return rows.repartition(anchor).withColumns(blank)
     is_busy = is_among(anchor, busy)
     slices = Slices.of(source.where(is_busy), [anchor, order])
-    sliced = slices.assign(rows).withColumn(
-        SLICE, F.when(is_busy, F.col(SLICE)).otherwise(_UNSLICED)
-    )
+    sliced = slices.assign(rows, only=is_busy)
     notes = _notes(slices.assign(source.where(is_busy & all_present([anchor]))), stats, order)
     return sliced.unionByName(notes, allowMissingColumns=True).repartition(anchor, SLICE)
 
@@ -157,37 +166,47 @@ def _slice_cells(
 
 def _window_stats(rows: DataFrame, stats: Sequence[GroupStat], order: str) -> DataFrame:
     """Run one window per grouping over the partitioned rows and notes, then drop the notes."""
-    kept = [f"`{name}`" for name in rows.columns if name not in (SLICE, _NOTE)]
-    ordered = {stat.keys for stat in stats if stat.running}
+    kept = [name for name in rows.columns if name not in (SLICE, _NOTE)]
+    sorts = _shared_sorts(stats, order)
 
     def over(keys: tuple[str, ...], running: bool = False) -> str:
         group = ", ".join(f"`{key}`" for key in (keys[0], SLICE, *keys[1:]))
-        sort = f"ORDER BY `{order}`" if keys in ordered else ""
+        rest = ", ".join(f"`{key}`" for key in sorts[keys][len(keys) :])
         # A range frame lets a row see the notes that were placed beside it.
         kind, end = ("RANGE", "CURRENT ROW") if running else ("ROWS", "UNBOUNDED FOLLOWING")
-        return f"OVER (PARTITION BY {group} {sort} {kind} BETWEEN UNBOUNDED PRECEDING AND {end})"
+        frame = f"{kind} BETWEEN UNBOUNDED PRECEDING AND {end}"
+        return f"OVER (PARTITION BY {group} {'ORDER BY' if rest else ''} {rest} {frame})"
 
     steps = defaultdict(list)
     for number, stat in enumerate(stats):
         if stat.is_distinct:
-            same_value = (*stat.keys, stat.column)
-            is_first = f"`{order}` = min(`{order}`) {over(same_value)}"
-            steps[same_value].append(f"{is_first} AS {_scratch(stat, 'first')}")
+            is_first = f"`{order}` = min(`{order}`) {over(stat.value_keys)}"
+            steps[stat.value_keys].append(f"{is_first} AS {_scratch(stat, 'first')}")
         for name, amount in _contributions(number, stat).items():
             total = f"sum({amount}) {over(stat.keys, stat.running)}"
             steps[stat.keys].append(f"{total} AS {_scratch(stat, name)}")
 
-    # In reverse key order a grouping follows the finer ones that extend it. It finds their
-    # first-row marks ready, and the rows already sorted.
+    # In reverse key order a grouping follows the finer ones whose first-row marks it adds up.
     for keys in sorted(steps, reverse=True):
-        rows = rows.selectExpr("*", *steps[keys])
-    return rows.where(F.col(_NOTE).isNull()).selectExpr(*kept, *map(_result, stats))
+        results = (_result(stat) for stat in stats if stat.keys == keys)
+        rows = rows.selectExpr("*", *steps[keys]).selectExpr("*", *results)
+    return rows.where(F.col(_NOTE).isNull()).select(*kept, *(stat.name for stat in stats))
+
+
+def _shared_sorts(stats: Sequence[GroupStat], order: str) -> dict[tuple, tuple]:
+    """The sort order of each grouping: if it can, that of a finer one, so both share one sort."""
+    needs = {stat.keys: stat.keys for stat in stats}
+    needs |= {stat.value_keys: stat.value_keys for stat in stats if stat.is_distinct}
+    running = {stat.keys: (*stat.keys, order) for stat in stats if stat.running}
+    longest_first = sorted((needs | running).values(), key=lambda sort: (-len(sort), sort))
+    shared = {keys: next(s for s in longest_first if s[: len(keys)] == keys) for keys in needs}
+    return shared | running
 
 
 def _contributions(number: int, stat: GroupStat) -> dict[str, str]:
     """What a note or a row adds to the sums. A row adds nothing that its notes already hold."""
     notes_stop_short = stat.running and not stat.is_distinct
-    row_counts = f"{_NOTE} IS NULL" if notes_stop_short else f"{SLICE} = {_UNSLICED}"
+    row_counts = f"{_NOTE} IS NULL" if notes_stop_short else f"{SLICE} = {UNSLICED}"
     return {
         name: f"IF({row_counts}, {amount}, IF({_NOTE}.stat = {number}, {_NOTE}.{name}, NULL))"
         for name, amount in stat.amounts().items()

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 from clickspark.session import Limit
 
 SLICE = "_slice"
+UNSLICED = -1
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 40
@@ -57,17 +58,21 @@ class Slices:
         step = max(1, math.ceil(len(sample) / wanted))
         return cls(tuple(order), tuple(row[0] for row in sample[step::step]))
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, found by a binary search that stays in generated code."""
-        key = F.struct(*self.order)
-        key_type = rows.select(key).schema[0].dataType
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(key_type))
-        rows = rows.withColumn(SLICE, F.lit(0))
+    def assign(self, rows: DataFrame, only: Column | bool = True) -> DataFrame:
+        """Add each row's slice number, found by a binary search that stays in generated code.
+
+        Rows that fail the condition ``only`` get ``UNSLICED``.
+        """
+        only = F.lit(only)
+        first = F.when(only, 0).otherwise(UNSLICED)
+        rows = rows.withColumns({SLICE: first, "_key": F.when(only, F.struct(*self.order))})
+        cuts_type = ArrayType(rows.schema["_key"].dataType)
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cuts_type)
         for bit in reversed(range(len(self.cuts).bit_length())):
             probe = F.col(SLICE) + 2**bit
-            reached = key >= F.get(cuts, probe - 1)
+            reached = F.col("_key") >= F.get(cuts, probe - 1)
             rows = rows.withColumn(SLICE, F.when(reached, probe).otherwise(F.col(SLICE)))
-        return rows
+        return rows.drop("_key")
 
 
 def running_sums(

@@ -31,6 +31,7 @@ def write_reports(clicks: DataFrame, folder: str) -> dict[str, DataFrame]:
         "download_timestamps": partial(profiles.describe_timestamps, downloads, TIMES),
         "delay": partial(profiles.describe_delays, clicks),
         "columns": partial(profiles.table_profile, clicks),
+        "download_columns": partial(profiles.table_profile, downloads),
         "cardinality": partial(profiles.cardinality, clicks, CODES),
         "categories": partial(profiles.describe_categories, clicks, [*CODES, LABEL]),
         "download_categories": partial(profiles.describe_categories, downloads, [*CODES, LABEL]),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.ml import presets, steps
-from clickspark.ml.early_stopping import StoppedBooster, auc_by_round
+from clickspark.ml.early_stopping import auc_by_round
 from clickspark.ml.model import split_importance
 from clickspark.ml.stumps import exact_adaboost
 from clickspark.ml.training import Learner
@@ -15,8 +15,8 @@ from clickspark.operators.csv_records import DATASET_COLUMNS
 from clickspark.operators.features import ALL_INPUTS, add_time_parts, feature_table
 from clickspark.schema import BASE_INPUTS, LABEL
 from clickspark.sources.csv_files import export_lines
-from clickspark.sources.tables import read_table, small_table
-from clickspark.workspace import concurrently, output_folder, pin
+from clickspark.sources.tables import read_table, small_table, write_table
+from clickspark.workspace import concurrently, output_folder
 
 _FEATURE_SETS = """feature_set string, n_features int, train_rows bigint, valid_rows bigint,
     best_round int, train_auc double, valid_auc double"""
@@ -82,25 +82,26 @@ def grid_search_fold_scores(
 
 def train_weighted_booster(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train and store the class-weighted booster on all 24 inputs; return its AUC per round."""
-    booster = _weighted_booster(spark, data_dir, _features(spark, data_dir, "valid_clicks"))
-    return steps.store_booster(booster, output_folder(spark, out))
+    out = output_folder(spark, out)
+    booster = steps.fit_weighted_booster(*_feature_tables(spark, data_dir, out))
+    return steps.store_booster(booster, out)
 
 
 def weighted_boosting_scores(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Score the held-out clicks with the weighted booster, whose weight inflates probabilities."""
-    valid = pin(_features(spark, data_dir, "valid_clicks"))
-    booster = _weighted_booster(spark, data_dir, valid)
-    model = booster.model.save(spark, f"{output_folder(spark, out)}/model")
-    best_round = F.lit(booster.best_round).alias("best_round")
+    out = output_folder(spark, out)
+    train, valid = _feature_tables(spark, data_dir, out)
+    model = steps.fit_weighted_booster(train, valid).model.save(spark, f"{out}/model")
+    best_round = F.lit(len(model.trees)).alias("best_round")
     return model.transform(valid).select("row_no", LABEL, "probability", best_round)
 
 
 def score_test_clicks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a download probability from the saved weighted booster for every test click."""
     out = output_folder(spark, out)
-    booster = _weighted_booster(spark, data_dir, _features(spark, data_dir, "valid_clicks"))
+    booster = steps.fit_weighted_booster(*_feature_tables(spark, data_dir, out))
     model = booster.model.save(spark, f"{out}/model")
     return steps.predict(read_table(spark, data_dir, "test_clicks"), model, out)
 
@@ -109,24 +110,22 @@ def feature_split_importance(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Rank the weighted booster's inputs by how often the saved trees split on them."""
-    path = f"{output_folder(spark, out)}/model"
-    booster = _weighted_booster(spark, data_dir, _features(spark, data_dir, "valid_clicks"))
-    booster.model.save(spark, path)
-    return split_importance(spark, path)
+    out = output_folder(spark, out)
+    booster = steps.fit_weighted_booster(*_feature_tables(spark, data_dir, out))
+    booster.model.save(spark, f"{out}/model")
+    return split_importance(spark, f"{out}/model")
 
 
-def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_set_comparison(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train the weighted booster with and without the group features, to see whether they help."""
-    feature_sets = {"base": (add_time_parts, BASE_INPUTS), "all": (feature_table, ALL_INPUTS)}
+    train, valid = _feature_tables(spark, data_dir, output_folder(spark, out))
+    feature_sets = {"base": BASE_INPUTS, "all": ALL_INPUTS}
 
     def evaluate(name: str) -> tuple:
-        derive, inputs = feature_sets[name]
-        train = derive(read_table(spark, data_dir, "train_clicks"))
-        valid = derive(read_table(spark, data_dir, "valid_clicks"))
-        booster = steps.fit_weighted_booster(train, valid, inputs)
+        booster = steps.fit_weighted_booster(train, valid, feature_sets[name])
         best = booster.best_round
         (train_auc,) = auc_by_round(booster.model, booster.train.rows, range(best, best + 1))
-        sizes = len(inputs), booster.train.n_rows, booster.valid.count()
+        sizes = len(feature_sets[name]), booster.train.n_rows, booster.valid.count()
         return name, *sizes, best, train_auc, booster.valid_auc[best - 1]
 
     return small_table(spark, concurrently(spark, evaluate, feature_sets), _FEATURE_SETS)
@@ -181,9 +180,11 @@ def _held_out_scores(
     return model.transform(valid).select("row_no", LABEL, "probability")
 
 
-def _features(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return feature_table(read_table(spark, data_dir, table))
+def _feature_tables(spark: SparkSession, data_dir: str, out: str) -> list[DataFrame]:
+    """Build and store the feature tables of the training and the validation log."""
 
+    def build(side: str) -> DataFrame:
+        clicks = read_table(spark, data_dir, f"{side}_clicks")
+        return write_table(feature_table(clicks), f"{out}/{side}_features")
 
-def _weighted_booster(spark: SparkSession, data_dir: str, valid: DataFrame) -> StoppedBooster:
-    return steps.fit_weighted_booster(_features(spark, data_dir, "train_clicks"), valid)
+    return concurrently(spark, build, ["train", "valid"])

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.functions.clicks import all_present, is_download
+from clickspark.functions.clicks import all_present, is_download, sums_of
 from clickspark.operators.features import add_time_parts, features_measuring
 from clickspark.operators.group_stats import Measure, add_group_stats
 from clickspark.operators.joins import lookup, matching
@@ -53,20 +53,19 @@ def number_batch(counters: KeyedTable, path: str, clicks: DataFrame, batch: int)
         f.name: F.when(all_present(f.keys), F.concat_ws(",", F.lit(f.name), *f.keys))
         for f in features
     }
-    clicks = clicks.select("row_no", "ip", "device", "os")
-    numbered = pin(add_group_stats(clicks, features, "row_no"))
-    arrived = numbered.select(F.explode(F.array(*groups.values())).alias("group")).dropna()
+    arrived = clicks.select(F.explode(F.array(*groups.values())).alias("group")).dropna()
     arrived = pin(arrived.groupBy("group").agg(F.count("*").alias("clicks")))
+    stored = counters.read(before=batch) if batch else arrived.limit(0)
+    earlier = pin(matching(stored, arrived, ["group"]))
 
-    if batch > 0:
-        earlier = pin(matching(counters.read(before=batch), arrived, ["group"]))
-        for name, group in groups.items():
-            carried = lookup(numbered.withColumn("group", group), earlier, "group")
-            total = F.col(name) + F.coalesce("clicks", F.lit(0))
-            numbered = carried.withColumn(name, total).drop("group", "clicks")
-        arrived = arrived.unionByName(earlier).groupBy("group").agg(F.sum("clicks").alias("clicks"))
-    write_table(numbered.select("row_no", *groups), f"{path}/batch={batch}")
-    counters.upsert(arrived, version=batch)
+    rows = clicks
+    for name, group in groups.items():
+        rows = lookup(rows.withColumn("group", group), earlier, "group")
+        rows = rows.withColumnRenamed("clicks", f"earlier_{name}")
+    numbered = add_group_stats(rows, features, "row_no", source=clicks)
+    totals = ((F.col(n) + F.coalesce(f"earlier_{n}", F.lit(0))).alias(n) for n in groups)
+    write_table(numbered.select("row_no", *totals), f"{path}/batch={batch}")
+    counters.upsert(arrived.unionByName(earlier).groupBy("group").agg(*sums_of("clicks")), batch)
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

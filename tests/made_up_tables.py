@@ -101,7 +101,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def odd_tables() -> dict[str, list[dict]]:
     """All six tables, with nulls, copies, invalid values and one ip with a third of the rows."""
     chance = random.Random(1)
-    train = _log(chance, 1500)
+    # These row numbers are too close together for a double to tell them apart.
+    train = [click | {"row_no": 2**60 + click["row_no"]} for click in _log(chance, 1500)]
     return {
         "train_clicks": train,
         "valid_clicks": _log(chance, 500),
@@ -129,7 +130,7 @@ def _click(chance: random.Random) -> dict:
 def _log(chance: random.Random, size: int, key: str = "row_no") -> list[dict]:
     clicks = [_click(chance) for _ in range(size * 9 // 10)]
     clicks += chance.choices(clicks[:3], k=size - len(clicks))
-    numbers = [*chance.sample(range(-50, 10 * size), size - 1), 2**60]
+    numbers = chance.sample(range(-50, 10 * size), size)
     return [click | {key: number} for click, number in zip(clicks, numbers)]
 
 

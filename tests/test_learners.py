@@ -10,7 +10,8 @@ from clickspark.ml import presets
 from clickspark.ml.binning import InputBins, encode
 from clickspark.ml.boosting import AdaBoost, GradientBoosting
 from clickspark.ml.early_stopping import auc_by_round, fit_until_stale
-from clickspark.ml.forests import ExtraTrees, RandomForest
+from clickspark.ml.extra_trees import ExtraTrees
+from clickspark.ml.random_forest import RandomForest
 from clickspark.ml.selection import CrossValidation, grid
 from clickspark.ml.splitting import LeafRules
 from clickspark.ml.stumps import exact_adaboost
@@ -86,6 +87,19 @@ def test_overlapping_trees_still_take_exact_steps(data):
         scores += tree.predict(codes)
 
 
+def test_boosting_survives_the_loss_of_all_cached_blocks(spark, data):
+    learner, codes = GradientBoosting(trees=70, max_depth=1, row_share=0.8), binned(data)[0]
+    trees = []
+    for (tree,) in learner.rounds(data, [NO_FOLD]):
+        trees.append(tree)
+        # One loss comes before the first checkpoint of the scores, and one after it.
+        if len(trees) in (20, 66):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+    interrupted = learner.assemble(data, trees)
+    np.testing.assert_array_equal(interrupted.predict(codes), learner.fit(data).predict(codes))
+
+
 def test_each_tree_draws_its_own_rows_and_inputs(data):
     learner = GradientBoosting(trees=6, rate=1e-9, input_share=0.25, overlap=True)
     used = [frozenset(tree.splits[:, 1]) for tree in learner.fit(data).trees]
