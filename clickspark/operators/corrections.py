@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.clicks import all_present
 from clickspark.operators.features import APP_CHANNELS, IP_FEATURES, channels_per_app
 from clickspark.operators.group_stats import add_group_stats
-from clickspark.operators.joins import lookup, matching
+from clickspark.operators.joins import lookup, matching, not_matching
 from clickspark.operators.ordering import top_per_group
 from clickspark.schema import LABEL
 from clickspark.workspace import pin
@@ -66,7 +66,7 @@ def revised_features(stored: DataFrame, changes: Changes) -> DataFrame:
     others, those whose app now has another number of channels are patched where they are.
     """
     own = changes.new.columns
-    kept = matching(stored, changes.new, ["row_no"], "left_anti")
+    kept = not_matching(stored, changes.new, ["row_no"])
     ips = changes.new.select("ip").union(changes.old.select("ip")).where(all_present(["ip"]))
     apps = channels_per_app(kept.select(*own).unionByName(changes.new))
     apps = pin(apps.withColumnRenamed(APP_CHANNELS.name, "_channels"))

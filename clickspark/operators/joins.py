@@ -28,15 +28,20 @@ def is_among(key: str, values: Sequence) -> Column:
     return F.when(F.col(key).isNull(), None in values).otherwise(known)
 
 
-def matching(
-    rows: DataFrame, pinned: DataFrame, keys: Sequence[str], how: str = "left_semi"
-) -> DataFrame:
-    """The rows whose unique ``keys`` occur in a pinned table, or with ``left_anti`` the others.
+def matching(rows: DataFrame, pinned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose unique ``keys`` occur in a pinned table.
 
-    If that table is small enough to broadcast, ``rows`` is only scanned, not shuffled.
+    If that table is small enough to broadcast, ``rows`` is only scanned, not shuffled. The scan
+    skips files that lie outside the table's range of the first key.
     """
-    wanted = pinned.select(*keys)
-    return rows.join(F.broadcast(wanted) if _is_small(pinned) else wanted, list(keys), how)
+    least, greatest = pinned.agg(F.min(keys[0]), F.max(keys[0])).first()
+    in_range = rows.where(F.col(keys[0]).between(least, greatest))
+    return in_range.join(_broadcast_if_small(pinned.select(*keys)), list(keys), "left_semi")
+
+
+def not_matching(rows: DataFrame, pinned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``matching`` leaves out."""
+    return rows.join(_broadcast_if_small(pinned.select(*keys)), list(keys), "left_anti")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -72,6 +77,10 @@ def _is_small(table: DataFrame) -> bool:
     return table.count() <= Limit.BROADCAST_ROWS.of(table.sparkSession)
 
 
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if _is_small(table) else table
+
+
 def _left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     table = table.withColumnRenamed(key, "_match")
     return rows.join(table, F.col(key).eqNullSafe(F.col("_match")), "left").drop("_match")

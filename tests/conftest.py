@@ -2,10 +2,10 @@
 
 import pytest
 
-from clickspark.session import Limit, build_session
+from clickspark.session import build_session
 from clickspark.sources.tables import read_table
 from tests.made_up_tables import odd_tables, write_tables
-from tests.support import data_folder, settings
+from tests.support import TINY_LIMITS, data_folder, settings
 
 _SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
@@ -26,9 +26,7 @@ def spark():
 
 @pytest.fixture
 def tiny_limits(spark):
-    """Limits so low that small tables take the paths meant for huge, skewed ones."""
-    limits = {Limit.BROADCAST_ROWS: 3, Limit.SLICE_ROWS: 25, Limit.FILE_LINES: 300}
-    with settings(spark, limits | {Limit.BLOCK_ROWS: 400}):
+    with settings(spark, TINY_LIMITS):
         yield
 
 

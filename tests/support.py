@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickspark.session import Limit
 from clickspark.sources.tables import TABLE_COLUMNS
 
+# Limits so low that small tables take the paths meant for huge, skewed ones.
+TINY_LIMITS = {
+    Limit.BROADCAST_ROWS: 3,
+    Limit.SLICE_ROWS: 25,
+    Limit.FILE_LINES: 300,
+    Limit.BLOCK_ROWS: 400,
+}
+
 
 def data_folder(scale: str) -> str:
     """The folder of the test tables at one scale."""

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with DuckDB's answer."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clickspark.plans import (
@@ -16,7 +18,7 @@ from clickspark.plans import (
     reports,
     reports_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import TINY_LIMITS, assert_same_rows, run_sql, settings
 
 EXPECTED = {
     ingest.stage_click_files: ingest_sql.STAGED_RECORDS,
@@ -81,47 +83,45 @@ EXPECTED = {
     incremental.refresh_click_features: incremental_sql.CORRECTED_FEATURE_TABLE,
 }
 
-# The jobs that list fixed rows even for empty tables, or that store something in between.
-NOTABLE_WHEN_EMPTY = [
-    ingest.stage_click_files,
-    ingest.store_clicks_by_date,
-    ingest.validate_click_log,
-    ingest.time_holdout_split,
-    reports.table_profile,
-    reports.column_cardinality,
-    reports.describe_categories,
-    reports.describe_timestamps,
-    reports.class_balance,
-    reports.attributed_profile,
-    reports.attribution_delay_summary,
-    features.narrow_count_overflow,
-    features.feature_auc_ranking,
-    features.test_key_coverage,
-    evaluation.fold_leaderboard,
-    evaluation.roc_curve,
-    evaluation.roc_auc,
-    evaluation.accuracy_by_threshold,
-    evaluation.early_stopping_history,
-    incremental.stream_hourly_conversion,
-    incremental.stream_stage_click_files,
-    incremental.upsert_click_log,
-]
-
-
-def each(jobs):
-    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
-
-
-@each(EXPECTED)
-def test_on_the_given_tables(spark, small_dir, job):
-    assert_same_rows(job(spark, small_dir), run_sql(EXPECTED[job], small_dir))
-
-
-@each(EXPECTED)
-def test_on_odd_rows_with_busy_keys_sliced(spark, odd_dir, tiny_limits, job):
-    assert_same_rows(job(spark, odd_dir), run_sql(EXPECTED[job], odd_dir))
-
-
-@each(NOTABLE_WHEN_EMPTY)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_same_rows(job(spark, empty_dir), run_sql(EXPECTED[job], empty_dir))
+each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+
+
+def run_all(spark, data_dir):
+    """Run the jobs side by side, as planning takes most of their time, and keep each outcome."""
+
+    def run(job):
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(run, job) for job in reversed(EXPECTED)}
+
+
+@pytest.fixture(scope="module")
+def on_given_tables(spark, small_dir):
+    return run_all(spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_dir):
+    with settings(spark, TINY_LIMITS):
+        return run_all(spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_dir):
+    return run_all(spark, empty_dir)
+
+
+@each_job
+def test_on_the_given_tables(on_given_tables, small_dir, job):
+    assert_same_rows(on_given_tables[job].result(), run_sql(EXPECTED[job], small_dir))
+
+
+@each_job
+def test_on_odd_rows_with_busy_keys_sliced(on_odd_rows, odd_dir, job):
+    assert_same_rows(on_odd_rows[job].result(), run_sql(EXPECTED[job], odd_dir))
+
+
+@each_job
+def test_on_empty_tables(on_empty_tables, empty_dir, job):
+    assert_same_rows(on_empty_tables[job].result(), run_sql(EXPECTED[job], empty_dir))

@@ -24,7 +24,7 @@ from tests.support import assert_same_rows, exact_auc, run_sql
         models.random_forest_scores,
         models.adaboost_scores,
         models.gradient_boosting_scores,
-        models.subsampled_boosting_scores,
+        pytest.param(models.subsampled_boosting_scores, marks=pytest.mark.slow),
         models.weighted_boosting_scores,
     ],
     ids=lambda job: job.__name__,
@@ -93,6 +93,27 @@ def test_selection_by_auc_reports_its_own_scores(spark, odd_clicks, tmp_path):
     assert len(TreeEnsemble.load(spark, str(tmp_path / "model")).trees) == 8
 
 
+@pytest.mark.slow
+def test_the_long_ensemble_is_selected_with_a_useful_auc(spark, medium_dir):
+    scored = models.select_model_by_auc(spark, medium_dir).toArrow()
+    folds = run_sql(
+        f"""SELECT row_no, (ntile(10) OVER (PARTITION BY {LABEL} ORDER BY row_no) - 1)::INT AS fold
+        FROM sample_clicks WHERE {LABEL} IN (0, 1)""",
+        medium_dir,
+    )
+    assert_same_rows(scored.select(["row_no", "fold"]), folds)
+    assert 0.8 < scored["cv_auc"][0].as_py() < scored["train_auc"][0].as_py()
+
+
+@pytest.mark.slow
+def test_no_family_is_much_less_accurate_than_predicting_no_download(spark, medium_dir):
+    board = models.compare_model_families(spark, medium_dir).collect()
+    rate = run_sql(f"SELECT avg({LABEL}) FROM sample_clicks", medium_dir)[0][0].as_py()
+    assert sorted(row.ranking for row in board) == list(range(1, 12))
+    assert ("subsampled_boosting", "trees=1200") in {row[:2] for row in board}
+    assert all(row.mean_score > 1 - rate - 0.01 for row in board)
+
+
 def test_a_paused_run_finishes_on_its_second_start(spark, odd_dir, tmp_path):
     outputs = models.run_click_modelling(spark, odd_dir, out=str(tmp_path), long_trees=5)
     staged = run_sql(ingest_sql.STAGED_RECORDS, odd_dir).to_pandas().groupby("dataset")
