@@ -16,7 +16,7 @@ def is_download() -> Column:
 
 
 def is_labelled() -> Column:
-    """Whether a click is labelled 0 or 1, and so can train or judge a model."""
+    """Whether a click is labelled 0 or 1, and so can train or evaluate a model."""
     return F.col(LABEL).isin(0, 1)
 
 

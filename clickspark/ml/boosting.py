@@ -40,6 +40,7 @@ class GradientBoosting(Learner):
     """
 
     averaged = False
+    takes_categories = True
 
     max_depth: int = 3
     rate: float = 0.1

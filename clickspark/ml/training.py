@@ -18,7 +18,6 @@ from clickspark.ml.model import TreeEnsemble
 from clickspark.ml.trees import Tree
 from clickspark.operators.splits import add_folds
 from clickspark.schema import BASE_INPUTS, LABEL
-from clickspark.workspace import pin
 
 NO_FOLD = -1
 
@@ -56,7 +55,7 @@ class TrainingSet:
         ``clicks`` is read several times, so store a feature table before passing it.
         """
         rows = clicks.where(is_labelled()).select(key, *inputs, LABEL)
-        rows = pin(add_folds(rows, key, fold=folds)) if folds else rows.withColumn("fold", F.lit(0))
+        rows = add_folds(rows, key, fold=folds) if folds else rows.withColumn("fold", F.lit(0))
         n_rows = rows.count()
         if not n_rows:
             raise ValueError("There are no clicks labelled 0 or 1 to train on")
@@ -81,6 +80,7 @@ class Learner(ABC):
     """
 
     averaged: ClassVar[bool]
+    takes_categories: ClassVar[bool] = False
 
     trees: int
     seed: int = 0
@@ -99,6 +99,8 @@ class Learner(ABC):
 
     def fit_folds(self, data: TrainingSet, held_out: Sequence[int]) -> list[TreeEnsemble]:
         """Train one model per held-out fold; ``NO_FOLD`` holds out nothing."""
+        if not self.takes_categories and any(bins.categorical for bins in data.bins):
+            raise ValueError(f"{type(self).__name__} takes all inputs as numbers")
         return [self.assemble(data, trees) for trees in self.grow(data, held_out)]
 
     def assemble(self, data: TrainingSet, trees: Sequence[Tree]) -> TreeEnsemble:

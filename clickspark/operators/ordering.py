@@ -63,16 +63,16 @@ class Slices:
 
         Rows that fail the condition ``only`` get ``UNSLICED``.
         """
-        only = F.lit(only)
-        first = F.when(only, 0).otherwise(UNSLICED)
-        rows = rows.withColumns({SLICE: first, "_key": F.when(only, F.struct(*self.order))})
+        key, place = F.col("_key"), F.col(SLICE)
+        rows = rows.withColumn("_key", F.when(F.lit(only), F.struct(*self.order)))
         cuts_type = ArrayType(rows.schema["_key"].dataType)
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cuts_type)
+        rows = rows.withColumn(SLICE, F.lit(0))
+        # Each step decides one bit and holds only its own level of cuts, to keep tasks small.
         for bit in reversed(range(len(self.cuts).bit_length())):
-            probe = F.col(SLICE) + 2**bit
-            reached = F.col("_key") >= F.get(cuts, probe - 1)
-            rows = rows.withColumn(SLICE, F.when(reached, probe).otherwise(F.col(SLICE)))
-        return rows.drop("_key")
+            level = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            reached = key >= F.get(F.from_json(F.lit(f"[{level}]"), cuts_type), place)
+            rows = rows.withColumn(SLICE, 2 * place + F.when(reached, 1).otherwise(0))
+        return rows.withColumn(SLICE, F.when(key.isNull(), UNSLICED).otherwise(place)).drop("_key")
 
 
 def running_sums(

@@ -1,8 +1,13 @@
-"""Divide a log into folds, a time holdout or a working sample."""
+"""Divide a log into folds, a time holdout or a working sample.
 
+Each division finds its exact borders from counts and compares every click with those, so the log
+itself is never shuffled.
+"""
+
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.clicks import is_labelled
@@ -14,27 +19,25 @@ from clickspark.schema import LABEL
 from clickspark.workspace import pin
 
 _LOT_BITS = 12
+_STRETCH_BITS = 14
 
 
 def add_folds(clicks: DataFrame, order: str = "row_no", **fold_counts: int) -> DataFrame:
     """Keep the labelled clicks and add a fold column per keyword, such as ``fold=5``.
 
-    Each class is cut, in ``order``, into contiguous runs of equal size, the first runs taking one
-    extra row as needed. Nothing is random, and every fold keeps the class balance.
+    Each class is cut, by the unique integer ``order``, into contiguous runs of equal size, the
+    first runs taking one extra row as needed. Nothing is random, and every fold keeps the class
+    balance.
     """
     if any(count < 2 for count in fold_counts.values()):
         raise ValueError("Cross-validation needs at least two folds")
-    placed = running_sums(clicks.where(is_labelled()), [LABEL], [order], _place=F.lit(1))
-    before, size = F.col("_place") - 1, F.col("_place_total")
-
-    def fold(count: int) -> Column:
-        short_run, long_runs = divide_whole(size, count), size % count
-        among_long = divide_whole(before, short_run + 1)
-        among_short = divide_whole(before - long_runs, short_run)
-        return F.when(among_long < long_runs, among_long).otherwise(among_short).cast("int")
-
-    folds = {name: fold(count) for name, count in fold_counts.items()}
-    return placed.withColumns(folds).drop("_place", "_place_total")
+    labelled = clicks.where(is_labelled())
+    borders = [(name, k, fold) for name, k in fold_counts.items() for fold in range(1, k)]
+    places = [f"{fold} * (size DIV {k}) + least({fold}, size % {k}) + 1" for _, k, fold in borders]
+    passed = {name: ["0"] for name in fold_counts}
+    for border, label, first in _rows_at(labelled, order, places).collect():
+        passed[borders[border][0]].append(f"int({LABEL} = {label} AND `{order}` >= {first})")
+    return labelled.withColumns({name: F.expr(" + ".join(terms)) for name, terms in passed.items()})
 
 
 def add_time_holdout(clicks: DataFrame, share: Fraction = Fraction(1, 5)) -> DataFrame:
@@ -83,3 +86,24 @@ def stratified_sample(
     ranked = number_rows(undecided, [LABEL], ["_ticket", key], "_place")
     lucky = ranked.where(F.col("_place") <= F.col("_missing"))
     return certain.select(*clicks.columns).unionByName(lucky.select(*clicks.columns))
+
+
+def _rows_at(labelled: DataFrame, order: str, places: Sequence[str]) -> DataFrame:
+    """The number of each place, with the label and ``order`` of the row there in each class.
+
+    Places count from 1 and are SQL in terms of the class's ``size``. Rows are counted in stretches
+    of ``order``, whose uniqueness keeps them short, and only those that hold a place are sorted.
+    """
+    stretch, rows = [LABEL, "stretch"], F.col("count")
+    keys = labelled.select(LABEL, order, F.shiftright(order, _STRETCH_BITS).alias("stretch"))
+    counted = running_sums(pin(keys.groupBy(*stretch).count()), [LABEL], ["stretch"], seen=rows)
+    two_per_place = (
+        counted.withColumnRenamed("seen_total", "size")
+        .selectExpr("*", f"posexplode(array({', '.join(places)})) AS (place_no, place)")
+        .withColumn("rank", F.col("place") - F.col("seen") + rows)
+        .where(F.col("rank").between(1, rows))
+        .select(*stretch, "place_no", "rank")
+    )
+    rank = F.row_number().over(Window.partitionBy(LABEL, "place_no").orderBy(order))
+    candidates = keys.join(F.broadcast(two_per_place), stretch).withColumn("own_rank", rank)
+    return candidates.where(F.col("own_rank") == F.col("rank")).select("place_no", LABEL, order)

@@ -66,7 +66,7 @@ def compare_model_families(
 
 
 def select_model_by_auc(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Judge the long boosted model by ten-fold AUC, refit it on the sample and score it there."""
+    """Select the long boosted model by ten-fold AUC, refit it on the sample and score it there."""
     clicks = read_table(spark, data_dir, "sample_clicks")
     return steps.select_by_auc(clicks, presets.subsampled_grid(), output_folder(spark, out))
 

@@ -101,8 +101,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def odd_tables() -> dict[str, list[dict]]:
     """All six tables, with nulls, copies, invalid values and one ip with a third of the rows."""
     chance = random.Random(1)
-    # These row numbers are too close together for a double to tell them apart.
-    train = [click | {"row_no": 2**60 + click["row_no"]} for click in _log(chance, 1500)]
+    # Many of these row numbers are too close together for a double to tell them apart.
+    train = [click | {"row_no": 2**60 + 31 * click["row_no"]} for click in _log(chance, 1500)]
     return {
         "train_clicks": train,
         "valid_clicks": _log(chance, 500),

@@ -65,7 +65,7 @@ def test_counts_wrap_only_on_request(odd_clicks):
 
 
 def test_later_clicks_change_no_past_only_feature(odd_clicks):
-    early = F.col("row_no") < 2**60 + 5000
+    early = F.col("row_no") < 2**60 + 31 * 5000
     assert_same_rows(
         add_features(odd_clicks, PAST_ONLY_FEATURES).where(early),
         add_features(odd_clicks.where(early), PAST_ONLY_FEATURES),

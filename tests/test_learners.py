@@ -237,5 +237,7 @@ def test_impossible_settings_are_refused(clicks):
         grid("forest", presets.RANDOM_FOREST, rate=[0.1])
     with pytest.raises(ValueError, match="shares"):
         GradientBoosting(trees=1, row_share=0)
+    with pytest.raises(ValueError, match="as numbers"):
+        presets.EXTRA_TREES.fit(TrainingSet.of(clicks, categories=["app"]))
     with pytest.raises(ValueError, match="no clicks labelled"):
         TrainingSet.of(clicks.where(F.col(LABEL).isNull()))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickspark.operators.joins import busy_keys, lookup
-from clickspark.operators.ordering import SLICE, Slices, running_sums
+from clickspark.operators.ordering import SLICE, Slices, number_rows, running_sums
 from clickspark.session import Limit
 from clickspark.sources.tables import small_table
 from tests.support import final_plan, settings
@@ -48,6 +48,13 @@ def test_slices_are_even_although_the_keys_are_not(spark, tiny_limits):
     assert max(sizes) < 2 * 20_000 / 16
 
 
+def test_ranks_stay_exact_with_thousands_of_slices(spark):
+    rows = spark.range(10_000).select((F.col("id") % 2).alias("g"), (-F.col("id")).alias("key"))
+    with settings(spark, {Limit.SLICE_ROWS: 1, "spark.sql.shuffle.partitions": 1000}):
+        numbered = number_rows(rows, ["g"], ["key"], "place").collect()
+    assert sorted(numbered) == sorted((no % 2, -no, 5000 - no // 2) for no in range(10_000))
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0, a third no key, and the others a key of their own."""

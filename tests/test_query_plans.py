@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from clickspark.operators.ordering import top_per_group
+from clickspark.operators.splits import add_folds
 from clickspark.plans import features, reports
 from clickspark.sources.dated_log import DatedLog
 from tests.support import final_plan
@@ -28,6 +29,10 @@ def test_test_clicks_are_encoded_where_they_lie(spark, small_dir):
     assert "hashpartitioning" not in final_plan(features.encode_categories(spark, small_dir))
 
 
+def test_folds_are_assigned_without_a_shuffle(odd_clicks, tiny_limits):
+    assert "Exchange" not in final_plan(add_folds(odd_clicks, fold=5))
+
+
 def test_a_date_filter_prunes_the_stored_log(spark, odd_clicks, tmp_path):
     log = DatedLog(spark, str(tmp_path / "log"))
     log.load(odd_clicks, "train")
