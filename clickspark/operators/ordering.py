@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clickspark.session import Limit
+from clickspark.session import Limit, shuffle_partitions
 
 SLICE = "_slice"
 UNSLICED = -1
@@ -24,8 +24,8 @@ _SAMPLES_PER_SLICE = 40
 
 
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
-    """The rows in one slice of a table. Slices never outnumber shuffle partitions fourfold."""
-    most_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The rows in one slice of a table. There are at most four slices per shuffle partition."""
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     return max(Limit.SLICE_ROWS.of(spark), math.ceil(total_rows / most_slices))
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.clicks import all_present
 from clickspark.functions.times import delay_seconds
+from clickspark.session import shuffle_partitions
 
 # 2 ** 14 entries per sketch give a standard error of about 0.8%.
 _SKETCH_BITS = 14
 _RANK_ACCURACY = 1000
+_FIRST_MERGES = 1000
 
 
 def estimate_cardinality(clicks: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
@@ -20,17 +22,23 @@ def estimate_cardinality(clicks: DataFrame, keys: Sequence[Sequence[str]]) -> Da
     A theta sketch keeps the smallest hashes, so neither repeats nor row order move the estimate.
     """
 
-    def estimate(key: Sequence[str]) -> Column:
+    def sketch(key: Sequence[str]) -> Column:
         # The hash skips nulls, so it is also told where they are.
         fingerprint = F.xxhash64(*key, *(F.isnull(column) for column in key))
-        sketch = F.theta_sketch_agg(fingerprint, _SKETCH_BITS)
+        return F.theta_sketch_agg(fingerprint, _SKETCH_BITS).alias(",".join(key))
+
+    def estimate(key: Sequence[str]) -> Column:
+        merged = F.theta_union_agg(",".join(key), _SKETCH_BITS)
         return F.struct(
             F.lit(",".join(key)).alias("key_name"),
-            F.theta_sketch_estimate(sketch).alias("n_unique"),
-            F.count("*").alias("total_rows"),
+            F.theta_sketch_estimate(merged).alias("n_unique"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"),
         )
 
-    return clicks.agg(F.array(*map(estimate, keys)).alias("keys")).select(F.inline("keys"))
+    # Merging in two steps keeps the sketches of all scan tasks from meeting in one reducer.
+    shares = clicks.groupBy(F.spark_partition_id() % _FIRST_MERGES)
+    sketches = shares.agg(F.count("*").alias("rows"), *map(sketch, keys))
+    return sketches.agg(F.array(*map(estimate, keys)).alias("keys")).select(F.inline("keys"))
 
 
 def daily_reach(clicks: DataFrame) -> DataFrame:
@@ -61,7 +69,7 @@ def estimate_delay_quartiles(clicks: DataFrame, by: str) -> DataFrame:
     delays = clicks.select(by, delay_seconds().alias("delay")).where(all_present([by, "delay"]))
     percents = (25, 50, 75)
     quartiles = F.percentile_approx("delay", [p / 100 for p in percents], _RANK_ACCURACY)
-    return delays.groupBy(by).agg(
+    return _in_fewer_tasks(delays).groupBy(by).agg(
         F.count("*").alias("n"),
         *(quartiles[place].alias(f"p{p}_seconds") for place, p in enumerate(percents)),
     )
@@ -74,9 +82,14 @@ def heavy_hitters(clicks: DataFrame, column: str, share: Fraction) -> DataFrame:
     counts the nominees, and all other values as one.
     """
     values = clicks.where(all_present([column])).select(column)
-    nominees = values.freqItems([column], float(share / 2)).first()[0]
+    nominees = _in_fewer_tasks(values).freqItems([column], float(share / 2)).first()[0]
     nominee = F.when(F.col(column).isin(nominees), F.col(column)).alias(column)
     counts = values.groupBy(nominee).agg(F.count("*").alias("n_clicks"))
     counts = counts.withColumn("total_clicks", F.sum("n_clicks").over(Window.partitionBy()))
     heavy = F.col("n_clicks") * share.denominator >= F.col("total_clicks") * share.numerator
     return counts.where(all_present([column]) & heavy)
+
+
+def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Let a task fold many input splits into one summary, so that fewer have to be merged."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))

@@ -45,6 +45,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width of a shuffle, which says how large the session expects its tables to be."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def expose_to_workers(spark: SparkSession) -> None:
     """Let Python workers import this package from where this process did.
 

@@ -35,6 +35,11 @@ def test_cardinality_is_within_three_percent(spark, data_dir, clicks):
         assert row.total_rows == len(clicks)
 
 
+def test_an_empty_log_has_no_distinct_values(spark, empty_dir):
+    rows = estimates.approx_column_cardinality(spark, empty_dir).collect()
+    assert [row[1:] for row in rows] == [(0, 0)] * 9
+
+
 def test_repeats_and_order_move_no_cardinality(spark, medium_dir):
     log = read_table(spark, medium_dir, "train_clicks")
     doubled = log.union(log).repartition(5, "click_time")
