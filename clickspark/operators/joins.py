@@ -47,18 +47,26 @@ def not_matching(rows: DataFrame, pinned: DataFrame, keys: Sequence[str]) -> Dat
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a table that has one row per ``key``. A null key matches a null key.
 
-    A small table is broadcast. Of a large one only the busy keys' entries are, and the remaining
-    rows, now evenly spread, meet theirs in a shuffle.
+    A small table is broadcast, and a large one goes through ``shuffled_lookup``.
     """
     table = pin(table)
     if _is_small(table):
         return _left_join(rows, F.broadcast(table), key)
+    return shuffled_lookup(rows, table, key)
+
+
+def shuffled_lookup(rows: DataFrame, pinned: DataFrame, key: str) -> DataFrame:
+    """``lookup`` for a pinned table that grows with the data.
+
+    Only the busy keys' entries are broadcast. The remaining rows, now evenly spread, meet theirs
+    in a shuffle.
+    """
     busy = busy_keys(rows, key)
     if not busy:
-        return _left_join(rows, table, key)
+        return _left_join(rows, pinned, key)
     is_busy = is_among(key, busy)
-    in_place = _left_join(rows.where(is_busy), F.broadcast(table.where(is_busy)), key)
-    return in_place.unionByName(_left_join(rows.where(~is_busy), table, key))
+    in_place = _left_join(rows.where(is_busy), F.broadcast(pinned.where(is_busy)), key)
+    return in_place.unionByName(_left_join(rows.where(~is_busy), pinned, key))
 
 
 def one_row_each(
