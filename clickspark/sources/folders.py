@@ -1,4 +1,10 @@
-"""Read-only questions about folders, answered by whichever file system Spark uses for them."""
+"""Folders and small notes in whichever file system Spark uses for their paths."""
+
+import json
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +24,58 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(c.getName() for c in children if file_system.exists(c.suffix("/_SUCCESS")))
 
 
+def child_names(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of the visible entries of a folder, which need not exist."""
+    file_system, path = _locate(spark, parent)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    names = (status.getPath().getName() for status in entries)
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The relative paths under a folder that Spark's readers pass over because of their names."""
+    file_system, _ = _locate(spark, folder)
+    level, found = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder), []
+    start = len(absolute_path(spark, folder).rstrip("/")) + 1
+    while file_system.globStatus(_locate(spark, f"{level}/*")[1]):
+        hidden = file_system.globStatus(_locate(spark, f"{level}/[_.]*")[1])
+        found += [status.getPath().toUri().getPath()[start:] for status in hidden]
+        level += "/*"
+    return sorted(found)
+
+
+def write_note(spark: SparkSession, file: str, content: dict) -> None:
+    """Store a little JSON under a new name. It appears whole or not at all."""
+    file_system, path = _locate(spark, file)
+    draft = path.getParent().suffix(f"/.{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    stream.write(json.dumps(content).encode())
+    stream.close()
+    if not file_system.rename(draft, path):
+        raise OSError(f"Could not store {file}")
+
+
+def read_note(spark: SparkSession, file: str) -> dict:
+    """What ``write_note`` stored."""
+    file_system, path = _locate(spark, file)
+    stream = file_system.open(path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder name in ``parent``. What is written there goes when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def absolute_path(spark: SparkSession, folder: str) -> str:
     """The absolute path of a folder within its file system, without scheme or host."""
     file_system, path = _locate(spark, folder)
