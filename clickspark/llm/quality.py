@@ -93,7 +93,9 @@ def fit_quality_model(
 
     ratios = _log_count_ratios(labelled, feature_bits)
     n_rows, n_bytes = labelled.agg(F.count("*"), F.sum(F.length("text"))).first()
-    share = min(1.0, max_fit_rows / (n_rows or 1), max_fit_bytes / (n_bytes or 1))
+    if not n_rows:
+        return QualityModel(ratios, np.zeros_like(ratios), 0.0)
+    share = min(1.0, max_fit_rows / n_rows, max_fit_bytes / (n_bytes or 1))
     sample = labelled.withColumn("ticket", F.xxhash64("id", "text"))
     sample = sample.where(F.abs(F.col("ticket") / 2.0**63) <= share).distinct()
     solve = partial(_solve, ratios, cost)
