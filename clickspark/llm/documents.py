@@ -32,6 +32,11 @@ def document_key(id_col: str, text_col: str) -> list[Column]:
     return [doc.alias("doc"), F.hash(utf8(text_col)).alias("variant")]
 
 
+def original_id(doc: str) -> Column:
+    """The id behind the ``doc`` of a ``document_key``."""
+    return F.nullif(F.col(doc), F.lit(_AFTER_ALL_IDS))
+
+
 def packed_row() -> Column:
     """All columns as one struct named ``row``, so that none can clash with a working column."""
     return F.struct("*").alias("row")

@@ -38,6 +38,13 @@ def create_folder(spark: SparkSession, folder: str) -> None:
     system.create_dir(place)
 
 
+def visible_files(folder: str) -> list[str]:
+    """The sorted paths of a folder's data files, for use inside a task."""
+    system, place = locate(folder)
+    names = (entry.base_name for entry in system.get_file_info(fs.FileSelector(place)))
+    return sorted(f"{folder}/{name}" for name in names if not name.startswith((".", "_")))
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
     system, place = locate(path)

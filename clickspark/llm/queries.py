@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickspark.llm import bpe, mixing, quality, sharding, simhash, suffix_dedup, warc
+from clickspark.llm import bpe, mixing, quality, search, sharding, simhash, suffix_dedup, warc
 from clickspark.llm.documents import read_corpus_table
 from clickspark.llm.embedding_dedup import near_duplicate_vectors
 from clickspark.workspace import output_folder
@@ -30,6 +30,13 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Find the ten best BM25 matches for the whole text of every twentieth document, by id."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    asked = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_k(search.build_index(docs, output_folder(spark, out)), asked, k=10)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document the standard mix takes."""
     return mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), STANDARD_MIX)

@@ -19,9 +19,8 @@ _SYLLABLES = "ka lo mi ter an és sh ion bü re da vo".split()
 def prose(seed: int, n_words: int) -> str:
     """Sentences of invented words, some frequent and most rare."""
     chance = random.Random(seed)
-    words = [
-        "".join(chance.choices(_SYLLABLES, k=chance.choice([1, 1, 2, 3, 4]))) for _ in range(n_words)
-    ]
+    sizes = (chance.choice([1, 1, 2, 3, 4]) for _ in range(n_words))
+    words = ["".join(chance.choices(_SYLLABLES, k=size)) for size in sizes]
     for place in range(0, n_words, 9):
         words[place] = words[place].capitalize()
         words[place - 1] += chance.choice([".", ".", ".\n"])
@@ -51,7 +50,7 @@ def odd_texts() -> list[str | None]:
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
     """A documents table of (id, text) or (id, text, source) rows, with clashing extra columns."""
-    full = [(i, text, None, (*more, None)[0], text and len(text) or None) for i, text, *more in rows]
+    full = [(i, t, None, (*more, None)[0], len(t or "") or None) for i, t, *more in rows]
     return with_clashes(spark.createDataFrame(full, DOCUMENTS).repartition(partitions))
 
 

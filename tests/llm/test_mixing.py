@@ -36,7 +36,8 @@ def test_sources_reach_their_targets_with_complete_epochs_first(spark):
     assert sum(map(len, by_source.values())) == len(ROWS)
     for source, target in reshared_targets(sizes).items():
         rows = by_source[source]
-        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in rows)
+        assert {r.source_size for r in rows} == {sizes[source]}
+        assert all(r.target == pytest.approx(target) for r in rows)
         assert abs(sum(r.taken for r in rows) - target) <= max(r.size for r in rows) / 2 + 1e-6
         copies = {r.copies for r in rows}
         assert max(copies) <= min(2, min(copies) + 1)

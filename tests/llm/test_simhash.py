@@ -22,7 +22,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 def all_pairs_groups(rows: list[tuple]) -> list[tuple]:
     ids, prints = [row[0] for row in rows], [plain_fingerprint(row[1]) for row in rows]
-    components = smallest_reachable(ids, [[(a ^ b).bit_count() <= 3 for b in prints] for a in prints])
+    linked = [[(a ^ b).bit_count() <= 3 for b in prints] for a in prints]
+    components = smallest_reachable(ids, linked)
     return as_tuples(list(zip(ids, (f"{p:016x}" for p in prints), components)))
 
 

@@ -47,7 +47,8 @@ def encoded(spark, rows):
 def test_written_rows_are_counted_again(spark, tmp_path):
     rows = [(1, [3, 4]), (1, [3, 4]), (2, None), (None, []), (3, [9] * 100_000), (4, [65_535])]
     order = write_token_files(encoded(spark, rows), str(tmp_path / "tokens"), END)
-    counts = counted(spark, tmp_path / "tokens", block_tokens=4096).withColumnRenamed("path", "file")
+    counts = counted(spark, tmp_path / "tokens", block_tokens=4096)
+    counts = counts.withColumnRenamed("path", "file")
     found = order.join(counts, ["file", "ordinal"], "full").select("doc_id", "n_tokens")
     assert as_tuples(found) == as_tuples([(i, len(tokens or [])) for i, tokens in rows])
 

@@ -74,8 +74,8 @@ def test_every_record_is_one_gzip_member_at_its_offset():
 
 def test_base32_digests_and_folded_headers_of_other_writers_are_read():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
-    header = b"WARC/1.0\r\nWARC-Block-Digest: sha1:%s\r\nNote: a\r\n b\r\ncontent-length: 3" % digest
-    (record,) = RecordReader(io.BytesIO(gzip.compress(header + b"\r\n\r\nabc\r\n\r\n")))
+    header = b"WARC/1.0\r\nWARC-Block-Digest: sha1:%s\r\nNote: a\r\n b\r\ncontent-length: 3"
+    (record,) = RecordReader(io.BytesIO(gzip.compress(header % digest + b"\r\n\r\nabc\r\n\r\n")))
     assert (record.fault(), record.fields["note"]) == (None, "a b")
 
 
@@ -100,6 +100,7 @@ def test_a_wrong_digest_raises_or_is_reported(spark, tmp_path):
     altered = gzip.compress(gzip.decompress(sound).replace(b"hello", b"jello"))
     (tmp_path / "a.warc.gz").write_bytes(altered + sound + sound[:20])
     errors = [row.error for row in warc.read_archives(spark, str(tmp_path), strict=False).collect()]
-    assert errors == ["warc-block-digest does not match", None, "the file ends inside a gzip member"]
+    assert errors[:2] == ["warc-block-digest does not match", None]
+    assert errors[2:] == ["the file ends inside a gzip member"]
     with pytest.raises(Exception, match="does not match"):
         warc.read_archives(spark, str(tmp_path)).collect()
