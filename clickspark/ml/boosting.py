@@ -4,11 +4,10 @@ MLlib's booster has no leaf penalties, no leaf limit and no AdaBoost, and it spe
 per level, tree and fold. Here one pass over the rows serves the models of all folds at once.
 """
 
-from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, islice
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +21,10 @@ from clickspark.ml.trees import ShallowTrees, Tree
 MIN_CLASS_SHARE = 1e-6
 
 # Finished trees are applied afresh in each pass until this many are added to the stored scores.
-_UNSETTLED_ROUNDS = 8
+_UNSETTLED_ROUNDS = 4
 _BIN_RANGE = 256
+# Adding and removing this rounds to 2 ** -32, so sums and differences of histograms are exact.
+_ROUNDER = 1.5 * 2**20
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -31,12 +32,7 @@ class GradientBoosting(Learner):
     """Second-order boosting of the log loss.
 
     Each tree sees ``row_share`` of the rows and ``input_share`` of the inputs, and a download
-    counts ``positive_weight`` times.
-
-    With ``overlap``, a new tree starts in every pass while the earlier ones are still growing, so
-    a tree costs one pass instead of ``max_depth``. Its last splits and all its leaf values still
-    follow from the exact scores of all trees before it; only its upper splits are chosen up to
-    ``max_depth - 1`` trees early. That suits the small ``rate`` of a long ensemble.
+    counts ``positive_weight`` times. Trees grow in sequence, with one pass per level.
     """
 
     averaged = False
@@ -48,7 +44,6 @@ class GradientBoosting(Learner):
     input_share: float = 1.0
     positive_weight: float = 1.0
     leaves: LeafRules = LeafRules()
-    overlap: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -59,35 +54,40 @@ class GradientBoosting(Learner):
         """Each row's gradient and weight at its current score."""
         chance = sigmoid(log_odds)
         weight = 1 + (self.positive_weight - 1) * labels
-        return [(chance - labels) * weight, chance * (1 - chance) * weight]
+        amounts = chance - labels, chance * (1 - chance)
+        return [amount * weight + _ROUNDER - _ROUNDER for amount in amounts]
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """What each leaf adds to the log-odds, before the rate is applied."""
         return self.leaves.step(sums)
 
+    def draw(self, number: int, n_inputs: int) -> "Draw":
+        """The rows and inputs of a round, the same for every fold."""
+        random = np.random.default_rng([self.seed, number])
+        inputs = random.permutation(n_inputs)[: max(1, round(self.input_share * n_inputs))]
+        factor = random.integers(2**32, dtype=np.uint32) | 1
+        return Draw(sorted(inputs.tolist()), factor, int(self.row_share * (2**32 - 1)))
+
     def grow(self, data: TrainingSet, held_out: Sequence[int]) -> list[Sequence[Tree]]:
         return list(zip(*self.rounds(data, held_out)))
 
     def rounds(self, data: TrainingSet, held_out: Sequence[int]) -> Iterator[list[Tree]]:
         """Yield, round by round, the new tree of each held-out fold's model."""
-        models, at_once = len(held_out), self.max_depth if self.overlap else 1
-        waiting = deque(range(self.trees))
-        growing: deque[_Round] = deque()
         unsettled: list[ShallowTrees] = []
-
-        with data.blocks(models) as blocks:
-            blocks.update(partial(_start_scores, models))
-            while waiting or growing:
-                if waiting and len(growing) < at_once:
-                    growing.append(_Round(self, data.bins, waiting.popleft(), models))
-                requests = [round_.request() for round_ in growing]
-                histograms = blocks.total(partial(_histograms, self, held_out, unsettled, requests))
-                for round_, histogram in zip(growing, histograms):
-                    round_.deepen(histogram)
-                if growing[0].depth == self.max_depth:
-                    trees = growing.popleft().finish()
-                    unsettled.append(ShallowTrees(trees))
-                    yield trees
+        with data.blocks(len(held_out)) as blocks:
+            blocks.update(partial(_start_scores, len(held_out)))
+            for number in range(self.trees):
+                draw = self.draw(number, len(data.bins))
+                bins = {place: data.bins[place] for place in draw.inputs}
+                growing = [GrowingTree(self.max_depth, self.leaves.max_leaves) for _ in held_out]
+                while any(tree.wanted for tree in growing):
+                    request = _Request.of(growing, draw, bins)
+                    measure = partial(_histogram, self, held_out, unsettled, request)
+                    _deepen(growing, blocks.total(measure, np.add), bins, self.leaves)
+                values = (self.rate * self.leaf_values(tree.leaf_sums()) for tree in growing)
+                trees = [tree.with_values(each) for tree, each in zip(growing, values)]
+                unsettled.append(ShallowTrees(trees))
+                yield trees
                 if len(unsettled) == _UNSETTLED_ROUNDS:
                     blocks.update(partial(_add_trees, unsettled))
                     unsettled = []
@@ -118,49 +118,49 @@ def class_log_odds(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(positive, floor) / np.maximum(negative, floor))
 
 
+class Draw(NamedTuple):
+    """The numbers of the ``inputs`` that a round uses, and what picks its rows."""
+
+    inputs: list[int]
+    factor: np.uint32
+    last_ticket: int
+
+    def takes(self, tickets: np.ndarray) -> np.ndarray:
+        """Which rows are drawn. Multiplying by a random odd number reshuffles their tickets."""
+        return tickets * self.factor <= self.last_ticket
+
+
 class _Request(NamedTuple):
-    """What tasks need to know of a round.
+    """What tasks need to know of a pass.
 
-    ``draw`` picks its rows, and ``bin_counts`` lists its inputs. The ``slots`` are the trees so
-    far, each leaf holding the place where its bins start in the counters. Place 0 is spare.
+    The ``slots`` are the trees so far, with the leaves to count numbered from 1 and the others 0.
     """
 
-    draw: np.uint32
-    bin_counts: dict[int, int]
+    draw: Draw
+    bin_counts: list[int]
     slots: ShallowTrees
     n_leaves: int
 
+    @classmethod
+    def of(cls, trees: Sequence[GrowingTree], draw: Draw, bins: dict[int, InputBins]) -> "_Request":
+        slots, n_leaves = [], 0
+        for tree in trees:
+            numbers = {leaf: number for number, leaf in enumerate(tree.wanted, n_leaves + 1)}
+            slots.append(tree.with_values(np.array([numbers.get(leaf, 0) for leaf in tree.leaves])))
+            n_leaves += len(numbers)
+        return cls(draw, [each.count for each in bins.values()], ShallowTrees(slots), n_leaves)
 
-class _Round:
-    """The trees, one per model, that grow on the same draw of rows and inputs."""
-
-    def __init__(
-        self, learner: GradientBoosting, bins: Sequence[InputBins], number: int, models: int
-    ) -> None:
-        random = np.random.default_rng([learner.seed, number])
-        inputs = random.permutation(len(bins))[: max(1, round(learner.input_share * len(bins)))]
-        self.depth = 0
-        self._learner = learner
-        self._draw = random.integers(2**32, dtype=np.uint32) | 1
-        self._bins = {place: bins[place] for place in sorted(inputs.tolist())}
-        self._trees = [GrowingTree(learner.leaves.max_leaves) for _ in range(models)]
 
-    def request(self) -> _Request:
-        places = count(_BIN_RANGE, _BIN_RANGE)
-        slots = [t.with_values(np.fromiter(places, np.intp, len(t.leaves))) for t in self._trees]
-        bin_counts = {number: bins.count for number, bins in self._bins.items()}
-        n_leaves = sum(len(tree.leaves) for tree in self._trees)
-        return _Request(self._draw, bin_counts, ShallowTrees(slots), n_leaves)
-
-    def deepen(self, histogram: np.ndarray) -> None:
-        offers = iter(best_splits(histogram, self._bins, self._learner.leaves))
-        for tree in self._trees:
-            tree.deepen(list(islice(offers, len(tree.leaves))))
-        self.depth += 1
-
-    def finish(self) -> list[Tree]:
-        rate, values = self._learner.rate, self._learner.leaf_values
-        return [tree.with_values(rate * values(tree.leaf_sums())) for tree in self._trees]
+def _deepen(
+    trees: Sequence[GrowingTree], counted: np.ndarray, bins: dict[int, InputBins], rules: LeafRules
+) -> None:
+    """Hand each tree the histograms it asked for, and then the best splits of its new leaves."""
+    leaves = iter(counted.swapaxes(0, 1))
+    fresh = [tree.complete(list(islice(leaves, len(tree.wanted)))) for tree in trees]
+    histogram = np.stack([leaf for level in fresh for leaf in level.values()], axis=1)
+    offers = iter(best_splits(histogram, bins, rules))
+    for tree, level in zip(trees, fresh):
+        tree.deepen(dict(zip(level, offers)))
 
 
 # A block, and the log-odds of its rows under each model.
@@ -176,35 +176,27 @@ def _add_trees(rounds: Sequence[ShallowTrees], scored: _Scored) -> _Scored:
     return block, sum((trees.predict(block.codes) for trees in rounds), log_odds)
 
 
-def _histograms(
+def _histogram(
     learner: GradientBoosting,
     held_out: Sequence[int],
     unsettled: Sequence[ShallowTrees],
-    requests: Sequence[_Request],
+    request: _Request,
     scored: _Scored,
-) -> list[np.ndarray]:
-    """One block's histogram for each request, with the leaves of all models side by side."""
-    block, log_odds = _add_trees(unsettled, scored)
-    amounts = [amount.ravel() for amount in learner.derivatives(log_odds, block.labels)]
+) -> np.ndarray:
+    """One block's histogram of the wanted leaves of all models. No other row is evaluated."""
+    block, log_odds = scored
+    may_train = block.folds != np.array(held_out, block.folds.dtype)[:, None]
+    slots = request.slots.predict(block.codes)
+    counted = np.flatnonzero((slots > 0) & may_train & request.draw.takes(block.tickets))
+    rows = counted % len(block.labels)
+    log_odds = sum((t.predict(block.codes, counted) for t in unsettled), log_odds.take(counted))
+    amounts = learner.derivatives(log_odds, block.labels.take(rows))
     if learner.leaves.min_rows:
         amounts.append(None)
-    may_train = block.folds != np.array(held_out, block.folds.dtype)[:, None]
-    histograms = []
-    for request in requests:
-        # Multiplying by a random odd number reshuffles the tickets for every round.
-        drawn = block.tickets * request.draw <= int(learner.row_share * (2**32 - 1))
-        slots = request.slots.predict(block.codes) * (may_train & drawn)
-        histograms.append(_count_bins(request, slots, block.codes, amounts))
-    return histograms
 
-
-def _count_bins(
-    request: _Request, slots: np.ndarray, codes: np.ndarray, amounts: Sequence[np.ndarray | None]
-) -> np.ndarray:
-    """Sum each amount per leaf and bin; ``None`` counts rows. Single precision halves traffic."""
-    size, parts = (request.n_leaves + 1) * _BIN_RANGE, []
-    for number, n_bins in request.bin_counts.items():
-        cells = (slots + codes[number]).ravel()
+    starts, size, parts = (slots.take(counted) - 1) * _BIN_RANGE, request.n_leaves * _BIN_RANGE, []
+    for number, n_bins in zip(request.draw.inputs, request.bin_counts):
+        cells = starts + block.codes[number].take(rows)
         counters = (np.bincount(cells, amount, size).reshape(-1, _BIN_RANGE) for amount in amounts)
-        parts.append(np.array([sums[1:, :n_bins] for sums in counters], np.float32))
+        parts.append(np.array([sums[:, :n_bins] for sums in counters], float))
     return np.concatenate(parts, axis=2)

@@ -1,34 +1,37 @@
 """The standard learners and search grids."""
 
+from dataclasses import replace
+
 from clickspark.ml.boosting import AdaBoost, GradientBoosting
 from clickspark.ml.extra_trees import ExtraTrees
 from clickspark.ml.random_forest import RandomForest
 from clickspark.ml.selection import Candidate, grid
 from clickspark.ml.splitting import LeafRules
 
+LONG_TREES = 1200
+WEIGHTED_TREES = 100
+
 EXTRA_TREES = ExtraTrees(trees=32)
 RANDOM_FOREST = RandomForest(trees=32)
 ADABOOST = AdaBoost(trees=32)
 GRADIENT_BOOSTING = GradientBoosting(trees=32, max_depth=3, rate=0.8)
 
 SUBSAMPLED_BOOSTING = GradientBoosting(
-    trees=1200,
+    trees=LONG_TREES,
     max_depth=4,
     rate=0.1,
     row_share=0.9,
     input_share=0.7,
     leaves=LeafRules(l1=0.04),
-    overlap=True,
 )
 
 WEIGHTED_BOOSTING = GradientBoosting(
-    trees=100,
+    trees=WEIGHTED_TREES,
     max_depth=6,
     rate=0.15,
     row_share=0.9,
     positive_weight=354,
     leaves=LeafRules(l1=1e-7, l2=1000, max_step=20, min_weight=5, min_rows=150, max_leaves=15),
-    overlap=True,
 )
 
 # Rounds without a gain in validation AUC after which the weighted booster stops.
@@ -39,12 +42,17 @@ GRADIENT_BOOSTING_GRID = grid(
 )
 
 
-def subsampled_grid(trees: int = SUBSAMPLED_BOOSTING.trees) -> tuple[Candidate, ...]:
+def weighted_boosting(trees: int) -> GradientBoosting:
+    """The weighted booster with another limit on its trees."""
+    return replace(WEIGHTED_BOOSTING, trees=trees)
+
+
+def subsampled_grid(trees: int = LONG_TREES) -> tuple[Candidate, ...]:
     """The one candidate of the long, subsampled ensemble."""
     return grid("subsampled_boosting", SUBSAMPLED_BOOSTING, trees=[trees])
 
 
-def family_grids(long_trees: int = SUBSAMPLED_BOOSTING.trees) -> tuple[Candidate, ...]:
+def family_grids(long_trees: int = LONG_TREES) -> tuple[Candidate, ...]:
     """The eleven candidates of the five families."""
     return (
         *grid("extra_trees", EXTRA_TREES, trees=[16, 32]),

@@ -66,7 +66,7 @@ def best_splits(histogram: np.ndarray, bins: dict[int, InputBins], rules: LeafRu
     inputs, starts = list(bins), np.cumsum([0, *(b.count for b in bins.values())])
     level_order, sides = {}, np.empty((len(histogram), 2, *histogram.shape[1:]))
     for number, start, stop in zip(inputs, starts, starts[1:]):
-        part = histogram[..., start:stop].astype(float)
+        part = histogram[..., start:stop]
         if bins[number].categorical:
             level_order[number] = _order_levels(part, rules)
             part = np.take_along_axis(part, level_order[number][None], axis=2)
@@ -102,28 +102,37 @@ class GrowingTree:
     """A tree that gains at most one level at a time, and keeps only its most useful splits.
 
     Nodes are known here by their path: the root is 1, and the children of n are 2n and 2n + 1.
+    ``wanted`` lists the leaves that the next pass must count, which are the smaller children of
+    the newest splits. When it is empty, the tree is finished.
     """
 
-    def __init__(self, max_leaves: int | None) -> None:
-        self._max_leaves = max_leaves
+    def __init__(self, max_depth: int, max_leaves: int | None) -> None:
+        self._max_depth, self._max_leaves = max_depth, max_leaves
         self._splits: dict[int, Split] = {}
         self._sums: dict[int, np.ndarray] = {}
+        self._level: dict[int, np.ndarray] = {}
         self._nodes = {1: 0}
-        self.leaves = [1]
-
-    def deepen(self, offers: Sequence[Split]) -> None:
-        """Take the split offered for each of the ``leaves`` if it gains, then apply the limit."""
-        self._sums = {}
-        for path, offer in zip(self.leaves, offers):
+        self.leaves, self.wanted = [1], [1]
+
+    def complete(self, counted: Sequence[np.ndarray]) -> dict[int, np.ndarray]:
+        """The histograms of all new leaves: a sibling has what is left of the parent's."""
+        parents, self._level = self._level, dict(zip(self.wanted, counted))
+        for path in self.wanted:
+            if path > 1:
+                self._level[path ^ 1] = parents[path // 2] - self._level[path]
+        return self._level
+
+    def deepen(self, offers: dict[int, Split]) -> None:
+        """Take the split offered for each new leaf if it gains, then apply the limit."""
+        for path, offer in offers.items():
             left, right = offer.sides
             self._sums |= {path: left + right, 2 * path: left, 2 * path + 1: right}
-        for path in sorted(self._splits, reverse=True):
-            self._sums[path] = self._sums[2 * path] + self._sums[2 * path + 1]
-        gaining = {path: offer for path, offer in zip(self.leaves, offers) if offer.gain > 0}
-        self._regrow(self._splits | gaining)
+        self._regrow(self._splits | {path: s for path, s in offers.items() if s.gain > 0})
+        taken = (p for p in offers if p in self._splits and p.bit_length() < self._max_depth)
+        self.wanted = [2 * path + int(offers[path].sides[:, -1].argmin()) for path in taken]
 
     def leaf_sums(self) -> np.ndarray:
-        """The latest sums of each of the ``leaves``."""
+        """The sums of each of the ``leaves``."""
         return np.array([self._sums[path] for path in self.leaves]).T
 
     def with_values(self, leaf_values: np.ndarray) -> Tree:

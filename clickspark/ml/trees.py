@@ -56,8 +56,8 @@ class ShallowTrees:
             self._values[number, : len(tree.values)] = tree.values
             self._right_levels |= {(split, number): f for split, f in tree.right_levels.items()}
 
-    def predict(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf values of the rows, one line per tree."""
+    def predict(self, codes: np.ndarray, only: np.ndarray | None = None) -> np.ndarray:
+        """The leaf values of the rows, one line per tree, or ``only`` some places in them."""
         nodes, inputs, bins = self._splits.T
         right = codes[inputs] > bins.astype(codes.dtype)[..., None]
         for place, flags in self._right_levels.items():
@@ -71,4 +71,6 @@ class ShallowTrees:
         for split in reversed(range(len(nodes))):
             low, high = leaf[2 * split + 1], leaf[2 * split + 2]
             leaf[nodes[split], trees] = low + right[split].view(np.uint8) * (high - low)
-        return self._values.ravel()[leaf[0] + n_nodes * trees[:, None]]
+        if only is None:
+            return self._values.take(leaf[0] + n_nodes * trees[:, None])
+        return self._values.take(leaf[0].take(only) + only // codes.shape[1] * n_nodes)

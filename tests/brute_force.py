@@ -5,8 +5,10 @@ import numpy as np
 from clickspark.ml.boosting import GradientBoosting
 
 
-def boosted_probabilities(x: np.ndarray, y: np.ndarray, learner: GradientBoosting) -> np.ndarray:
-    """The training probabilities of second-order boosting with best-first trees."""
+def boosted_probabilities(
+    x: np.ndarray, y: np.ndarray, tickets: np.ndarray, learner: GradientBoosting
+) -> np.ndarray:
+    """The training probabilities of second-order boosting, one best-first tree after another."""
     rules, scores = learner.leaves, np.zeros(len(y))
     weight = np.where(y == 1, learner.positive_weight, 1)
 
@@ -18,19 +20,21 @@ def boosted_probabilities(x: np.ndarray, y: np.ndarray, learner: GradientBoostin
 
     def best_split(rows, depth):
         options = [(0.0, None)]
-        for column in x.T if depth < learner.max_depth else ():
-            for threshold in np.unique(column[rows])[:-1]:
+        for column in x.T[draw.inputs] if depth < learner.max_depth else ():
+            for threshold in np.unique(column[rows & drawn])[:-1]:
                 sides = rows & (column <= threshold), rows & (column > threshold)
-                if min(side.sum() for side in sides) < rules.min_rows:
+                if min((side & drawn).sum() for side in sides) < rules.min_rows:
                     continue
                 if min(hessian[side].sum() for side in sides) >= rules.min_weight:
                     after = sum(step_and_loss(side)[1] for side in sides)
                     options.append((step_and_loss(rows)[1] - after, sides))
         return (*max(options, key=lambda option: option[0]), rows, depth)
 
-    for _ in range(learner.trees):
+    for number in range(learner.trees):
+        draw = learner.draw(number, x.shape[1])
+        drawn = draw.takes(tickets)
         chance = 1 / (1 + np.exp(-scores))
-        gradient, hessian = (chance - y) * weight, chance * (1 - chance) * weight
+        gradient, hessian = (chance - y) * weight * drawn, chance * (1 - chance) * weight * drawn
         leaves = [best_split(np.ones(len(y), bool), 0)]
         while len(leaves) != rules.max_leaves and any(leaf[0] > 0 for leaf in leaves):
             _, sides, _, depth = leaves.pop(np.argmax([leaf[0] for leaf in leaves]))
