@@ -8,10 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickspark.functions.clicks import all_present
+from clickspark.functions.numbers import divide_whole
 from clickspark.operators.categories import MAX_LEVELS, learn_levels
+from clickspark.operators.ordering import running_sums
+from clickspark.workspace import pin
 
-# About this many rows decide where the bin edges of numeric inputs lie.
-EDGE_SAMPLE_ROWS = 200_500
+# One bin of a numeric input is kept for null.
+_VALUE_BINS = MAX_LEVELS - 1
 
 
 @dataclass(frozen=True)
@@ -42,16 +46,13 @@ class InputBins:
 
 
 def learn_bins(
-    rows: DataFrame, n_rows: int, key: str, inputs: Sequence[str], categories: Sequence[str]
+    rows: DataFrame, inputs: Sequence[str], categories: Sequence[str]
 ) -> tuple[InputBins, ...]:
-    """Quantile bins for the numeric inputs and frequency levels for the ``categories``."""
+    """Bin edges for the numeric inputs and frequency levels for the ``categories``."""
     values = {name: () for name in inputs}
-    numbers = [name for name in inputs if name not in categories]
-    if numbers:
-        sample = rows.where(F.abs(F.xxhash64(key) / 2.0**63) <= EDGE_SAMPLE_ROWS / n_rows)
-        shares = F.lit(np.linspace(0, 1, MAX_LEVELS)[1:-1])
-        edges = sample.agg(*(F.percentile(name, shares) for name in numbers)).first()
-        values |= {name: tuple(sorted(set(found or ()))) for name, found in zip(numbers, edges)}
+    if numbers := [name for name in inputs if name not in categories]:
+        for name, edge in sorted(_edges(rows, numbers).collect()):
+            values[name] += (edge,)
     if categories:
         for level in sorted(learn_levels(rows, categories).collect(), key=lambda row: row.level):
             values[level.category] += (float(level.value),)
@@ -62,3 +63,15 @@ def encode(bins: Sequence[InputBins], rows: pa.Table | pa.RecordBatch) -> np.nda
     """The bins of a batch of rows, one line per input."""
     columns = (rows[b.name].to_numpy(zero_copy_only=False).astype(float) for b in bins)
     return np.array([b.encode(column) for b, column in zip(bins, columns)], dtype=np.uint8)
+
+
+def _edges(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """The values that end a bin: all if they fit, and else the exact quantiles over all rows."""
+    values = rows.select(*(F.col(name).cast("double") for name in numbers))
+    values = values.unpivot([], list(numbers), "input", "value").where(all_present(["value"]))
+    counts, count = pin(values.groupBy("input", "value").count()), F.col("count")
+    ranked = running_sums(counts, ["input"], ["value"], seen=count, distinct=F.lit(1))
+    seen, total = F.col("seen"), F.col("seen_total")
+    filled, filled_before = (divide_whole(n * _VALUE_BINS, total) for n in (seen, seen - count))
+    ends_bin = (F.col("distinct_total") <= _VALUE_BINS) | (filled > filled_before)
+    return ranked.where(ends_bin & (seen < total)).select("input", "value")

@@ -59,7 +59,7 @@ class TrainingSet:
         n_rows = rows.count()
         if not n_rows:
             raise ValueError("There are no clicks labelled 0 or 1 to train on")
-        bins = learn_bins(rows, n_rows, key, inputs, [c for c in categories if c in inputs])
+        bins = learn_bins(rows, inputs, [c for c in categories if c in inputs])
         return cls(rows, n_rows, folds or 1, key, bins)
 
     def spread(self) -> DataFrame:
