@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickspark.ml import presets
-from clickspark.ml.binning import InputBins, encode
+from clickspark.ml.binning import InputBins, encode, learn_bins
 from clickspark.ml.boosting import AdaBoost, GradientBoosting
 from clickspark.ml.early_stopping import auc_by_round, fit_until_stale
 from clickspark.ml.extra_trees import ExtraTrees
@@ -16,6 +16,7 @@ from clickspark.ml.selection import CrossValidation, grid
 from clickspark.ml.splitting import LeafRules
 from clickspark.ml.stumps import exact_adaboost
 from clickspark.ml.training import NO_FOLD, TrainingSet
+from clickspark.ml.trees import Tree
 from clickspark.operators.features import add_time_parts
 from clickspark.schema import BASE_INPUTS, CATEGORIES, LABEL
 from clickspark.sources.tables import read_table, small_table
@@ -28,7 +29,7 @@ FAMILIES = [
     ExtraTrees(trees=6, max_depth=9),
     RandomForest(trees=6, max_depth=8),
     AdaBoost(trees=8),
-    GradientBoosting(trees=10, rate=0.3, row_share=0.9, input_share=0.7, overlap=True),
+    GradientBoosting(trees=10, rate=0.3, row_share=0.9, input_share=0.7),
 ]
 each_family = pytest.mark.parametrize("learner", FAMILIES, ids=lambda each: type(each).__name__)
 
@@ -67,33 +68,36 @@ def leaves_of(tree, codes):
     [
         GradientBoosting(trees=10, max_depth=2, rate=0.8),
         GradientBoosting(trees=3, max_depth=5, rate=0.3, positive_weight=7, leaves=PENALISED),
+        replace(presets.SUBSAMPLED_BOOSTING, trees=6),
+        replace(presets.WEIGHTED_BOOSTING, trees=6),
     ],
-    ids=["plain", "penalised"],
+    ids=["plain", "penalised", "subsampled preset", "weighted preset"],
 )
 def test_boosting_equals_brute_force(data, tiny_limits, learner):
-    expected = brute_force.boosted_probabilities(*raw_values(data.rows, -99), learner)
+    tickets = data.rows.select(F.xxhash64(data.key)).toArrow()[0].to_numpy().astype(np.uint32)
+    expected = brute_force.boosted_probabilities(*raw_values(data.rows, -99), tickets, learner)
     np.testing.assert_allclose(learner.fit(data).predict(binned(data)[0]), expected, rtol=1e-4)
 
 
-def test_overlapping_trees_still_take_exact_steps(data):
-    learner = GradientBoosting(trees=12, max_depth=4, rate=0.2, overlap=True)
-    codes, labels = binned(data)
-    scores = np.zeros(len(labels))
-    for tree in learner.fit(data).trees:
-        chance, leaves = 1 / (1 + np.exp(-scores)), leaves_of(tree, codes)
-        pull, curvature = (np.bincount(leaves, w) for w in (labels - chance, chance * (1 - chance)))
-        steps = 0.2 * pull / (curvature + 1)
-        np.testing.assert_allclose(tree.predict(codes), steps[leaves], atol=1e-6)
-        scores += tree.predict(codes)
+def test_every_row_counts_for_the_bin_edges(spark):
+    number = F.col("id")
+    lone_values = F.when(number % 3001 == 0, number).otherwise(-1)
+    rows = spark.range(249 * 1200, numPartitions=5).select(
+        (number * number).alias("dense"), lone_values.alias("sparse"), F.lit(None).alias("empty")
+    )
+    dense, sparse, empty = learn_bins(rows, rows.columns, categories=[])
+    assert dense.values == tuple((1200 * step - 1) ** 2 for step in range(1, 249))
+    assert sparse.values == (-1, *range(0, 249 * 1200, 3001))[:-1]
+    assert empty.values == ()
 
 
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, data):
-    learner, codes = GradientBoosting(trees=70, max_depth=1, row_share=0.8), binned(data)[0]
+    learner, codes = GradientBoosting(trees=38, max_depth=1, row_share=0.8), binned(data)[0]
     trees = []
     for (tree,) in learner.rounds(data, [NO_FOLD]):
         trees.append(tree)
         # One loss comes before the first checkpoint of the scores, and one after it.
-        if len(trees) in (20, 66):
+        if len(trees) in (20, 34):
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
     interrupted = learner.assemble(data, trees)
@@ -101,7 +105,7 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, data):
 
 
 def test_each_tree_draws_its_own_rows_and_inputs(data):
-    learner = GradientBoosting(trees=6, rate=1e-9, input_share=0.25, overlap=True)
+    learner = GradientBoosting(trees=6, rate=1e-9, input_share=0.25)
     used = [frozenset(tree.splits[:, 1]) for tree in learner.fit(data).trees]
     assert max(map(len, used)) == 2 and len(set(used)) > 1
 
@@ -232,6 +236,21 @@ def test_early_stopping_follows_the_exact_auc(clicks, valid, request):
     assert auc_by_round(booster.grown, booster.valid, rounds) == pytest.approx(expected[1:])
 
 
+def test_sorted_auc_applies_each_tree_to_each_row_once(spark, data, tiny_limits):
+    model, rows_seen = AdaBoost(trees=23).fit(data), spark.sparkContext.accumulator(0)
+    codes, labels = binned(data)
+
+    class CountingTree(Tree):
+        def predict(self, codes):
+            rows_seen.add(codes.shape[1])
+            return super().predict(codes)
+
+    counting = replace(model, trees=[CountingTree(**vars(tree)) for tree in model.trees])
+    expected = [exact_auc(labels, scores) for scores in model.running_totals(codes)]
+    assert auc_by_round(counting, data.rows, range(1, 24)) == pytest.approx(expected)
+    assert rows_seen.value == 23 * data.n_rows
+
+
 def test_impossible_settings_are_refused(clicks):
     with pytest.raises(TypeError):
         grid("forest", presets.RANDOM_FOREST, rate=[0.1])
