@@ -12,6 +12,7 @@ from clickspark.functions.times import delay_seconds, round_to_hour, time_parts
 from clickspark.operators.group_stats import GroupStat, Measure, add_group_stats
 from clickspark.operators.joins import lookup
 from clickspark.schema import BASE_INPUTS, CODES, LABEL, TIME_PARTS
+from clickspark.workspace import pin
 
 APP_CHANNELS = GroupStat("x_channelu", Measure.DISTINCT, ("app",), "channel")
 
@@ -92,8 +93,13 @@ def add_features(
     Clicks are shuffled once, by ip. There are few apps, so their one feature is looked up.
     """
     timed = add_time_parts(clicks)
-    rows = lookup(timed, channels_per_app(clicks), "app") if APP_CHANNELS in features else timed
-    return add_group_stats(rows, [f for f in features if f != APP_CHANNELS], order, source=timed)
+    if APP_CHANNELS not in features:
+        return add_group_stats(timed, features, order)
+    # One pass gives both the channels of each app and the size of the log.
+    pairs = pin(clicks.groupBy("app", "channel").count())
+    n_rows = pairs.agg(F.sum("count")).first()[0] or 0
+    rows = lookup(timed, channels_per_app(pairs), "app")
+    return add_group_stats(rows, [f for f in features if f != APP_CHANNELS], order, timed, n_rows)
 
 
 def feature_table(clicks: DataFrame, order: str = "row_no") -> DataFrame:

@@ -11,15 +11,16 @@ costs neither a join nor a second shuffle of its rows.
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.clicks import all_present, sums_of
-from clickspark.operators.joins import busy_keys, is_among
-from clickspark.operators.ordering import SLICE, UNSLICED, Slices
+from clickspark.operators.joins import is_among
+from clickspark.operators.ordering import SLICE, UNSLICED, SliceSample, slice_rows
+from clickspark.workspace import pin
 
 _NOTE = "_note"
 _NO_NOTE = "CAST(NULL AS STRUCT<stat: INT, n: BIGINT, total: BIGINT, squares: BIGINT>)"
@@ -78,34 +79,47 @@ class GroupStat:
 
 
 def add_group_stats(
-    rows: DataFrame, stats: Sequence[GroupStat], order: str, source: DataFrame | None = None
+    rows: DataFrame,
+    stats: Sequence[GroupStat],
+    order: str,
+    source: DataFrame | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add one column per statistic. ``order`` is a unique column that says which row is earlier.
 
-    Finding and summarising the busy keys takes extra passes. They read ``source`` if given: the
-    same rows, without columns that are costly and that no statistic needs.
+    One sample finds the busy keys of all anchors, and one pass per anchor summarises them. These
+    read ``source`` if given: the same rows, without columns that are costly and that no statistic
+    needs. The rows are counted first, unless the caller knows ``n_rows``.
     """
     source = rows if source is None else source
+    n_rows = source.count() if n_rows is None else n_rows
     by_anchor = defaultdict(list)
     for stat in stats:
         by_anchor[stat.keys[0]].append(stat)
-    result = rows
+    result, sample = rows, None
+    if n_rows > slice_rows(rows.sparkSession, n_rows):
+        sample = SliceSample.of(source.select(*by_anchor, order), n_rows)
+        sample = replace(sample, rows=pin(sample.rows))
     for nested in sorted(by_anchor.values(), key=len):
-        result = _window_stats(_partition(result, source, nested, order), nested, order)
+        result = _window_stats(_partition(result, source, sample, nested, order), nested, order)
     return result.select(*rows.columns, *(stat.name for stat in stats))
 
 
 def _partition(
-    rows: DataFrame, source: DataFrame, stats: Sequence[GroupStat], order: str
+    rows: DataFrame,
+    source: DataFrame,
+    sample: SliceSample | None,
+    stats: Sequence[GroupStat],
+    order: str,
 ) -> DataFrame:
     """Shuffle the rows, and the notes of busy keys, by anchor and slice."""
     anchor = stats[0].keys[0]
-    busy = busy_keys(source, anchor)
+    busy = sample.busy_keys(anchor) if sample else []
     if not busy:
         blank = {SLICE: F.lit(UNSLICED), _NOTE: F.expr(_NO_NOTE)}
         return rows.repartition(anchor).withColumns(blank)
     is_busy = is_among(anchor, busy)
-    slices = Slices.of(source.where(is_busy), [anchor, order])
+    slices = sample.slices([anchor, order], only=is_busy)
     sliced = slices.assign(rows, only=is_busy)
     notes = _notes(slices.assign(source.where(is_busy & all_present([anchor]))), stats, order)
     return sliced.unionByName(notes, allowMissingColumns=True).repartition(anchor, SLICE)
@@ -120,7 +134,9 @@ def _notes(busy_rows: DataFrame, stats: Sequence[GroupStat], order: str) -> Data
     """
     keys = list(dict.fromkeys(key for stat in stats for key in stat.keys))
     is_running = F.col("stat").isin([no for no, stat in enumerate(stats) if stat.running])
+    marks_first_rows = any(stat.running and stat.is_distinct for stat in stats)
     cells = _slice_cells(busy_rows, stats, keys, order)
+    cells = pin(cells) if marks_first_rows else cells
 
     group = Window.partitionBy("stat", *keys).orderBy(SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -130,7 +146,7 @@ def _notes(busy_rows: DataFrame, stats: Sequence[GroupStat], order: str) -> Data
         for name in _SUMS
     }
     notes = cells.groupBy("stat", *keys, SLICE).agg(*sums_of(*_SUMS)).withColumns(carried)
-    if any(stat.running and stat.is_distinct for stat in stats):
+    if marks_first_rows:
         firsts = cells.where(is_running & F.col("value").isNotNull() & (F.col("n") == 1))
         notes = notes.unionByName(firsts.drop("value"), allowMissingColumns=True)
     return notes.withColumn(_NOTE, F.struct("stat", *_SUMS)).drop("stat", *_SUMS)

@@ -44,19 +44,9 @@ class Slices:
     def of(cls, rows: DataFrame, order: Sequence[str]) -> "Slices":
         """Choose the cuts from a sample whose size depends on the number of slices alone."""
         total = rows.count()
-        wanted = math.ceil(total / slice_rows(rows.sparkSession, total))
-        if wanted <= 1:
+        if total <= slice_rows(rows.sparkSession, total):
             return cls(tuple(order))
-        sample = (
-            rows.select(*order)
-            .sample(min(1.0, _SAMPLES_PER_SLICE * wanted / total), seed=0)
-            .repartition(1)
-            .sortWithinPartitions(*order)
-            .select(F.to_json(F.struct(*order)))
-            .collect()
-        )
-        step = max(1, math.ceil(len(sample) / wanted))
-        return cls(tuple(order), tuple(row[0] for row in sample[step::step]))
+        return SliceSample.of(rows.select(*order), total).slices(order)
 
     def assign(self, rows: DataFrame, only: Column | bool = True) -> DataFrame:
         """Add each row's slice number, found by a binary search that stays in generated code.
@@ -75,6 +65,33 @@ class Slices:
         return rows.withColumn(SLICE, F.when(key.isNull(), UNSLICED).otherwise(place)).drop("_key")
 
 
+@dataclass(frozen=True)
+class SliceSample:
+    """A sample of a table, in which about ``per_slice`` rows stand for one slice."""
+
+    rows: DataFrame
+    per_slice: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, total: int) -> "SliceSample":
+        """Sample a table of ``total`` rows."""
+        size = slice_rows(rows.sparkSession, total)
+        per_slice = min(size, _SAMPLES_PER_SLICE)
+        return cls(rows.sample(per_slice / size, seed=0), per_slice)
+
+    def busy_keys(self, key: str) -> list:
+        """The values of ``key``, null included, that seem to hold more rows than one slice."""
+        counts = self.rows.groupBy(key).count().where(F.col("count") > self.per_slice)
+        return [row[0] for row in counts.collect()]
+
+    def slices(self, order: Sequence[str], only: Column | bool = True) -> Slices:
+        """The cuts for the rows that meet the condition ``only``."""
+        ordered = self.rows.where(F.lit(only)).repartition(1).sortWithinPartitions(*order)
+        keys = ordered.select(F.to_json(F.struct(*order))).collect()
+        step = math.ceil(len(keys) / math.ceil(len(keys) / self.per_slice)) if keys else 1
+        return Slices(tuple(order), tuple(row[0] for row in keys[step::step]))
+
+
 def running_sums(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: Column
 ) -> DataFrame:

@@ -78,6 +78,21 @@ def test_all_features_take_one_shuffle_and_no_python(odd_clicks):
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("features, scans", [(GROUP_FEATURES, 4), (PAST_ONLY_FEATURES, 5)])
+def test_a_log_with_busy_keys_is_scanned_only_a_few_times(
+    spark, odd_clicks, tiny_limits, features, scans
+):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    add_features(odd_clicks.mapInArrow(counted, odd_clicks.schema), features).collect()
+    assert rows_read.value == scans * 1500
+
+
 @pytest.mark.parametrize("features", [GROUP_FEATURES, PAST_ONLY_FEATURES], ids=["all", "past"])
 @pytest.mark.parametrize("ip", [1, None])
 def test_one_ip_with_every_click_is_spread_over_tasks(spark, odd_clicks, tiny_limits, features, ip):
