@@ -6,6 +6,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class Limit(Enum):
     """A size limit, with the session setting that overrides it."""
@@ -22,6 +24,12 @@ class Limit(Enum):
     BLOCK_ROWS = ("spark.clickspark.blockRows", 50_000)
     """Training rows that a task works on at a time."""
 
+    BUCKET_ROWS = ("spark.clickspark.bucketRows", 20_000_000)
+    """Rows that a bucket of a keyed table is planned for."""
+
+    BATCH_BYTES = ("spark.clickspark.batchBytes", 64 << 30)
+    """Bytes of arrived files that one batch of a stream takes."""
+
     def of(self, spark: SparkSession) -> int:
         """The limit that holds in this session."""
         name, default = self.value
@@ -38,6 +46,9 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -1,35 +1,59 @@
 """Upserts on plain Parquet folders."""
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickspark.operators.ordering import top_per_group
-from clickspark.sources.folders import finished_folders
+from clickspark.session import Limit
+from clickspark.sources.folders import child_names, read_note, write_note
+from clickspark.sources.tables import write_table
+
+_BUCKET = "key_bucket"
+_LEAST_BUCKETS = 8
+_GROWTH_BEFORE_REHASH = 4
+
+
+class _Layer(NamedTuple):
+    """One write's rows in a bucket. The first layer is its base, and the rest are changes."""
+
+    folder: str
+    rows: int
+
+
+class _Version(NamedTuple):
+    schema: StructType
+    buckets: list[list[_Layer]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, kept as a snapshot and the changes made since.
+    """A table with one row per non-null key, in hash buckets of a base and the changes since.
+
+    An upsert writes only the rows it brings. A bucket is rewritten once its changes exceed
+    ``max_change_share`` of its base or ``max_changes`` layers, or once all pending changes would
+    no longer fit a broadcast. Reading therefore never shuffles a base.
 
-    Every version is a new folder that counts only once its write has finished, so a failed write
-    changes nothing, and an upsert costs only the rows it brings. After ``max_changes`` of them the
-    next is written as a snapshot. Folders before the latest snapshot are left for the storage's
-    retention rules to expire. There must be one writer at a time.
+    A version counts once its small manifest is stored, so a failed write changes nothing. Files
+    that no recent version lists are left for their owner to remove. Only one job may write.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     max_changes: int = 16
+    max_change_share: float = 0.25
 
     def next_version(self) -> int:
         """One more than the newest finished version, or 0 for a table without any."""
-        return max(self._folders(), default=-1) + 1
+        return max(self._numbers(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert rows, or replace those with the same keys. Returns whether anything was written.
@@ -37,52 +61,105 @@ class KeyedTable:
         A stream passes a ``version`` derived from its batch number. A version that is already
         stored is skipped, so replaying a batch does no harm.
         """
-        due, parts = self.next_version(), self._parts()
-        version = due if version is None else version
-        if version < due:
+        due = self.next_version()
+        if version is not None and version < due:
             return False
-        if not parts:
-            self._write(rows, version, "snapshot")
-        elif len(parts) > self.max_changes:
-            self._write(self._merge([*self._load(parts), rows]), version, "snapshot")
-        else:
-            self._write(rows, version, "changes")
+        before = self._version() if due else self._blank(rows, 0)
+        self._commit(before, rows, due if version is None else version)
         return True
 
-    def create(self, rows: DataFrame) -> None:
-        """Store ``rows`` as version 0, unless the table already exists."""
-        self.upsert(rows, version=0)
+    def create(self, rows: DataFrame, expected_rows: int = 0) -> None:
+        """Store ``rows`` as version 0, unless the table exists. Its size spares a later rehash."""
+        if not self.next_version():
+            self._commit(self._blank(rows, expected_rows), rows, 0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the table held before a version was written."""
-        parts = self._parts(before)
-        if not parts:
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that the table held before a version was written.
+
+        With ``near``, only the buckets that its keys fall into are read.
+        """
+        version = self._version(before)
+        if near is None:
+            return self._merge(version, range(len(version.buckets)))
+        touched = near.select(self._bucket(version)).distinct()
+        return self._merge(version, [row[0] for row in touched.collect()])
+
+    def _numbers(self) -> list[int]:
+        names = child_names(self.spark, f"{self.path}/versions")
+        return [int(name.removesuffix(".json")) for name in names]
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
+
+    def _version(self, before: int | None = None) -> _Version:
+        numbers = [number for number in self._numbers() if before is None or number < before]
+        if not numbers:
             raise FileNotFoundError(f"No finished version in {self.path}")
-        return self._merge(self._load(parts))
-
-    def _folders(self) -> dict[int, str]:
-        return {int(name.split("-")[0]): name for name in finished_folders(self.spark, self.path)}
-
-    def _parts(self, before: int | None = None) -> list[str]:
-        """The folders of the last snapshot and of the changes after it, oldest first."""
-        names = [name for no, name in self._folders().items() if before is None or no < before]
-        start = max((no for no, name in enumerate(names) if "-snapshot-" in name), default=0)
-        return [f"{self.path}/{name}" for name in names[start:]]
-
-    def _load(self, parts: Sequence[str]) -> list[DataFrame]:
-        schema = self.spark.read.parquet(parts[0]).schema
-        return [self.spark.read.schema(schema).parquet(part) for part in parts]
-
-    def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
-        snapshot, *changes = parts
-        if not changes:
-            return snapshot
-        keys = list(self.keys)
-        aged = (rows.withColumn("_age", F.lit(-no)) for no, rows in enumerate(changes))
-        changed = reduce(DataFrame.unionByName, aged)
-        newest = top_per_group(changed, keys, ["_age"], 1) if len(changes) > 1 else changed
-        untouched = snapshot.join(changed.select(*keys), keys, "left_anti")
-        return untouched.select(*snapshot.columns).unionByName(newest.select(*snapshot.columns))
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}")
+        stored = read_note(self.spark, self._manifest(numbers[-1]))
+        buckets = [[_Layer(*layer) for layer in layers] for layers in stored["buckets"]]
+        return _Version(StructType.fromJson(stored["schema"]), buckets)
+
+    def _blank(self, like: DataFrame, n_rows: int) -> _Version:
+        count = max(_LEAST_BUCKETS, math.ceil(n_rows / Limit.BUCKET_ROWS.of(self.spark)))
+        return _Version(like.schema, [[] for _ in range(count)])
+
+    def _commit(self, version: _Version, rows: DataFrame, number: int) -> None:
+        self._add_layer(version, rows, number)
+        roomier = self._blank(rows, sum(layer.rows for each in version.buckets for layer in each))
+        if len(roomier.buckets) >= _GROWTH_BEFORE_REHASH * len(version.buckets):
+            everything = self._merge(version, range(len(version.buckets)))
+            version = version._replace(buckets=roomier.buckets)
+            self._add_layer(version, everything, number)
+        elif due := self._due_for_rewrite(version):
+            merged = self._merge(version, due)
+            for bucket in due:
+                version.buckets[bucket].clear()
+            self._add_layer(version, merged, number)
+        manifest = {"schema": version.schema.jsonValue(), "buckets": version.buckets}
+        write_note(self.spark, self._manifest(number), manifest)
+
+    def _due_for_rewrite(self, version: _Version) -> list[int]:
+        changed = {no: layers for no, layers in enumerate(version.buckets) if layers[1:]}
+        may_wait = sorted(
+            (_pending_rows([layers]), no)
+            for no, layers in changed.items()
+            if len(layers) <= 1 + self.max_changes
+            and _pending_rows([layers]) <= self.max_change_share * layers[0].rows
+        )
+        totals = accumulate(rows for rows, _ in may_wait)
+        limit = Limit.BROADCAST_ROWS.of(self.spark)
+        return sorted(changed.keys() - {no for (_, no), n in zip(may_wait, totals) if n <= limit})
+
+    def _bucket(self, version: _Version) -> Column:
+        keys = (F.col(key).cast(version.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(len(version.buckets))).alias(_BUCKET)
+
+    def _add_layer(self, version: _Version, rows: DataFrame, number: int) -> None:
+        folder = f"data/{number:012d}-{uuid.uuid4().hex[:8]}"
+        placed = rows.select(*version.schema.names, self._bucket(version))
+        written = write_table(placed.hint("rebalance", _BUCKET), f"{self.path}/{folder}", [_BUCKET])
+        for bucket, count in written.groupBy(_BUCKET).count().collect():
+            version.buckets[bucket].append(_Layer(f"{folder}/{_BUCKET}={bucket}", count))
+
+    def _merge(self, version: _Version, numbers: Iterable[int]) -> DataFrame:
+        def load(layers: Iterable[_Layer]) -> DataFrame:
+            folders = (f"{self.path}/{layer.folder}" for layer in layers)
+            return self.spark.read.schema(version.schema).parquet(*folders)
+
+        buckets = [version.buckets[number] for number in numbers]
+        settled = load(layers[0] for layers in buckets if len(layers) == 1)
+        if not (pending := _pending_rows(buckets)):
+            return settled
+        keys, changes = list(self.keys), load(layer for each in buckets for layer in each[1:])
+        # Folder names start with the version, so the greatest path holds a key's newest row.
+        dated = changes.withColumn("_file", F.col("_metadata.file_path"))
+        newest = top_per_group(dated, keys, [F.desc("_file")], 1).select(*settled.columns)
+        replaced = changes.select(*keys)
+        if pending <= Limit.BROADCAST_ROWS.of(self.spark):
+            replaced = F.broadcast(replaced)
+        bases = load(layers[0] for layers in buckets if len(layers) > 1)
+        return settled.unionByName(bases.join(replaced, keys, "left_anti")).unionByName(newest)
+
+
+def _pending_rows(buckets: Iterable[list[_Layer]]) -> int:
+    return sum(layer.rows for layers in buckets for layer in layers[1:])

@@ -55,7 +55,7 @@ def number_batch(counters: KeyedTable, path: str, clicks: DataFrame, batch: int)
     }
     arrived = clicks.select(F.explode(F.array(*groups.values())).alias("group")).dropna()
     arrived = pin(arrived.groupBy("group").agg(F.count("*").alias("clicks")))
-    stored = counters.read(before=batch) if batch else arrived.limit(0)
+    stored = counters.read(before=batch, near=arrived) if batch else arrived.limit(0)
     earlier = pin(matching(stored, arrived, ["group"]))
 
     rows = clicks

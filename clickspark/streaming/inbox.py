@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from clickspark.schema import schema_of
+from clickspark.session import Limit
 from clickspark.sources.folders import finished_folders
 from clickspark.sources.tables import write_table
 
@@ -27,10 +28,19 @@ class Inbox:
         if name not in finished_folders(self.spark, self.folder):
             write_table(rows.select(*self.columns), f"{self.folder}/{name}")
 
-    def stream(self) -> DataFrame:
-        """The arriving rows, with their declared schema."""
-        reader = self.spark.readStream.schema(schema_of(self.columns))
-        return reader.option("recursiveFileLookup", "true").parquet(self.folder)
+    def stream(self, whole_deliveries: bool = False) -> DataFrame:
+        """The arriving rows, with their declared schema, in batches of bounded size.
+
+        A job that relies on the order of rows takes ``whole_deliveries``, as their files have none.
+        """
+        reader = self.spark.readStream if whole_deliveries else bounded_reader(self.spark)
+        reader = reader.schema(schema_of(self.columns)).option("recursiveFileLookup", "true")
+        return reader.parquet(self.folder)
+
+
+def bounded_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files that works off a backlog in batches of ``Limit.BATCH_BYTES``."""
+    return spark.readStream.option("maxBytesPerTrigger", Limit.BATCH_BYTES.of(spark))
 
 
 def catch_up(job: DataStreamWriter) -> None:
@@ -47,10 +57,14 @@ def in_deliveries(rows: DataFrame, order: str, count: int) -> Iterator[tuple[str
 
 
 def replay(
-    rows: DataFrame, order: str, folder: str, job: Callable[[DataFrame], DataStreamWriter]
+    rows: DataFrame,
+    order: str,
+    folder: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    whole_deliveries: bool = False,
 ) -> None:
     """Feed a stored table to a streaming job, which restarts for each delivery."""
     inbox = Inbox(rows.sparkSession, folder, rows.columns)
     for name, delivery in in_deliveries(rows, order, REPLAY_DELIVERIES):
         inbox.deliver(delivery, name)
-        catch_up(job(inbox.stream()))
+        catch_up(job(inbox.stream(whole_deliveries)))

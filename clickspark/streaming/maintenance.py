@@ -27,7 +27,7 @@ _TOTAL_KEYS = ("dimension", "code")
 
 def merge_updates(log: KeyedTable, updates: DataFrame) -> None:
     """Merge a delivery into a stored log. Only the clicks that it changes are written."""
-    log.upsert(find_changes(log.read(), updates).new)
+    log.upsert(find_changes(log.read(near=updates), updates).new)
 
 
 def refresh_features(table: KeyedTable, updates: DataFrame) -> None:
@@ -54,7 +54,7 @@ class CorrectedConversion:
 
     def create(self, clicks: DataFrame) -> None:
         """Store the starting log and its totals, unless they exist."""
-        self.log.create(unrevised(clicks))
+        self.log.create(unrevised(clicks), clicks.count())
         self.totals.create(dimension_totals(clicks, CODES))
 
     def apply(self, updates: DataFrame, batch: int) -> None:
@@ -64,11 +64,11 @@ class CorrectedConversion:
         even if one of them was already written.
         """
         version = batch + 1
-        changes = find_changes(self.log.read(before=version), updates)
+        changes = find_changes(self.log.read(before=version, near=updates), updates)
         added = dimension_totals(changes.new, CODES)
         retracted = dimension_totals(changes.old, CODES, sign=-1)
         deltas = pin(added.unionByName(retracted))
-        affected = matching(self.totals.read(before=version), deltas, _TOTAL_KEYS)
+        affected = matching(self.totals.read(before=version, near=deltas), deltas, _TOTAL_KEYS)
         amounts = [name for name in deltas.columns if name not in _TOTAL_KEYS]
         totals = affected.unionByName(deltas).groupBy(*_TOTAL_KEYS).agg(*sums_of(*amounts))
         self.totals.upsert(totals, version)
