@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or start a whole modelling run."""
+"""The command line: list the jobs, run one, explore CSV files, or start a whole modelling run."""
 
 import argparse
 import inspect
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from clickspark.ml import presets
 from clickspark.ml.workflow import STAGES, ModellingRun
 from clickspark.plans.catalog import JOBS
+from clickspark.plans.exploration import explore_files
 from clickspark.session import build_session
 
 
@@ -32,16 +33,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, default=20, help="rows of the result to print")
     run.set_defaults(command=_run_job)
 
+    explore = commands.add_parser("explore", help="report on delivered CSV files")
+    explore.add_argument("--delivered", required=True, help="folder that holds train or sample")
+    explore.add_argument("--out", required=True, help="folder for the reports")
+    explore.set_defaults(command=_explore)
+
     model = commands.add_parser("model", help="start or resume a modelling run")
     model.add_argument("--out", required=True, help="folder of the run")
     model.add_argument("--staged", required=True, help="folder of the staged files")
-    model.add_argument("--valid", required=True, help="labelled Parquet log for early stopping")
+    model.add_argument("--valid", help="Parquet log for early stopping; omit to hold clicks out")
     model.add_argument("--delivered", help="CSV files to stage; omit to reuse the staged ones")
     model.add_argument("--sample", action="store_true", help="train on the sample, not the log")
     model.add_argument(
         "--long-trees",
         type=int,
-        default=presets.SUBSAMPLED_BOOSTING.trees,
+        default=presets.LONG_TREES,
         help="trees of the subsampled ensemble (default: %(default)s)",
     )
     model.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
@@ -66,6 +72,11 @@ def _run_job(options: argparse.Namespace) -> None:
     result.show(options.show, truncate=False)
 
 
+def _explore(options: argparse.Namespace) -> None:
+    overview = explore_files(build_session(), options.delivered, options.out)
+    overview.where("report IN ('records', 'cardinality', 'label', 'delay')").show()
+
+
 def _run_modelling(options: argparse.Namespace) -> None:
     run = ModellingRun(
         build_session(),

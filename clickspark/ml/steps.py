@@ -1,10 +1,12 @@
 """The steps of modelling a click log. Each stores its tables and models in a folder."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickspark.functions.clicks import class_counts
 from clickspark.ml import presets
 from clickspark.ml.boosting import GradientBoosting
 from clickspark.ml.early_stopping import StoppedBooster, fit_until_stale
@@ -12,12 +14,50 @@ from clickspark.ml.model import TreeEnsemble, split_importance
 from clickspark.ml.selection import Candidate, CrossValidation
 from clickspark.ml.training import Learner, TrainingSet
 from clickspark.operators import metrics
-from clickspark.operators.features import ALL_INPUTS, add_features, add_time_parts
+from clickspark.operators.features import ALL_INPUTS, add_features, add_time_parts, feature_table
+from clickspark.operators.splits import add_time_holdout
 from clickspark.schema import CATEGORIES, LABEL
 from clickspark.sources.tables import write_table
 from clickspark.workspace import concurrently, pin
 
 
+class Choice(NamedTuple):
+    """The outcome of a ``search``: its best ``candidate``, and the saved refit of that."""
+
+    search: CrossValidation
+    fold_scores: DataFrame
+    candidate: Candidate
+    model: TreeEnsemble
+
+
+def has_both_classes(clicks: DataFrame) -> bool:
+    """Whether a log holds a download and a click without one."""
+    return all(clicks.agg(*class_counts()).first())
+
+
+def hold_out_latest(clicks: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store a log by ``side``, and return its training and its held-out rows.
+
+    Clicks without a time train. It is an error if either side lacks a class.
+    """
+    sides = add_time_holdout(pin(clicks)).replace("undated", "train", "side")
+    stored = write_table(sides, f"{folder}/holdout", partition_by=["side"])
+    parts = {side: stored.where(F.col("side") == side) for side in ("train", "valid")}
+    for side, rows in parts.items():
+        if not has_both_classes(rows):
+            raise ValueError(f"The {side} side needs clicks both with and without a download")
+    return parts["train"], parts["valid"]
+
+
+def store_features(folder: str, **logs: DataFrame) -> list[DataFrame]:
+    """Build and store the feature table of each log, as ``<name>_features``."""
+
+    def build(name: str) -> DataFrame:
+        return write_table(feature_table(logs[name]), f"{folder}/{name}_features")
+
+    return concurrently(next(iter(logs.values())).sparkSession, build, logs)
+
+
 def fit_base_model(clicks: DataFrame, learner: Learner, folder: str) -> TreeEnsemble:
     """Train on the eight base inputs, save the ``model``, and return the loaded copy."""
     model = learner.fit(TrainingSet.of(add_time_parts(clicks)))
@@ -48,14 +88,22 @@ def compare_families(
     return write_table(leaderboard, f"{folder}/leaderboard")
 
 
+def choose_by_auc(
+    clicks: DataFrame, candidates: Sequence[Candidate], folder: str, folds: int = 10
+) -> Choice:
+    """Pick the candidate with the best mean AUC. Stores ``fold_scores`` and the ``model``."""
+    search, scores = _cross_validate(clicks, candidates, folds, folder)
+    (best,) = search.best(scores, "auc")
+    model = search.refit(best).save(clicks.sparkSession, f"{folder}/model")
+    return Choice(search, scores, best, model)
+
+
 def search_grid(
     clicks: DataFrame, candidates: Sequence[Candidate], folder: str, folds: int = 5
 ) -> DataFrame:
     """Every fold's scores, with ``is_best`` on the best mean AUC, which is saved as ``model``."""
-    search, scores = _cross_validate(clicks, candidates, folds, folder)
-    (best,) = search.best(scores, "auc")
-    search.refit(best).save(clicks.sparkSession, f"{folder}/model")
-    return scores.withColumn("is_best", best.matches())
+    chosen = choose_by_auc(clicks, candidates, folder, folds)
+    return chosen.fold_scores.withColumn("is_best", chosen.candidate.matches())
 
 
 def select_by_auc(
@@ -67,9 +115,7 @@ def select_by_auc(
     click's probability with its fold held out and from the refit, with the AUC of both. The
     refit's AUC is optimistic, since it has seen these clicks.
     """
-    search, scores = _cross_validate(clicks, candidates, folds, folder)
-    (best,) = search.best(scores, "auc")
-    model = search.refit(best).save(clicks.sparkSession, f"{folder}/model")
+    search, scores, best, model = choose_by_auc(clicks, candidates, folder, folds)
     rows = model.transform(search.data.spread())
     held_out = search.held_out_probability(best).alias("held_out_probability")
     scored = pin(rows.select("row_no", LABEL, "fold", held_out, "probability"))
@@ -92,6 +138,14 @@ def fit_weighted_booster(
     return fit_until_stale(learner, data, valid, presets.PATIENCE)
 
 
+def save_weighted_booster(
+    train: DataFrame, valid: DataFrame, folder: str, trees: int = presets.WEIGHTED_TREES
+) -> TreeEnsemble:
+    """Fit the weighted booster, save it cut at its best round, and return the loaded ``model``."""
+    booster = fit_weighted_booster(train, valid, learner=presets.weighted_boosting(trees))
+    return booster.model.save(train.sparkSession, f"{folder}/model")
+
+
 def store_booster(booster: StoppedBooster, folder: str) -> DataFrame:
     """Store the cut ``model``, its ``split_counts`` and its ``history``, and return the last."""
     spark = booster.valid.sparkSession

@@ -1,16 +1,17 @@
-"""Reports on the model inputs: their ranges, their predictive power and their coverage."""
+"""Reports on the model inputs: their ranges, predictive power, coverage and drift."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.functions.clicks import all_present, conversion
-from clickspark.functions.numbers import doubling_band, wrap_unsigned
+from clickspark.functions.clicks import all_present, conversion, sums_of
+from clickspark.functions.numbers import doubling_band, wide, wrap_unsigned
 from clickspark.operators.joins import one_row_each
 from clickspark.operators.metrics import score_summary, tally
-from clickspark.operators.ordering import top
+from clickspark.operators.ordering import running_sums, top
 from clickspark.schema import CODES, LABEL
+from clickspark.workspace import pin
 
 # The codes, and the combinations of codes that group features are keyed by.
 FEATURE_KEYS = (
@@ -61,6 +62,43 @@ def rank_by_auc(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return top(complete, [F.abs("gini").desc_nulls_last(), "feature"], len(inputs)).drop("gini")
 
 
+def drift(
+    train: DataFrame, test: DataFrame, inputs: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
+    """How far each input's non-null values shift between two tables, exactly, from 0 to 1.
+
+    The ``distance`` is the total variation for ``categories`` and the Kolmogorov-Smirnov statistic
+    for numbers. It is null if a table has no value.
+    """
+    numbers = [F.col(name).cast("double") for name in inputs]
+    both = train.select(F.lit(1).alias("train"), F.lit(0).alias("test"), *numbers)
+    both = both.union(test.select(F.lit(0), F.lit(1), *numbers))
+    values = both.unpivot(["train", "test"], list(inputs), "feature", "value")
+    counts = pin(values.groupBy("feature", "value").agg(*sums_of("train", "test")))
+
+    known = F.col("value").isNotNull().cast("int")
+    in_train, in_test = known * F.col("train"), known * F.col("test")
+    swept = running_sums(counts, ["feature"], ["value"], train_seen=in_train, test_seen=in_test)
+
+    def gap(train_rows: Column, test_rows: Column) -> Column:
+        """The difference of two shares, times both totals so that it is a whole number."""
+        train_n, test_n = F.col("train_seen_total"), F.col("test_seen_total")
+        return F.abs(wide(train_rows) * test_n - wide(test_rows) * train_n)
+
+    variation = F.sum(gap(in_train, in_test)).cast("double") / 2
+    widest = F.max(gap(F.col("train_seen"), F.col("test_seen"))).cast("double")
+    scaled = F.when(F.col("feature").isin(list(categories)), variation).otherwise(widest)
+    scale = (wide(F.sum(in_train)) * F.sum(in_test)).cast("double")
+    report = swept.groupBy("feature").agg(
+        F.sum(in_train).alias("train_n"),
+        F.sum(in_test).alias("test_n"),
+        F.sum(F.col("train") - in_train).alias("train_nulls"),
+        F.sum(F.col("test") - in_test).alias("test_nulls"),
+        F.try_divide(scaled, scale).alias("distance"),
+    )
+    return one_row_each(report, "feature", inputs, zeros=report.columns[1:-1])
+
+
 def key_coverage(
     train: DataFrame, test: DataFrame, keys: Sequence[Sequence[str]] = FEATURE_KEYS
 ) -> DataFrame:

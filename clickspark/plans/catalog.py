@@ -12,11 +12,22 @@ from clickspark.plans import (
     features,
     incremental,
     ingest,
+    model_checks,
     models,
     reports,
 )
 
-_MODULES = (ingest, reports, exploration, estimates, features, evaluation, models, incremental)
+_MODULES = (
+    ingest,
+    reports,
+    exploration,
+    estimates,
+    features,
+    evaluation,
+    models,
+    model_checks,
+    incremental,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

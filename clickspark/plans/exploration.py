@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.clicks import is_download
 from clickspark.operators import conversion, profiles
-from clickspark.schema import CODES, LABEL, TIMES
+from clickspark.schema import CODES, LABEL, LOG_COLUMNS, TIMES
+from clickspark.sources.delivered_files import export_lines
+from clickspark.sources.staging import StagingArea
 from clickspark.sources.tables import read_table, write_table
 from clickspark.workspace import concurrently, output_folder
 
+_LABELLED_DATASETS = ("train", "sample")
+
 
 def explore_click_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store all profiles and conversion reports of the sample, and return the main ones stacked.
@@ -23,6 +27,39 @@ def explore_click_log(spark: SparkSession, data_dir: str, out: str | None = None
     return _overview(write_reports(clicks, f"{output_folder(spark, out)}/reports"))
 
 
+def explore_csv_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Explore the delivered training and sample files directly, download delays included."""
+    out = output_folder(spark, out)
+    lines = read_table(spark, data_dir, "click_csv_lines")
+    explored = F.substring_index("file_path", "/", 1).isin(*_LABELLED_DATASETS)
+    export_lines(lines.where(explored), f"{out}/delivered")
+    return explore_files(spark, f"{out}/delivered", out)
+
+
+def explore_files(spark: SparkSession, delivered: str, out: str) -> DataFrame:
+    """Store all reports of the CSV files in the ``train`` and ``sample`` folders of ``delivered``.
+
+    Returns the overview of ``explore_click_log`` per ``dataset``, and its ``records``: how many
+    were accepted, and how many went to quarantine.
+    """
+    staging = StagingArea(spark, f"{out}/staged", optional=("attributed_time",))
+    staging.load_files(delivered)
+
+    def explore(dataset: str) -> DataFrame:
+        clicks = staging.click_log(dataset).select(*LOG_COLUMNS)
+        clicks = write_table(clicks, f"{out}/{dataset}/log")
+        overview = _overview(write_reports(clicks, f"{out}/{dataset}/reports"))
+        counts = (
+            rows.agg(F.lit("records"), F.lit(item), F.count("*")).toDF("report", "item", "n")
+            for item, rows in {"accepted": clicks, "rejected": staging.quarantine(dataset)}.items()
+        )
+        records = write_table(reduce(DataFrame.union, counts), f"{out}/{dataset}/reports/records")
+        stacked = overview.unionByName(records, allowMissingColumns=True)
+        return stacked.select(F.lit(dataset).alias("dataset"), "*")
+
+    return reduce(DataFrame.unionByName, concurrently(spark, explore, _LABELLED_DATASETS))
+
+
 def write_reports(clicks: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write each report as a table in ``folder``, replacing an earlier one, and return them."""
     downloads = clicks.where(is_download())

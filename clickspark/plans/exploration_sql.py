@@ -1,5 +1,6 @@
-"""The result of the exploration job, stated in DuckDB SQL."""
+"""The results of the exploration jobs, stated in DuckDB SQL."""
 
+from clickspark.plans.ingest_sql import RECORDS_WITH_DOWNLOAD_TIME
 from clickspark.plans.reports_sql import CONVERSION, DELAY_SECONDS, NEAREST_HOUR
 
 _LIMITS = {"ip": 300, "app": 100, "device": "ALL", "os": 100, "channel": 100}
@@ -26,3 +27,13 @@ STACKED_REPORTS = " UNION ALL ".join(
             FROM sample_clicks""",
     ]
 )
+
+REPORTS_OF_FILES = f"WITH checked AS ({RECORDS_WITH_DOWNLOAD_TIME}) " + " UNION ALL ".join(
+    f"""SELECT '{dataset}' AS dataset, * FROM (
+        WITH sample_clicks AS (FROM checked WHERE dataset = '{dataset}' AND accepted)
+        {STACKED_REPORTS}
+        UNION ALL SELECT 'records', 'accepted', count(*), NULL FROM sample_clicks
+        UNION ALL SELECT 'records', 'rejected', count(*), NULL
+            FROM checked WHERE dataset = '{dataset}' AND NOT accepted)"""
+    for dataset in ("train", "sample")
+)

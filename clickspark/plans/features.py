@@ -97,6 +97,13 @@ def test_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_checks.key_coverage(_train(spark, data_dir), _test(spark, data_dir))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the 24 model inputs shifts between the training and the test clicks."""
+    train = features.feature_table(_train(spark, data_dir))
+    test = features.feature_table(_test(spark, data_dir), "click_id")
+    return feature_checks.drift(train, test, features.ALL_INPUTS, CATEGORIES)
+
+
 def _features_measuring(clicks: DataFrame, *measures: Measure) -> DataFrame:
     chosen = features.features_measuring(*measures)
     return features.add_features(clicks, chosen).select("row_no", *(f.name for f in chosen))

@@ -144,6 +144,31 @@ INPUTS_BY_AUC = f"""
         ORDER BY round(abs(auc - 0.5), 13) DESC NULLS LAST, feature))::INT AS ranking
     FROM measured"""
 
+INPUT_DRIFT = f"""
+    WITH counts AS (
+        SELECT feature, v, count(*) FILTER (trained) AS a, count(*) FILTER (NOT trained) AS b
+        FROM (SELECT true AS trained, {_ROUNDED_INPUTS} FROM {_TRAIN} UNION ALL
+              SELECT false, {_ROUNDED_INPUTS} FROM {_with_features("test_clicks", "click_id")})
+            UNPIVOT INCLUDE NULLS (v FOR feature IN ({", ".join(_INPUTS)}))
+        GROUP BY feature, v
+    ), gaps AS (
+        SELECT feature, v,
+            a / nullif(sum(a) OVER whole, 0) - b / nullif(sum(b) OVER whole, 0) AS gap,
+            sum(a) OVER below / nullif(sum(a) OVER whole, 0)
+                - sum(b) OVER below / nullif(sum(b) OVER whole, 0) AS gap_below
+        FROM counts WHERE v IS NOT NULL
+        WINDOW whole AS (PARTITION BY feature), below AS (PARTITION BY feature ORDER BY v)
+    )
+    SELECT feature,
+        coalesce(sum(a) FILTER (v IS NOT NULL), 0)::BIGINT AS train_n,
+        coalesce(sum(b) FILTER (v IS NOT NULL), 0)::BIGINT AS test_n,
+        coalesce(sum(a) FILTER (v IS NULL), 0)::BIGINT AS train_nulls,
+        coalesce(sum(b) FILTER (v IS NULL), 0)::BIGINT AS test_nulls,
+        if(feature IN {CATEGORIES}, sum(abs(gap)) / 2, max(abs(gap_below))) AS distance
+    FROM (SELECT unnest({_INPUTS}) AS feature)
+        LEFT JOIN counts USING (feature) LEFT JOIN gaps USING (feature, v)
+    GROUP BY feature"""
+
 KEY_COVERAGE = " UNION ALL ".join(
     f"""SELECT '{key}' AS key_name,
         (SELECT count(DISTINCT ({key})) FROM train_clicks WHERE {_present(key)}) AS train_keys,

@@ -1,7 +1,8 @@
 """Jobs that keep tables current as clicks, files and corrections arrive.
 
 The streaming jobs replay a stored table in several deliveries. They stop after each one and
-restart from their checkpoint, as a scheduled job would.
+restart from their checkpoint, as a scheduled job would. All jobs carry on where they stopped in a
+chosen ``out`` folder, and refuse one that was started with other input.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,16 +18,16 @@ from clickspark.ml.model import TreeEnsemble
 from clickspark.operators.conversion import hourly_conversion
 from clickspark.operators.corrections import unrevised
 from clickspark.operators.features import add_time_parts, feature_table
-from clickspark.sources.csv_files import export_lines
+from clickspark.sources.delivered_files import PATH_TABLE, export_lines
 from clickspark.sources.folders import finished_folders
 from clickspark.sources.keyed_table import KeyedTable
+from clickspark.sources.resumable import resumable_folder
 from clickspark.sources.staging import StagingArea
 from clickspark.sources.tables import read_table
 from clickspark.streaming import counters, maintenance
 from clickspark.streaming.deliveries import stage_arrivals
 from clickspark.streaming.inbox import REPLAY_DELIVERIES, catch_up, in_deliveries, replay
 from clickspark.streaming.sinks import append_to, for_each_batch, upsert_into
-from clickspark.workspace import output_folder
 
 
 def stream_hourly_conversion(
@@ -50,17 +51,18 @@ def stream_ip_distinct_counts(
 
 def stream_running_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Give each arriving click its running counts, carrying the counters across batches."""
-    out = output_folder(spark, out)
+    out = resumable_folder(spark, out, data_dir, "train_clicks")
     stored = KeyedTable(spark, f"{out}/counters", ["group"])
     action = partial(counters.number_batch, stored, f"{out}/result")
     job = partial(for_each_batch, action=action, checkpoint=f"{out}/checkpoint")
-    replay(read_table(spark, data_dir, "train_clicks"), "row_no", f"{out}/inbox", job)
+    clicks = read_table(spark, data_dir, "train_clicks")
+    replay(clicks, "row_no", f"{out}/inbox", job, whole_deliveries=True)
     return spark.read.parquet(f"{out}/result").select("row_no", "x_osc", "x_appc")
 
 
 def stream_score_clicks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score arriving test clicks with a saved model that needs only a click's own inputs."""
-    out = output_folder(spark, out)
+    out = resumable_folder(spark, out, data_dir, "train_clicks", "test_clicks")
     if "model" not in finished_folders(spark, out):
         train = read_table(spark, data_dir, "train_clicks")
         steps.fit_base_model(train, presets.GRADIENT_BOOSTING, out)
@@ -78,11 +80,11 @@ def stream_stage_click_files(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Stage CSV files as they arrive, and report what was accepted and rejected of each."""
-    out = output_folder(spark, out)
+    out = resumable_folder(spark, out, data_dir, "click_csv_lines")
     inbox, staging = f"{out}/inbox", StagingArea(spark, f"{out}/staged")
     lines = read_table(spark, data_dir, "click_csv_lines").withColumn("turn", F.hash("file_path"))
     for name, files in in_deliveries(lines, "turn", REPLAY_DELIVERIES):
-        if name not in finished_folders(spark, inbox):
+        if not finished_folders(spark, f"{inbox}/{name}/{PATH_TABLE}"):
             export_lines(files.drop("turn"), f"{inbox}/{name}")
         catch_up(stage_arrivals(inbox, staging, f"{out}/checkpoint"))
     written = staging.records().unionByName(staging.quarantine(), allowMissingColumns=True)
@@ -99,7 +101,7 @@ def stream_corrected_conversion(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Keep clicks and download rate per code current while corrections stream in."""
-    out = output_folder(spark, out)
+    out = resumable_folder(spark, out, data_dir, "train_clicks", "click_updates")
     conversion = maintenance.CorrectedConversion.at(spark, out)
     conversion.create(read_table(spark, data_dir, "train_clicks"))
     job = partial(for_each_batch, action=conversion.apply, checkpoint=f"{out}/checkpoint")
@@ -109,8 +111,10 @@ def stream_corrected_conversion(
 
 def upsert_click_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the training log and merge the late and corrected clicks into it, in two deliveries."""
-    log = KeyedTable(spark, f"{output_folder(spark, out)}/click_log", ["row_no"])
-    log.create(unrevised(read_table(spark, data_dir, "train_clicks")))
+    out = resumable_folder(spark, out, data_dir, "train_clicks", "click_updates")
+    clicks = read_table(spark, data_dir, "train_clicks")
+    log = KeyedTable(spark, f"{out}/click_log", ["row_no"])
+    log.create(unrevised(clicks), clicks.count())
     for _, updates in in_deliveries(read_table(spark, data_dir, "click_updates"), "update_no", 2):
         maintenance.merge_updates(log, updates)
     return log.read()
@@ -118,8 +122,10 @@ def upsert_click_log(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def refresh_click_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the feature table, then revise the updated clicks and all others that they affect."""
-    table = KeyedTable(spark, f"{output_folder(spark, out)}/current_features", ["row_no"])
-    table.create(unrevised(feature_table(read_table(spark, data_dir, "train_clicks"))))
+    out = resumable_folder(spark, out, data_dir, "train_clicks", "click_updates")
+    clicks = read_table(spark, data_dir, "train_clicks")
+    table = KeyedTable(spark, f"{out}/current_features", ["row_no"])
+    table.create(unrevised(feature_table(clicks)), clicks.count())
     maintenance.refresh_features(table, read_table(spark, data_dir, "click_updates"))
     return table.read().drop("update_no")
 
@@ -131,7 +137,7 @@ def _keep_current(
     aggregate: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
 ) -> DataFrame:
-    out = output_folder(spark, out)
+    out = resumable_folder(spark, out, data_dir, "train_clicks")
     result = KeyedTable(spark, f"{out}/result", keys)
 
     def job(clicks: DataFrame) -> DataStreamWriter:

@@ -11,6 +11,7 @@ from clickspark.operators import csv_records, profiles, quality, splits
 from clickspark.schema import CODES, LABEL, LOG_COLUMNS
 from clickspark.sources import csv_files
 from clickspark.sources.dated_log import DatedLog
+from clickspark.sources.delivered_files import export_lines
 from clickspark.sources.staging import StagingArea
 from clickspark.sources.tables import read_table, write_table
 from clickspark.workspace import output_folder
@@ -23,9 +24,9 @@ def stage_click_files(spark: SparkSession, data_dir: str, out: str | None = None
     quarantine. Returns the accepted records as read back from the three staged CSV folders.
     """
     out = output_folder(spark, out)
-    csv_files.export_lines(read_table(spark, data_dir, "click_csv_lines"), f"{out}/delivered")
+    export_lines(read_table(spark, data_dir, "click_csv_lines"), f"{out}/delivered")
     staging = StagingArea(spark, f"{out}/staged")
-    staging.load(csv_files.read_lines(spark, f"{out}/delivered"))
+    staging.load_files(f"{out}/delivered")
     staging.export_csv()
     datasets = (
         staging.exported(name).withColumn("dataset", F.lit(name))

@@ -69,6 +69,12 @@ STAGED_RECORDS = f"""
     SELECT dataset, click_id, ip, app, device, os, channel, click_time, is_attributed
     FROM ({CHECKED_RECORDS}) WHERE reason IS NULL"""
 
+RECORDS_WITH_DOWNLOAD_TIME = f"""
+    SELECT *, nullif(fields[list_position(names, 'attributed_time')], '') AS download_text,
+        {_time("download_text")} AS attributed_time,
+        reason IS NULL AND (download_text IS NULL OR attributed_time IS NOT NULL) AS accepted
+    FROM ({CHECKED_RECORDS})"""
+
 REJECTED_LINES = f"""
     SELECT file_path, line_no, reason, line_text
     FROM ({CHECKED_RECORDS}) WHERE reason IS NOT NULL"""

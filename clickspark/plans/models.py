@@ -1,5 +1,6 @@
 """Jobs that train, compare and apply the download models."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from clickspark.ml.early_stopping import auc_by_round
 from clickspark.ml.model import split_importance
 from clickspark.ml.stumps import exact_adaboost
 from clickspark.ml.training import Learner
-from clickspark.ml.workflow import ModellingRun
+from clickspark.ml.workflow import ModellingRun, boost_from_files
 from clickspark.operators.csv_records import DATASET_COLUMNS
-from clickspark.operators.features import ALL_INPUTS, add_time_parts, feature_table
+from clickspark.operators.features import ALL_INPUTS, add_time_parts
 from clickspark.schema import BASE_INPUTS, LABEL
-from clickspark.sources.csv_files import export_lines
-from clickspark.sources.tables import read_table, small_table, write_table
+from clickspark.sources.delivered_files import export_lines
+from clickspark.sources.resumable import resumable_folder
+from clickspark.sources.tables import read_table, small_table
 from clickspark.workspace import concurrently, output_folder
 
 _FEATURE_SETS = """feature_set string, n_features int, train_rows bigint, valid_rows bigint,
@@ -45,10 +47,10 @@ def gradient_boosting_scores(
 
 
 def subsampled_boosting_scores(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, trees: int = presets.LONG_TREES
 ) -> DataFrame:
     """Score the held-out clicks with 1,200 boosted trees on drawn rows and inputs."""
-    return _held_out_scores(spark, data_dir, out, presets.SUBSAMPLED_BOOSTING)
+    return _held_out_scores(spark, data_dir, out, replace(presets.SUBSAMPLED_BOOSTING, trees=trees))
 
 
 def adaboost_stump_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +60,23 @@ def adaboost_stump_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_model_families(
-    spark: SparkSession, data_dir: str, out: str | None = None, table: str = "sample_clicks"
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    table: str = "sample_clicks",
+    trees: int = presets.LONG_TREES,
 ) -> DataFrame:
     """Cross-validate eleven candidates of five families and rank them by their worst accuracy."""
     clicks = read_table(spark, data_dir, table)
-    return steps.compare_families(clicks, presets.family_grids(), output_folder(spark, out))
+    return steps.compare_families(clicks, presets.family_grids(trees), output_folder(spark, out))
 
 
-def select_model_by_auc(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def select_model_by_auc(
+    spark: SparkSession, data_dir: str, out: str | None = None, trees: int = presets.LONG_TREES
+) -> DataFrame:
     """Select the long boosted model by ten-fold AUC, refit it on the sample and score it there."""
     clicks = read_table(spark, data_dir, "sample_clicks")
-    return steps.select_by_auc(clicks, presets.subsampled_grid(), output_folder(spark, out))
+    return steps.select_by_auc(clicks, presets.subsampled_grid(trees), output_folder(spark, out))
 
 
 def grid_search_fold_scores(
@@ -93,7 +101,7 @@ def weighted_boosting_scores(
     """Score the held-out clicks with the weighted booster, whose weight inflates probabilities."""
     out = output_folder(spark, out)
     train, valid = _feature_tables(spark, data_dir, out)
-    model = steps.fit_weighted_booster(train, valid).model.save(spark, f"{out}/model")
+    model = steps.save_weighted_booster(train, valid, out)
     best_round = F.lit(len(model.trees)).alias("best_round")
     return model.transform(valid).select("row_no", LABEL, "probability", best_round)
 
@@ -101,8 +109,7 @@ def weighted_boosting_scores(
 def score_test_clicks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a download probability from the saved weighted booster for every test click."""
     out = output_folder(spark, out)
-    booster = steps.fit_weighted_booster(*_feature_tables(spark, data_dir, out))
-    model = booster.model.save(spark, f"{out}/model")
+    model = steps.save_weighted_booster(*_feature_tables(spark, data_dir, out), out)
     return steps.predict(read_table(spark, data_dir, "test_clicks"), model, out)
 
 
@@ -111,8 +118,7 @@ def feature_split_importance(
 ) -> DataFrame:
     """Rank the weighted booster's inputs by how often the saved trees split on them."""
     out = output_folder(spark, out)
-    booster = steps.fit_weighted_booster(*_feature_tables(spark, data_dir, out))
-    booster.model.save(spark, f"{out}/model")
+    steps.save_weighted_booster(*_feature_tables(spark, data_dir, out), out)
     return split_importance(spark, f"{out}/model")
 
 
@@ -131,6 +137,20 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, out: str | None =
     return small_table(spark, concurrently(spark, evaluate, feature_sets), _FEATURE_SETS)
 
 
+def model_delivered_files(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    use_sample: bool = False,
+    trees: int = presets.WEIGHTED_TREES,
+) -> DataFrame:
+    """Train the weighted booster from the delivered files alone, and score all their records."""
+    out = output_folder(spark, out)
+    export_lines(read_table(spark, data_dir, "click_csv_lines"), f"{out}/delivered")
+    learner = presets.weighted_boosting(trees)
+    return boost_from_files(spark, f"{out}/delivered", out, use_sample, learner)
+
+
 def run_click_modelling(
     spark: SparkSession, data_dir: str, out: str | None = None, long_trees: int = 60
 ) -> DataFrame:
@@ -139,7 +159,7 @@ def run_click_modelling(
     Returns the rows of each output and which of the two starts wrote it. ``long_trees`` is the
     length of the subsampled ensemble in this run.
     """
-    out = output_folder(spark, out)
+    out = resumable_folder(spark, out, data_dir, "click_csv_lines", "valid_clicks")
     export_lines(read_table(spark, data_dir, "click_csv_lines"), f"{out}/delivered")
     run = ModellingRun(
         spark,
@@ -182,9 +202,5 @@ def _held_out_scores(
 
 def _feature_tables(spark: SparkSession, data_dir: str, out: str) -> list[DataFrame]:
     """Build and store the feature tables of the training and the validation log."""
-
-    def build(side: str) -> DataFrame:
-        clicks = read_table(spark, data_dir, f"{side}_clicks")
-        return write_table(feature_table(clicks), f"{out}/{side}_features")
-
-    return concurrently(spark, build, ["train", "valid"])
+    logs = {side: read_table(spark, data_dir, f"{side}_clicks") for side in ("train", "valid")}
+    return steps.store_features(out, **logs)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickspark.sources.csv_files import number_lines, scan_text
+from clickspark.sources.delivered_files import scan_text, skipped_files
 from clickspark.sources.staging import StagingArea
+from clickspark.streaming.inbox import bounded_reader
 from clickspark.streaming.sinks import for_each_batch
 
 
@@ -12,10 +13,11 @@ def stage_arrivals(inbox: str, staging: StagingArea, checkpoint: str) -> DataStr
     """Load every new file under ``inbox`` by its own header, exactly once across restarts.
 
     Spark records which files make up a batch, and a batch that is replayed replaces its own
-    records and rejected lines.
+    records and rejected lines. Files with hidden names are reported at every start.
     """
 
     def load(text: DataFrame, batch: int) -> None:
-        staging.load(number_lines(text, inbox), batch)
+        staging.load(text, inbox, batch)
 
-    return for_each_batch(scan_text(staging.spark.readStream, inbox), load, checkpoint)
+    skipped_files(staging.spark, inbox)
+    return for_each_batch(scan_text(bounded_reader(staging.spark), inbox), load, checkpoint)

@@ -51,6 +51,7 @@ EXPECTED = {
     reports.ip_behaviour_profile: reports_sql.IP_PROFILES,
     reports.channel_suspect_share: reports_sql.SUSPECT_SHARE_BY_CHANNEL,
     exploration.explore_click_log: exploration_sql.STACKED_REPORTS,
+    exploration.explore_csv_log: exploration_sql.REPORTS_OF_FILES,
     features.base_feature_table: features_sql.BASE_INPUTS,
     features.click_time_columns: features_sql.CLICK_TIME_COLUMNS,
     features.encode_categories: features_sql.CATEGORY_LEVELS,
@@ -66,6 +67,7 @@ EXPECTED = {
     features.conversion_by_feature_band: features_sql.CONVERSION_BY_BAND,
     features.feature_auc_ranking: features_sql.INPUTS_BY_AUC,
     features.test_key_coverage: features_sql.KEY_COVERAGE,
+    features.feature_drift_report: features_sql.INPUT_DRIFT,
     evaluation.stratified_folds: evaluation_sql.STRATIFIED_FOLDS,
     evaluation.fold_leaderboard: evaluation_sql.FOLD_LEADERBOARD,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,

@@ -12,7 +12,7 @@ from clickspark.ml.workflow import STAGES, ModellingRun
 from clickspark.operators.features import ALL_INPUTS
 from clickspark.plans import ingest_sql, models
 from clickspark.schema import LABEL
-from clickspark.sources.csv_files import export_lines
+from clickspark.sources.delivered_files import export_lines
 from clickspark.sources.tables import read_table
 from tests.support import assert_same_rows, exact_auc, run_sql
 
@@ -24,13 +24,14 @@ from tests.support import assert_same_rows, exact_auc, run_sql
         models.random_forest_scores,
         models.adaboost_scores,
         models.gradient_boosting_scores,
-        pytest.param(models.subsampled_boosting_scores, marks=pytest.mark.slow),
+        models.subsampled_boosting_scores,
         models.weighted_boosting_scores,
     ],
     ids=lambda job: job.__name__,
 )
 def test_held_out_clicks_are_ranked_well(spark, medium_dir, job):
-    scored = job(spark, medium_dir).toArrow()
+    shorter = {"trees": 30} if job is models.subsampled_boosting_scores else {}
+    scored = job(spark, medium_dir, **shorter).toArrow()
     labels = run_sql(f"SELECT row_no, {LABEL} FROM valid_clicks", medium_dir)
     assert_same_rows(scored.select(["row_no", LABEL]), labels)
     chances = scored["probability"].to_numpy()
@@ -50,6 +51,8 @@ def test_the_weighted_booster_is_stored_cut_at_its_best_round(spark, odd_dir, tm
     ranked = sorted(set(used), key=lambda name: (-used.count(name), name))
     expected = [(name, used.count(name), no + 1, best, len(used)) for no, name in enumerate(ranked)]
     assert models.feature_split_importance(spark, odd_dir).orderBy("ranking").collect() == expected
+    stored = spark.read.parquet(str(tmp_path / "split_counts"))
+    assert stored.orderBy("ranking").collect() == expected
 
 
 def test_every_test_click_gets_a_prediction(spark, odd_dir):
@@ -93,9 +96,8 @@ def test_selection_by_auc_reports_its_own_scores(spark, odd_clicks, tmp_path):
     assert len(TreeEnsemble.load(spark, str(tmp_path / "model")).trees) == 8
 
 
-@pytest.mark.slow
 def test_the_long_ensemble_is_selected_with_a_useful_auc(spark, medium_dir):
-    scored = models.select_model_by_auc(spark, medium_dir).toArrow()
+    scored = models.select_model_by_auc(spark, medium_dir, trees=40).toArrow()
     folds = run_sql(
         f"""SELECT row_no, (ntile(10) OVER (PARTITION BY {LABEL} ORDER BY row_no) - 1)::INT AS fold
         FROM sample_clicks WHERE {LABEL} IN (0, 1)""",
@@ -105,12 +107,11 @@ def test_the_long_ensemble_is_selected_with_a_useful_auc(spark, medium_dir):
     assert 0.8 < scored["cv_auc"][0].as_py() < scored["train_auc"][0].as_py()
 
 
-@pytest.mark.slow
 def test_no_family_is_much_less_accurate_than_predicting_no_download(spark, medium_dir):
-    board = models.compare_model_families(spark, medium_dir).collect()
+    board = models.compare_model_families(spark, medium_dir, trees=12).collect()
     rate = run_sql(f"SELECT avg({LABEL}) FROM sample_clicks", medium_dir)[0][0].as_py()
     assert sorted(row.ranking for row in board) == list(range(1, 12))
-    assert ("subsampled_boosting", "trees=1200") in {row[:2] for row in board}
+    assert ("subsampled_boosting", "trees=12") in {row[:2] for row in board}
     assert all(row.mean_score > 1 - rate - 0.01 for row in board)
 
 
@@ -135,6 +136,36 @@ def test_a_paused_run_finishes_on_its_second_start(spark, odd_dir, tmp_path):
     assert {path.name for path in (folder / "models").iterdir()} == set(board.model)
 
 
+def test_delivered_files_alone_give_a_model_and_predictions(spark, odd_dir, tmp_path):
+    scored = models.model_delivered_files(spark, odd_dir, out=str(tmp_path), trees=3).toArrow()
+    expected = f"""
+        WITH records AS (
+            FROM ({ingest_sql.CHECKED_RECORDS}) NATURAL JOIN ({ingest_sql.NUMBERED_RECORDS})
+            WHERE reason IS NULL AND dataset <> 'sample'
+        ), train_clicks AS (SELECT record_no AS row_no, * FROM records WHERE dataset = 'train'),
+        sided AS (
+            SELECT records.*, coalesce(replace(side, 'undated', 'train'), 'test') AS side
+            FROM records LEFT JOIN ({ingest_sql.HOLDOUT_SIDES})
+            ON dataset = 'train' AND row_no = record_no)
+        SELECT dataset, record_no, side, click_id, app, {LABEL},
+            if(ip IS NULL OR app IS NULL, NULL, count(*) OVER (PARTITION BY side, ip, app))
+                AS ipapp_count,
+            if(ip IS NULL, NULL, row_number() OVER (PARTITION BY side, ip ORDER BY record_no) - 1)
+                AS x_osc
+        FROM sided"""
+    assert_same_rows(scored.select(range(8)), run_sql(expected, odd_dir))
+    sides = dict(list(scored.to_pandas().groupby("side")))
+    auc = exact_auc(sides["valid"][LABEL], sides["valid"].probability)
+    assert scored["valid_auc"].unique().to_pylist() == pytest.approx([auc])
+    predictions = spark.read.parquet(str(tmp_path / "predictions")).toPandas()
+    assert sorted(predictions.probability) == sorted(sides["test"].probability)
+
+
+def test_files_without_both_classes_are_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="both with and without a download"):
+        models.model_delivered_files(spark, empty_dir)
+
+
 def test_a_failed_stage_is_redone_and_staged_files_are_reused(spark, odd_dir, tmp_path):
     export_lines(read_table(spark, odd_dir, "click_csv_lines"), str(tmp_path / "delivered"))
     stumps = grid("adaboost", presets.ADABOOST, trees=[2])
@@ -161,3 +192,8 @@ def test_a_failed_stage_is_redone_and_staged_files_are_reused(spark, odd_dir, tm
     assert run.table("features").count() == run.staging.exported("sample").count()
     with pytest.raises(ValueError, match="other settings"):
         replace(run, use_sample=False).start()
+
+    holding_out = replace(run, out=str(tmp_path / "holding_out"), valid=None)
+    holding_out.start()
+    sizes = [holding_out.table(name).count() for name in ("features", "valid_features")]
+    assert sum(sizes) == run.table("features").count() and sizes[0] > 3 * sizes[1] > 0

@@ -5,13 +5,15 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from clickspark.plans import exploration, exploration_sql, ingest, ingest_sql
+from clickspark.plans import exploration, exploration_sql, ingest, ingest_sql, reports_sql
 from clickspark.schema import LOG_COLUMNS
+from clickspark.session import Limit
 from clickspark.sources import csv_files
 from clickspark.sources.keyed_table import KeyedTable
 from clickspark.sources.staging import StagingArea
 from clickspark.sources.tables import small_table
-from tests.support import assert_same_rows, run_sql, settings
+from tests.made_up_tables import odd_tables, write_tables
+from tests.support import assert_same_rows, final_plan, run_sql, settings
 
 HEADER = "ip,app,device,os,channel,click_time,is_attributed"
 
@@ -41,11 +43,73 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = ["" if number % 50 == 7 else f"line {number}" for number in range(1, 3001)]
     (root / "train" / "unix 100%.csv").write_text("\n".join(lines))
     (root / "train" / "windows.csv").write_bytes("\r\n".join([*lines, ""]).encode())
-    (root / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    (root / "train" / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    staging = StagingArea(spark, str(tmp_path / "staged"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        read = sorted(csv_files.read_lines(spark, str(root)).collect())
-    paths = ["packed.csv.gz", "train/unix 100%.csv", "train/windows.csv"]
-    assert read == [(path, no, line) for path in paths for no, line in enumerate(lines, start=1)]
+        staging.load_files(str(root))
+    read = sorted(staging.quarantine().drop("reason").collect())
+    paths = ["train/packed.csv.gz", "train/unix 100%.csv", "train/windows.csv"]
+    records = [(no, line) for no, line in enumerate(lines[1:], start=2) if line]
+    assert read == [(path, *record) for path in paths for record in records]
+
+
+def test_every_record_is_staged_or_quarantined_once_whatever_its_file(spark, tmp_path):
+    headers = {
+        f"train/{'点击' * 200}.csv": HEADER,
+        "train/marked.csv": f"\ufeff{HEADER}",
+        "train/_b.csv": HEADER,
+    }
+    lines = [
+        {"file_path": path, "line_no": no, "line_text": text}
+        for path, header in headers.items()
+        for no, text in enumerate([header, "1,1,1,1,1,,0", "\ufeff2,1,1,1,1,,0"], start=1)
+    ]
+    data_dir = write_tables(tmp_path, click_csv_lines=lines)
+    staged = ingest.stage_click_files(spark, data_dir, out=str(tmp_path / "out"))
+    rejected = ingest.quarantine_bad_lines(spark, data_dir)
+    assert (staged.count(), rejected.count()) == (2, 4)
+    assert_same_rows(StagingArea(spark, str(tmp_path / "out" / "staged")).quarantine(), rejected)
+    assert not list((tmp_path / "out").rglob("scratch-*"))
+
+
+def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
+    hidden = ["train/_b.csv", "train/deeper/.c.csv"]
+    (tmp_path / "in" / "train" / "deeper").mkdir(parents=True)
+    for name in [*hidden, "train/a.csv", "train/_SUCCESS"]:
+        (tmp_path / "in" / name).write_text(HEADER)
+    StagingArea(spark, str(tmp_path / "staged")).load_files(str(tmp_path / "in"))
+    skipped = spark.read.parquet(str(tmp_path / "staged" / "skipped_files"))
+    assert [row.file_path for row in skipped.collect()] == hidden
+    assert "2 hidden files" in caplog.text
+
+
+def test_the_exploration_stores_every_report(spark, tmp_path):
+    clicks = odd_tables()["sample_clicks"]
+    downloads = [click for click in clicks if click["is_attributed"] == 1]
+    (tmp_path / "downloads").mkdir()
+    of_all = write_tables(tmp_path, train_clicks=clicks, sample_clicks=clicks)
+    of_downloads = write_tables(tmp_path / "downloads", train_clicks=downloads)
+    exploration.explore_click_log(spark, of_all, out=str(tmp_path))
+
+    summaries = {
+        "timestamps": reports_sql.TIMESTAMP_SUMMARY,
+        "columns": reports_sql.TABLE_PROFILE,
+        "categories": reports_sql.CATEGORY_SUMMARY,
+    }
+    counts = "SELECT {0}, count(*) AS n_clicks FROM train_clicks WHERE {0} IS NOT NULL GROUP BY {0}"
+    reports = summaries | {
+        "delay": reports_sql.DELAY_SUMMARY,
+        "class_balance": reports_sql.CLASS_BALANCE,
+        "clicks_per_app": counts.format("app"),
+        "clicks_per_ip": counts.format("ip"),
+        "attribution_timeline": reports_sql.ATTRIBUTION_TIMELINE,
+        "first_downloads": reports_sql.FIRST_DOWNLOADS,
+    }
+    expected = {name: run_sql(sql, of_all) for name, sql in reports.items()}
+    expected |= {f"download_{name}": run_sql(sql, of_downloads) for name, sql in summaries.items()}
+    for name, rows in expected.items():
+        stored = spark.read.parquet(str(tmp_path / "reports" / name))
+        assert_same_rows(stored.select(*rows.column_names), rows)
 
 
 def test_a_staged_log_follows_its_files_and_lines(spark, tmp_path, tiny_limits):
@@ -54,7 +118,7 @@ def test_a_staged_log_follows_its_files_and_lines(spark, tmp_path, tiny_limits):
         records = [f"{ip},1,1,1,1,,0" for ip in ips]
         (tmp_path / "in" / "train" / name).write_text("\n".join([HEADER, "damaged", *records]))
     staging = StagingArea(spark, str(tmp_path / "staged"))
-    staging.load(csv_files.read_lines(spark, str(tmp_path / "in")))
+    staging.load_files(str(tmp_path / "in"))
     log = staging.click_log("train").select("row_no", "ip")
     assert sorted(log.collect()) == [(ip + 1, ip) for ip in range(200)]
     assert sorted(staging.quarantine().collect()) == [
@@ -93,7 +157,38 @@ def test_upserts_match_a_dictionary_through_compaction(spark, table, tmp_path):
         states.append(states[-1] | delivery)
         assert sorted(table.read().collect()) == sorted(states[-1].items())
     assert dict(table.read(before=3).collect()) == states[3]
-    assert len(list((tmp_path / "table").glob("*-snapshot-*"))) == 2
+    assert len(list((tmp_path / "table" / "data").iterdir())) > 6
+
+
+def test_small_changes_wait_and_no_base_is_shuffled(spark, table, tmp_path):
+    rows = dict.fromkeys(range(800), "old")
+    table.create(pairs(spark, rows))
+    table.upsert(pairs(spark, {5: "new"}))
+    assert len(list((tmp_path / "table").glob("data/*01-*/*=*"))) == 1
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(table.read())
+    # The one shuffle picks the newest of the changes.
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
+    assert dict(table.read().collect()) == rows | {5: "new"}
+    nearby = dict(table.read(near=pairs(spark, {5: None})).collect())
+    assert nearby[5] == "new" and len(nearby) < 200
+
+
+def test_changes_that_outgrow_a_broadcast_rewrite_only_their_buckets(spark, table):
+    table.create(pairs(spark, dict.fromkeys(range(800), "old")))
+    with settings(spark, {Limit.BROADCAST_ROWS: 0}):
+        table.upsert(pairs(spark, {5: "new"}))
+    versions = [name.split("/data/")[1][:12] for name in table.read().inputFiles()]
+    assert sorted(map(int, versions)) == [0] * 7 + [1]
+    assert "Join" not in final_plan(table.read())
+
+
+def test_a_growing_table_gets_more_buckets(spark, table):
+    with settings(spark, {Limit.BUCKET_ROWS: 25}):
+        table.upsert(pairs(spark, {0: "first"}))
+        table.upsert(pairs(spark, dict.fromkeys(range(1, 800), "later")))
+    assert len(table.read().inputFiles()) == 32 and table.read().count() == 800
+    assert table.read(near=pairs(spark, {0: None})).where("key = 0").first().value == "first"
 
 
 def test_a_stored_version_is_not_written_again(spark, table):
@@ -105,7 +200,7 @@ def test_a_stored_version_is_not_written_again(spark, table):
 def test_an_unfinished_version_is_ignored(spark, table, tmp_path):
     table.create(pairs(spark, {1: "old"}))
     table.upsert(pairs(spark, {1: "lost", 2: "lost"}))
-    next((tmp_path / "table").glob("*-changes-*/_SUCCESS")).unlink()
+    max((tmp_path / "table").glob("versions/*.json")).unlink()
     assert table.read().collect() == [(1, "old")]
     table.upsert(pairs(spark, {1: "new"}), version=1)
     assert table.read().collect() == [(1, "new")]

@@ -10,12 +10,20 @@ from clickspark.ml.model import TreeEnsemble
 from clickspark.operators.corrections import unrevised
 from clickspark.operators.features import add_time_parts, feature_table
 from clickspark.plans import features_sql, incremental, incremental_sql
+from clickspark.plans.catalog import JOBS
 from clickspark.schema import LOG_COLUMNS, UPDATE_COLUMNS, schema_of
+from clickspark.session import Limit
 from clickspark.sources.keyed_table import KeyedTable
 from clickspark.sources.staging import StagingArea
 from clickspark.sources.tables import read_table, small_table
 from clickspark.streaming import maintenance
-from tests.support import assert_same_rows, run_sql
+from clickspark.streaming.inbox import Inbox, catch_up
+from clickspark.streaming.sinks import for_each_batch
+from clickspark.workspace import concurrently
+from tests.made_up_tables import odd_tables, write_tables
+from tests.support import assert_same_rows, run_sql, settings
+
+INCREMENTAL = [name for name, job in JOBS.items() if job.__module__ == incremental.__name__]
 
 # A job, its expected result, the method that stores its work, and the call after which it crashes.
 CRASHES = [
@@ -45,6 +53,34 @@ def test_a_crash_between_writing_and_committing_counts_nothing_twice(
     assert_same_rows(job(spark, odd_dir, out=str(tmp_path)), run_sql(sql, odd_dir))
 
 
+def test_state_is_kept_on_disk(spark):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_clicks, tmp_path):
+    inbox, sizes = Inbox(spark, str(tmp_path / "inbox"), LOG_COLUMNS), []
+    inbox.deliver(odd_clicks.repartition(3), "backlog")
+    with settings(spark, {Limit.BATCH_BYTES: 1}):
+        stream, checkpoint = inbox.stream(), str(tmp_path / "checkpoint")
+    catch_up(for_each_batch(stream, lambda rows, _: sizes.append(rows.count()), checkpoint))
+    assert sizes == [500, 500, 500]
+
+
+@pytest.fixture(scope="module")
+def finished_runs(spark, tmp_path_factory):
+    """The folders in which each incremental job has run on a part of the odd tables."""
+    folder = tmp_path_factory.mktemp("reruns")
+    data_dir = write_tables(folder, **{name: rows[:40] for name, rows in odd_tables().items()})
+    concurrently(spark, lambda name: JOBS[name](spark, data_dir, f"{folder}/{name}"), INCREMENTAL)
+    return folder
+
+
+@pytest.mark.parametrize("name", INCREMENTAL)
+def test_a_rerun_with_grown_tables_is_refused(spark, odd_dir, finished_runs, name):
+    with pytest.raises(ValueError, match="other input"):
+        JOBS[name](spark, odd_dir, f"{finished_runs}/{name}")
+
+
 def test_streamed_scores_equal_those_of_the_saved_model(spark, odd_dir, tmp_path):
     incremental.stream_score_clicks(spark, odd_dir, out=str(tmp_path))
     after_restart = incremental.stream_score_clicks(spark, odd_dir, out=str(tmp_path))
@@ -73,14 +109,14 @@ def test_a_refresh_rewrites_only_the_affected_clicks(spark, tmp_path):
         for first in (click(1, 10, 1, 5), click(1, 20, 1, 6))
     )
     update = small_table(spark, [(9, *click(1, 20, 1, 6))], schema_of(UPDATE_COLUMNS))
-    table = KeyedTable(spark, str(tmp_path / "features"), ["row_no"])
+    table = KeyedTable(spark, str(tmp_path / "features"), ["row_no"], max_change_share=9)
     table.create(unrevised(feature_table(before)))
     for _ in range(2):
         maintenance.refresh_features(table, update)
 
     assert_same_rows(table.read().drop("update_no"), feature_table(after))
     written = [
-        sorted(row.row_no for row in spark.read.parquet(str(folder)).collect())
-        for folder in sorted((tmp_path / "features").glob("*-changes-*"))
+        sorted(row[0] for row in spark.read.schema("row_no long").parquet(str(folder)).collect())
+        for folder in sorted((tmp_path / "features" / "data").iterdir())[1:]
     ]
     assert written == [[1, 2, 3, 4], []]
