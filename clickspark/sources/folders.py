@@ -76,6 +76,12 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def full_address(spark: SparkSession, folder: str) -> str:
+    """A folder's path with the scheme and host of the file system that Spark finds it in."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def absolute_path(spark: SparkSession, folder: str) -> str:
     """The absolute path of a folder within its file system, without scheme or host."""
     file_system, path = _locate(spark, folder)

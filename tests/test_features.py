@@ -14,6 +14,7 @@ from clickspark.operators.features import (
     narrow_features,
 )
 from clickspark.schema import CODES, schema_of
+from clickspark.session import Limit
 from clickspark.sources.tables import small_table
 from clickspark.workspace import pin
 from tests.support import assert_same_rows, final_plan, settings
@@ -79,9 +80,7 @@ def test_all_features_take_one_shuffle_and_no_python(odd_clicks):
 
 
 @pytest.mark.parametrize("features, scans", [(GROUP_FEATURES, 4), (PAST_ONLY_FEATURES, 5)])
-def test_a_log_with_busy_keys_is_scanned_only_a_few_times(
-    spark, odd_clicks, tiny_limits, features, scans
-):
+def test_a_log_with_busy_keys_is_scanned_only_a_few_times(spark, odd_clicks, features, scans):
     rows_read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -89,7 +88,8 @@ def test_a_log_with_busy_keys_is_scanned_only_a_few_times(
             rows_read.add(batch.num_rows)
             yield batch
 
-    add_features(odd_clicks.mapInArrow(counted, odd_clicks.schema), features).collect()
+    with settings(spark, {Limit.SLICE_ROWS: 25}):
+        add_features(odd_clicks.mapInArrow(counted, odd_clicks.schema), features).collect()
     assert rows_read.value == scans * 1500
 
 
