@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from clickspark.sources.folders import exists
+from clickspark.sources.folders import exists, full_address
 
 _BUFFER_BYTES = 1 << 20
 
@@ -30,12 +30,13 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def create_folder(spark: SparkSession, folder: str) -> None:
-    """Make a new output folder. A used one is refused, as its files would mix with the new."""
+def create_folder(spark: SparkSession, folder: str) -> str:
+    """Make a new output folder and return its address. A used one would mix old files with new."""
     if exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
-    system, place = locate(folder)
+    system, place = locate(address := full_address(spark, folder))
     system.create_dir(place)
+    return address
 
 
 def visible_files(folder: str) -> list[str]:

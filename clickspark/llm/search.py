@@ -20,7 +20,7 @@ from clickspark.llm.postings import SHARD_SCHEMA, Shard
 from clickspark.llm.tasks import Batches, Columns, chunks, map_batches
 from clickspark.llm.wand import ShardSearcher
 from clickspark.operators.ordering import top_per_group
-from clickspark.sources.folders import scratch_folder
+from clickspark.sources.folders import full_address, scratch_folder
 from clickspark.sources.tables import write_table
 from clickspark.workspace import pin, shared_folder
 
@@ -91,7 +91,7 @@ def _search_in_waves(
     best, done, lot = None, 0, F.pmod(F.xxhash64("shard"), F.lit(max(1, n_shards)))
     while best is None or done < n_shards:
         reach = max(_FIRST_WAVE_SHARDS, _WAVE_GROWTH * done)
-        side_input = f"{folder}/wave-{reach}"
+        side_input = full_address(spark, f"{folder}/wave-{reach}")
         write_table(_with_floors(blocks, best, k), side_input)
         # A wave with fewer shards than cores shares out the query blocks as well.
         shares = max(1, spark.sparkContext.defaultParallelism // (reach - done))

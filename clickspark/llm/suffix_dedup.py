@@ -26,6 +26,7 @@ from clickspark.llm.spill import BucketQueue, Tape
 from clickspark.llm.tasks import Batches, Columns, chunks, map_batches
 from clickspark.operators.joins import busy_keys
 from clickspark.session import shuffle_partitions
+from clickspark.sources.folders import full_address
 from clickspark.workspace import output_folder, pin
 
 _KEY = ["doc", "variant"]
@@ -94,7 +95,7 @@ def _cut(
         *document_key(id_col, text_col), utf8(text_col).alias("text"), carried.alias("carried")
     )
     shared = pin(_shared_pieces(texts.drop("carried"), window))
-    crowded = busy_keys(shared, "home")
+    crowded = set(busy_keys(shared, "home"))
     pieces = F.sort_array(F.collect_set(F.struct("start", "stop", "home"))).alias("candidates")
     marked = texts.join(shared.groupBy(*_KEY).agg(pieces).hint("shuffle_hash"), _KEY, "left")
 
@@ -109,7 +110,7 @@ def _cut(
     distinct = distinct.agg(F.min(F.struct(*_KEY, "start")).alias("first"))
     firsts = map_batches(
         distinct.select("first.*", "bytes", "alone").sortWithinPartitions(*_KEY, "start"),
-        partial(_first_occurrences, window, output_folder(spark), task_memory),
+        partial(_first_occurrences, window, full_address(spark, output_folder(spark)), task_memory),
         "doc long, variant int, start long, stop long",
     )
     firsts = firsts.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("firsts"))
@@ -152,30 +153,37 @@ def _anchored_pieces(window: int, batches: Batches) -> Columns:
         yield anchor, salt, weight, *(chunk[name].take(text) for name in _KEY), start, stop
 
 
-def _passages(window: int, crowded: list[int], batches: Batches) -> Columns:
-    """The bytes of adjacent pieces with one home. Of equal passages only the first is sent.
-
-    A ``crowded`` home is too large for one shard, so its windows are sent singly, without a home.
-    """
-    first: dict[tuple, tuple] = {}
-    size, crowded = 0, set(crowded)
+def _passages(window: int, crowded: set[int], batches: Batches) -> Columns:
+    """The bytes of adjacent pieces with one home. Of equal passages only the first is sent."""
+    first, size = {}, 0
     for chunk in chunks(batches, "text"):
         texts, docs, variants = (chunk[name].to_pylist() for name in ("text", *_KEY))
         for row, start, stop, home in _joined_pieces(chunk["candidates"]):
-            step, home = (1, None) if home in crowded else (stop - start, home)
-            for at in range(start, stop, step):
-                passage = home, texts[row][at : at + step + window - 1]
-                place = docs[row], variants[row], at
-                earlier = first.setdefault(passage, place)
-                if earlier is place:
-                    size += step + window
-                elif place < earlier:
-                    first[passage] = place
+            content = texts[row][start : stop + window - 1]
+            if _note_earliest(first, (home, content), (docs[row], variants[row], start)):
+                size += (stop - start) * window if home in crowded else len(content)
             if size > _COMBINER_BYTES:
-                yield *zip(*first), *zip(*first.values())
+                yield _uncrowded(first, window, crowded)
                 first, size = {}, 0
     if first:
-        yield *zip(*first), *zip(*first.values())
+        yield _uncrowded(first, window, crowded)
+
+
+def _note_earliest(first: dict[tuple, tuple], passage: tuple, place: tuple) -> bool:
+    """Keep a passage's earliest place, and tell whether the passage is new."""
+    known = first.setdefault(passage, place)
+    if place < known:
+        first[passage] = place
+    return known is place
+
+
+def _uncrowded(first: dict[tuple, tuple], window: int, crowded: set[int]) -> list[tuple]:
+    """Passages as columns. Those of a home too large for one shard become homeless windows."""
+    for home, content in [passage for passage in first if passage[0] in crowded]:
+        *key, start = first.pop((home, content))
+        for at in range(len(content) - window + 1):
+            _note_earliest(first, (None, content[at : at + window]), (*key, start + at))
+    return [*zip(*first), *zip(*first.values())]
 
 
 def _joined_pieces(candidates: pa.ListArray) -> Iterator[tuple[int, int, int, int]]:

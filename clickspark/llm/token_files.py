@@ -81,7 +81,7 @@ def write_token_files(
     A null list is an empty document. A token that is null, is the separator or does not fit
     ``dtype`` raises an error. Every row is written, whatever its id; other columns are ignored.
     """
-    create_folder(docs.sparkSession, folder)
+    folder = create_folder(docs.sparkSession, folder)
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(ids_col, F.array()).alias("tokens")
     )

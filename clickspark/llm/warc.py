@@ -52,7 +52,7 @@ def write_archives(
     escaped. A null id is never referred to. Repeated rows give repeated records, other columns
     are ignored, and an empty table gives an empty folder.
     """
-    create_folder(pages.sparkSession, folder)
+    folder = create_folder(pages.sparkSession, folder)
     payload = utf8(html_col)
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"),
