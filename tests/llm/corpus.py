@@ -68,16 +68,3 @@ def as_tuples(rows: DataFrame | list) -> list[tuple]:
     """Rows in an order that does not depend on how they arrived."""
     collected = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, collected), key=repr)
-
-
-def smallest_reachable(ids: list, linked: list[list[bool]]) -> list:
-    """For each item, the smallest non-null id that a search through a link matrix reaches."""
-    result = []
-    for start in range(len(ids)):
-        seen, waiting = {start}, [start]
-        while waiting:
-            fresh = {other for other, link in enumerate(linked[waiting.pop()]) if link} - seen
-            seen |= fresh
-            waiting += fresh
-        result.append(min((ids[item] for item in seen if ids[item] is not None), default=None))
-    return result

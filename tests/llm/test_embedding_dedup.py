@@ -5,7 +5,8 @@ import pytest
 
 from clickspark.llm.embedding_dedup import near_duplicate_vectors
 from clickspark.llm.lattices import NEIGHBOUR_STEPS, LatticeTables, nearest_e8
-from tests.llm.corpus import as_tuples, smallest_reachable, with_clashes
+from tests.llm.brute_force import smallest_reachable
+from tests.llm.corpus import as_tuples, with_clashes
 
 
 def table(spark, rows, kind="float"):

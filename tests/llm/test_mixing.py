@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickspark.llm.mixing import Recipe, mix_documents, plan_mix
+from tests.llm.brute_force import reshared_targets
 from tests.llm.corpus import as_tuples, documents, odd_rows, prose
 from tests.support import TINY_LIMITS, final_plan, settings
 
@@ -16,17 +17,6 @@ ROWS += [(i, text, "odd") for i, text in odd_rows() if len(text or "") < 9000]
 ROWS += [(2000, None, "silent")]
 
 
-def reshared_targets(sizes: dict) -> dict:
-    order = sorted(sizes, key=lambda source: (source is None, source))
-    weights, targets = {source: (5, 2, 1)[n % 3] for n, source in enumerate(order)}, {}
-    while weights:
-        level = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        full = [source for source, weight in weights.items() if level * weight > 2 * sizes[source]]
-        for source in full or list(weights):
-            targets[source] = min(level * weights.pop(source), 2 * sizes[source])
-    return targets
-
-
 def test_sources_reach_their_targets_with_complete_epochs_first(spark):
     plan, sizes, by_source = plan_mix(documents(spark, ROWS), RECIPE), Counter(), defaultdict(list)
     for _, text, source in ROWS:

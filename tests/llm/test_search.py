@@ -1,40 +1,16 @@
 """Pruned, sharded search against scoring every document."""
 
-import math
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import pytest
-import regex
 
 from clickspark.llm.postings import Shard
 from clickspark.llm.search import build_index, top_k
 from clickspark.llm.wand import ShardSearcher
+from tests.llm.brute_force import exhaustive
 from tests.llm.corpus import as_tuples, documents, odd_rows, prose, with_clashes
 
 
-def terms_of(text: str | None) -> Counter:
-    return Counter(regex.findall(r"[\p{L}\p{N}]+", "".join(map(str.lower, text or ""))))
-
-
-def exhaustive(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
-    bags = [terms_of(text) for _, text in rows]
-    df, mean = Counter(t for bag in bags for t in bag), np.mean([bag.total() for bag in bags])
-
-    def score(bag: Counter, term: str) -> float:
-        idf = math.log(1 + (len(bags) - df[term] + 0.5) / (df[term] + 0.5))
-        return idf * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * lengths[id(bag)] / mean))
-
-    lengths, hits = {id(bag): bag.total() for bag in bags}, []
-    for query_id, text in queries:
-        asked = terms_of(text).keys()
-        scores = [math.fsum(score(bag, term) for term in asked & bag.keys()) for bag in bags]
-        ranked = sorted((-s, i is None, i) for s, (i, _) in zip(scores, rows) if s)[:k]
-        hits += [(query_id, rank, i, -s) for rank, (s, _, i) in enumerate(ranked, 1)]
-    return as_tuples(hits)
-
-
 def asked(spark, queries):
     return with_clashes(spark.createDataFrame(queries, "query_id long, text string"))
 

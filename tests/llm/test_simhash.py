@@ -1,32 +1,17 @@
 """SimHash groups against all pairs, and the BK-trees and components behind them."""
 
 import random
-import re
 
 import numpy as np
 import pytest
-from xxhash import xxh64_intdigest
 
 from clickspark.llm import simhash
 from clickspark.llm.components import connected_components
-from tests.llm.corpus import as_tuples, documents, odd_rows, prose, smallest_reachable
+from tests.llm.brute_force import all_pairs_groups
+from tests.llm.corpus import as_tuples, documents, odd_rows, prose
 from tests.support import final_plan
 
 
-def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
-def all_pairs_groups(rows: list[tuple]) -> list[tuple]:
-    ids, prints = [row[0] for row in rows], [plain_fingerprint(row[1]) for row in rows]
-    linked = [[(a ^ b).bit_count() <= 3 for b in prints] for a in prints]
-    components = smallest_reachable(ids, linked)
-    return as_tuples(list(zip(ids, (f"{p:016x}" for p in prints), components)))
-
-
 def drifting_copies(count: int) -> list[tuple]:
     words, chance, rows = prose(5, 150).split(), random.Random(0), []
     for number in range(count):

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from clickspark.llm.induced_sort import SuffixSorter
 from clickspark.llm.spill import Tape
 from clickspark.llm.suffix_dedup import find_repeats, remove_repeats
+from tests.llm.brute_force import by_all_windows
 from tests.llm.corpus import as_tuples, documents, odd_rows, prose
 
 
@@ -42,21 +43,6 @@ def test_a_text_larger_than_memory_is_sorted_on_disk_and_leaves_no_file(tmp_path
     assert not list(tmp_path.iterdir())
 
 
-def by_all_windows(rows: list[tuple], window: int) -> list[tuple]:
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        data = (text or "").encode()
-        removed = np.zeros(len(data), bool)
-        for start in range(len(data) - window + 1):
-            if data[start : start + window] in seen:
-                removed[start : start + window] = True
-            seen.add(data[start : start + window])
-        spans = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
-        kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
-        results[doc_id] = (doc_id, len(data), spans.tolist(), kept)
-    return as_tuples([results[doc_id] for doc_id, _ in rows])
-
-
 def found(spark, rows: list[tuple], **options) -> list[tuple]:
     cut = find_repeats(documents(spark, rows), **options).collect()
     return as_tuples([(i, n, [list(span) for span in spans], kept) for i, n, spans, kept in cut])
