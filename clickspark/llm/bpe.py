@@ -1,9 +1,11 @@
 """Encode texts to BPE token ids and decode them again, equal to the ``tokenizers`` library.
 
-That library only normalises and splits words here. Merging is the backtracking encoder's work,
-done once per distinct word, and decoding gathers bytes through a table of token offsets.
+That library only normalises and splits words with unusual characters here. Merging is always the
+backtracking encoder's work, done once per distinct word, and decoding gathers bytes through a table
+of token offsets.
 """
 
+import codecs
 import json
 import os
 import re
@@ -14,6 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +29,20 @@ from clickspark.llm.tasks import Batches, Columns, chunks, map_batches
 
 _ID_TYPE = np.dtype("<i4")
 _IDS_PER_DECODING = 1 << 20
-_REMEMBERED_WORDS = 1 << 17
+_TEXT_BYTES_AT_ONCE = 1 << 22
+_REMEMBERED_WORDS = 1 << 19
 _NO_TOKENS = {"vocab": {}, "merges": []}
 # The last symbol of a word is moved by this much, in vocabularies that mark word ends.
 _WORD_END_SHIFT = 0x1000
 # The bytes that can begin a white-space character beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# The two word patterns of byte-level BPE: one drops white space and the other keeps it.
+_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Latin and Cyrillic text, which is already composed and on which all Unicode versions agree.
+_PLAIN = re.compile(r"[\t-\r\x20-\x7e\xa1-\u024f\u0400-\u045f]*")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -83,7 +93,8 @@ class Codec:
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        _check_supported(spec)
+        self._word_pattern = regex.compile(_word_pattern(spec))
+        self._lower_case = {"type": "Lowercase"} in _steps(spec["normalizer"])
         model = spec["model"]
         suffix = model["end_of_word_suffix"] or ""
         self._marks_word_ends = bool(suffix)
@@ -103,7 +114,6 @@ class Codec:
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._encode_piece = lru_cache(_REMEMBERED_WORDS)(self._encode_new_piece)
         self._encode_word = lru_cache(_REMEMBERED_WORDS)(self._encode_new_word)
 
         self._to_bytes = spec["decoder"] is not None
@@ -117,7 +127,8 @@ class Codec:
         data, text_offsets = flat_bytes(texts)
         cuts = _safe_cuts(data, text_offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        distinct = [self._encode_piece(p, match_special) for p in pieces.dictionary.to_pylist()]
+        spelled = pieces.dictionary.to_numpy(zero_copy_only=False)
+        distinct = [self._encode_piece(piece, match_special) for piece in spelled]
         ids, offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
         return ids.view(_ID_TYPE), offsets[cuts.searchsorted(text_offsets)] // _ID_TYPE.itemsize
 
@@ -131,43 +142,56 @@ class Codec:
             return pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
         return texts.cast(pa.string())
 
-    def _encode_new_piece(self, piece: bytes, match_special: bool) -> bytes:
-        text, packed = piece.decode(errors="replace"), []
-        parts = self._special_pattern.split(text) if match_special else [text]
-        for place, part in enumerate(parts):
-            if place % 2:
-                packed.append(_pack(self._special[part]))
-            else:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                packed += [self._encode_word(w) for w, _ in self._splitter.pre_tokenize_str(normal)]
-        return b"".join(packed)
+    def _encode_piece(self, piece: bytes, match_special: bool) -> bytes:
+        text = piece.decode(errors="replace")
+        if not (match_special and self._special_pattern.search(text)):
+            return self._encode_ordinary(text)
+        return b"".join(
+            _pack(self._special[part]) if place % 2 else self._encode_ordinary(part)
+            for place, part in enumerate(self._special_pattern.split(text))
+        )
+
+    def _encode_ordinary(self, text: str) -> bytes:
+        if _PLAIN.fullmatch(text):
+            words = self._word_pattern.findall(text.lower() if self._lower_case else text)
+        else:
+            normal = self._normalizer.normalize_str(text) if self._normalizer else text
+            words = [_token_bytes(w).decode() for w, _ in self._splitter.pre_tokenize_str(normal)]
+        return b"".join(map(self._encode_word, words))
 
     def _encode_new_word(self, word: str) -> bytes:
-        symbols = _mark_end(word) if self._marks_word_ends else word
-        return b"".join([self._packed[token] for token in self._encoder.encode(symbols)])
+        symbols, _ = codecs.charmap_decode(word.encode(), "strict", _SYMBOL_OF_BYTE)
+        tokens = self._encoder.encode(_mark_end(symbols) if self._marks_word_ends else symbols)
+        return b"".join([self._packed[token] for token in tokens])
 
 
-def _check_supported(spec: dict) -> None:
-    """Refuse settings under which a text cannot be encoded word by word."""
+def _steps(part: dict | None) -> list[dict]:
+    """A part of a tokenizer's definition as a flat list of steps."""
+    nested = part and (part.get("normalizers") or part.get("pretokenizers"))
+    return [step for inner in nested for step in _steps(inner)] if nested else [part] * bool(part)
 
-    def steps(part: dict | None) -> list[dict]:
-        nested = part and (part.get("normalizers") or part.get("pretokenizers"))
-        return [s for inner in nested for s in steps(inner)] if nested else [part] if part else []
 
-    model, splitters = spec["model"], steps(spec["pre_tokenizer"])
+def _word_pattern(spec: dict) -> str:
+    """The pattern of a tokenizer's words. Texts must be encodable word by word."""
+    model, splitters = spec["model"], _steps(spec["pre_tokenizer"]) or [{}]
+    split = {"type": "Split", "pattern": {"Regex": _BARE_WORDS}, "behavior": "Removed"}
+    bare = splitters[:-1] == [split | {"invert": True}]
+    normalizers = [{"type": "NFC"}, {"type": "Lowercase"}]
+    normalizers += [{"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}] * bare
+    to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": not bare}
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip", "normalized")
     if (
         model["type"] != "BPE"
         or any(model.get(option) for option in options)
         or any(token[option] for token in spec["added_tokens"] for option in token_options)
-        or {step["type"] for step in steps(spec["normalizer"])} - {"NFC", "Replace", "Lowercase"}
-        or {step["type"] for step in splitters} - {"Split"} != {"ByteLevel"}
-        or any(step.get("add_prefix_space") for step in splitters)
-        or any(step.get("behavior", "Removed") != "Removed" for step in splitters)
-        or {step["type"] for step in steps(spec["decoder"])} - {"ByteLevel"}
+        or any(step not in normalizers for step in _steps(spec["normalizer"]))
+        or len(splitters) != 1 + bare
+        or not to_bytes.items() <= splitters[-1].items()
+        or any(step["type"] != "ByteLevel" for step in _steps(spec["decoder"]))
     ):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
+    return _BARE_WORDS if bare else _SPACED_WORDS
 
 
 def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -201,6 +225,7 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 _BYTE_OF_SYMBOL = _byte_alphabet()
+_SYMBOL_OF_BYTE = "".join(sorted(_BYTE_OF_SYMBOL, key=_BYTE_OF_SYMBOL.get))
 
 
 def _token_bytes(token: str) -> bytes:
@@ -216,7 +241,7 @@ def _run(
 ) -> DataFrame:
     """Apply a step with the tokenizer, whose size is fixed and which each worker loads once."""
     definition = Path(tokenizer).read_text(encoding="utf-8")
-    _check_supported(json.loads(definition))
+    _word_pattern(json.loads(definition))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), value.alias("value"))
     result = map_batches(rows, partial(_with_codec, shared, step), f"id long, {schema}")
@@ -228,7 +253,7 @@ def _with_codec(definition: Broadcast, step: Callable, batches: Batches) -> Colu
 
 
 def _encode(match_special: bool, codec: Codec, batches: Batches) -> Columns:
-    for chunk in chunks(batches, "value"):
+    for chunk in chunks(batches, "value", _TEXT_BYTES_AT_ONCE):
         yield chunk["id"], list_array(*codec.encode(chunk["value"], match_special))
 
 
@@ -239,7 +264,7 @@ def _decode(codec: Codec, batches: Batches) -> Columns:
 
 
 def _round_trip(codec: Codec, batches: Batches) -> Columns:
-    for chunk in chunks(batches, "value"):
+    for chunk in chunks(batches, "value", _TEXT_BYTES_AT_ONCE):
         ids, offsets = codec.encode(chunk["value"])
         packed = binary_array(ids, offsets * _ID_TYPE.itemsize)
         yield chunk["id"], np.diff(offsets), packed, codec.decode(ids, offsets)

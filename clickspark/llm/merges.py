@@ -3,7 +3,7 @@
 A sequence of tokens is the result of BPE exactly if every two neighbours in it are compatible,
 which means that BPE turns their joined text into those same two tokens (Berglund and van der
 Merwe, 2023). So the encoder takes the longest token that is compatible with the one before it, and
-steps back when none is. Each position is given up at most once.
+steps back when none is. A prefix has only one encoding, so no place is reached twice.
 """
 
 from collections.abc import Sequence
@@ -37,27 +37,35 @@ class BacktrackingEncoder:
                 meet = reachable[left] and reachable[right]
                 reachable[place] = meet and self._stay_apart(left, right, until=place)
             if reachable[place]:
-                self._automaton.add_word(self.tokens[place], place)
+                self._automaton.add_word(self.tokens[place][::-1], place)
         self._automaton.make_automaton()
+
+        def longest_prefix(token: str) -> int | None:
+            prefixes = (number.get(token[:end]) for end in range(len(token) - 1, 0, -1))
+            return next((p for p in prefixes if p is not None and reachable[p]), None)
+
+        self._shorter = [longest_prefix(token) for token in self.tokens]
         self._lengths = [len(token) for token in self.tokens]
         # The table of compatible pairs would have billions of cells, so it is filled on demand.
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
     def encode(self, word: str) -> list[int]:
         """The numbers of the tokens that applying the merges in order would leave."""
-        untried: list[list[int]] = [[] for _ in word]
-        for last, token in self._automaton.iter(word):
-            untried[last + 1 - self._lengths[token]].append(token)
-        taken, position = [], 0
-        # A prefix has only one encoding, so a token that failed at a position never fits there.
-        while position < len(word):
-            if not untried[position]:
-                position -= self._lengths[taken.pop()]
-                continue
-            token = untried[position].pop()
-            if not taken or self._compatible(taken[-1], token):
+        # Read backwards, the automaton reports the tokens that start at a place, longest first.
+        longest = dict(reversed(list(self._automaton.iter(word[::-1]))))
+        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
+        taken, place = [], len(word) - 1
+        token = longest.get(place)
+        while place >= 0:
+            if token is None:
+                place += lengths[taken[-1]]
+                token = shorter[taken.pop()]
+            elif taken and not compatible(taken[-1], token):
+                token = shorter[token]
+            else:
                 taken.append(token)
-                position += self._lengths[token]
+                place -= lengths[token]
+                token = longest.get(place)
         return taken
 
     def _stay_apart(self, left: int, right: int, until: float = _NEVER) -> bool:
