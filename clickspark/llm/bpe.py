@@ -29,8 +29,7 @@ from clickspark.llm.tasks import Batches, Columns, chunks, map_batches
 
 _ID_TYPE = np.dtype("<i4")
 _IDS_PER_DECODING = 1 << 20
-_TEXT_BYTES_AT_ONCE = 1 << 22
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_WORDS = 1 << 18
 _NO_TOKENS = {"vocab": {}, "merges": []}
 # The last symbol of a word is moved by this much, in vocabularies that mark word ends.
 _WORD_END_SHIFT = 0x1000
@@ -253,7 +252,7 @@ def _with_codec(definition: Broadcast, step: Callable, batches: Batches) -> Colu
 
 
 def _encode(match_special: bool, codec: Codec, batches: Batches) -> Columns:
-    for chunk in chunks(batches, "value", _TEXT_BYTES_AT_ONCE):
+    for chunk in chunks(batches, "value"):
         yield chunk["id"], list_array(*codec.encode(chunk["value"], match_special))
 
 
@@ -264,7 +263,7 @@ def _decode(codec: Codec, batches: Batches) -> Columns:
 
 
 def _round_trip(codec: Codec, batches: Batches) -> Columns:
-    for chunk in chunks(batches, "value", _TEXT_BYTES_AT_ONCE):
+    for chunk in chunks(batches, "value"):
         ids, offsets = codec.encode(chunk["value"])
         packed = binary_array(ids, offsets * _ID_TYPE.itemsize)
         yield chunk["id"], np.diff(offsets), packed, codec.decode(ids, offsets)
