@@ -40,6 +40,16 @@ class _Stride(NamedTuple):
     long_impacts: np.ndarray
 
 
+class _Asked(NamedTuple):
+    """For each term of the shard, the start and size of its list of ``queries``, and its idf."""
+
+    n_queries: int
+    queries: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    idf: np.ndarray
+
+
 class ShardSearcher:
     """A shard with its impacts, which are the BM25 term scores before idf, and their maxima."""
 
@@ -71,35 +81,26 @@ class ShardSearcher:
 
     def search(self, queries: Shard, idf: np.ndarray, floors: np.ndarray, k: int) -> Hits:
         """Each query's ``k`` best documents among those that reach its floor; ties go by id."""
-        n_queries = len(queries.ids)
-        starts, sizes, weights = self._match_terms(queries, idf)
-        asks_long = np.zeros((len(self._long), n_queries), np.uint8)
-        askers = queries.texts[ranges(starts[self._long], sizes[self._long])]
-        asks_long[np.arange(len(self._long)).repeat(sizes[self._long]), askers] = 1
+        asked = self._match_terms(queries, idf)
+        long_idf, long_sizes = asked.idf[self._long], asked.sizes[self._long]
+        asks_long = np.zeros((len(self._long), asked.n_queries), np.uint8)
+        askers = asked.queries[ranges(asked.starts[self._long], long_sizes)]
+        asks_long[np.arange(len(self._long)).repeat(long_sizes), askers] = 1
         # Single precision is enough for bounds, given a margin above its rounding error.
-        ceilings = (1.001 * weights[self._long]).astype(np.float32) * self._block_max
+        ceilings = (1.001 * long_idf).astype(np.float32) * self._block_max
         block_bounds = ceilings @ asks_long.astype(np.float32) + len(self._long) * _GRID
 
-        best = np.repeat(np.maximum(floors, _GRID)[:, None], k, axis=1)
-        found = []
+        best, found = np.repeat(np.maximum(floors, _GRID)[:, None], k, axis=1), []
         for number, stride in enumerate(self._strides):
-            width, fanout = len(stride.long_impacts), sizes[stride.terms]
-            asked = np.flatnonzero(fanout)
-            terms, fanout = stride.terms[asked], fanout[asked]
-            posting = np.arange(len(asked)).repeat(fanout)
-            shifts = starts[terms] - offsets_of(fanout)[:-1]
-            cells = queries.texts.take(shifts.take(posting) + np.arange(len(posting)))
-            cells = cells + (stride.docs[asked].astype(np.int64) * n_queries).take(posting)
-            gains = _on_grid(stride.impacts[asked] * weights[terms]).take(posting)
-            partial = np.bincount(cells, gains, width * n_queries).reshape(-1, BLOCK, n_queries)
-
-            lacking = best[:, 0] - block_bounds[number * STRIDE // BLOCK :][: len(partial), None]
-            pivots = (partial >= lacking).reshape(width, n_queries)
+            partial = _walk_short_lists(stride, asked)
+            by_block = partial.reshape(-1, BLOCK, asked.n_queries)
+            lacking = best[:, 0] - block_bounds[number * STRIDE // BLOCK :][: len(by_block), None]
+            pivots = (by_block >= lacking).reshape(partial.shape)
             docs, live = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
             self.pairs_scored += len(docs) * len(live)
-            opened = _on_grid(stride.long_impacts[docs] * weights[self._long[stride.long_lists]])
+            opened = _on_grid(stride.long_impacts[docs] * long_idf[stride.long_lists])
             scores = asks_long[stride.long_lists].take(live, axis=1).astype(float).T @ opened.T
-            scores += partial.reshape(width, n_queries).take(live, axis=1)[docs].T
+            scores += partial.take(live, axis=1)[docs].T
 
             rising = np.flatnonzero(scores.max(axis=1, initial=0) >= best[live, 0])
             live, scores = live[rising], scores[rising]
@@ -111,8 +112,7 @@ class ShardSearcher:
         final = score >= best[query, 0]
         return _first_of_each(Hits(query[final], self._shard.ids[doc[final]], score[final]), k)
 
-    def _match_terms(self, queries: Shard, idf: np.ndarray) -> list[np.ndarray]:
-        """For each term of the shard: where its list of queries starts, its size, and the idf."""
+    def _match_terms(self, queries: Shard, idf: np.ndarray) -> _Asked:
         places = self._shard.terms.searchsorted(queries.terms)
         shared = np.flatnonzero(places < len(self._shard.terms))
         shared = shared[self._shard.terms[places[shared]] == queries.terms[shared]]
@@ -120,7 +120,22 @@ class ShardSearcher:
         matched = [np.zeros(len(self._shard.terms), column.dtype) for column in columns]
         for target, column in zip(matched, columns):
             target[places[shared]] = column[shared]
-        return matched
+        return _Asked(len(queries.ids), queries.texts, *matched)
+
+
+def _walk_short_lists(stride: _Stride, asked: _Asked) -> np.ndarray:
+    """The part of each document's score for each query that the short lists give."""
+    wanted = np.flatnonzero(asked.sizes.take(stride.terms))
+    terms = stride.terms.take(wanted)
+    fanout = asked.sizes.take(terms)
+    posting = np.arange(len(wanted)).repeat(fanout)
+    places = (asked.starts.take(terms) - offsets_of(fanout)[:-1]).take(posting)
+    places += np.arange(len(posting))
+    cells = (stride.docs.take(wanted).astype(np.int64) * asked.n_queries).take(posting)
+    cells += asked.queries.take(places)
+    gains = _on_grid(stride.impacts.take(wanted) * asked.idf.take(terms)).take(posting)
+    size = len(stride.long_impacts) * asked.n_queries
+    return np.bincount(cells, gains, size).reshape(-1, asked.n_queries)
 
 
 def _on_grid(scores: np.ndarray) -> np.ndarray:
