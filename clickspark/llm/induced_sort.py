@@ -10,7 +10,7 @@ The order of the valleys is the suffix order of a text at most half as long, whi
 for each stretch from valley to valley. That text is sorted by recursion.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -119,7 +119,7 @@ class _Level:
             queue.push(self._tuples(keys, tuples[POSITION][inducers] - 1, common))
             yield tuples
 
-    def _complete(self, tuples: np.ndarray, bucket: range, induced_by) -> np.ndarray:
+    def _complete(self, tuples: np.ndarray, bucket: range, induced_by: Callable) -> np.ndarray:
         """Sort a bucket of several keys, with the suffixes that it induces into itself.
 
         Such a suffix follows the queued ones of its key. Among its like it ranks as its inducer

@@ -4,12 +4,13 @@ Spark counts the n-grams of each class over all labelled rows. Their log-count r
 n-gram indicators, and dual coordinate descent fits the hinge loss on a bounded sample.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.llm.arrays import flat_lists, list_array
@@ -18,7 +19,9 @@ from clickspark.llm.ngrams import indicators
 from clickspark.llm.tasks import Batches, Columns, chunks, map_batches
 from clickspark.operators.joins import lookup
 from clickspark.session import expose_to_workers, shuffle_partitions
+from clickspark.sources.tables import small_table, write_table
 
+_STORED = "ratios binary, weights binary, bias double"
 _TEXT_BYTES_AT_ONCE = 1 << 19
 _SMOOTHING = 1.0
 _MOST_EPOCHS = 50
@@ -52,7 +55,18 @@ class QualityModel:
         owners, features, values = _vectors(self.ratios, texts)
         return np.bincount(owners, values * self.weights[features], len(texts)) + self.bias
 
-    def _scorer(self, docs: DataFrame):
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a one-row Parquet table."""
+        row = self.ratios.tobytes(), self.weights.tobytes(), self.bias
+        write_table(small_table(spark, [row], _STORED), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read a model that ``save`` stored."""
+        ratios, weights, bias = spark.read.schema(_STORED).parquet(path).first()
+        return cls(np.frombuffer(ratios, np.float32), np.frombuffer(weights, np.float32), bias)
+
+    def _scorer(self, docs: DataFrame) -> Callable[[Column], Column]:
         expose_to_workers(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from clickspark.llm.ngrams import indicators
-from clickspark.llm.quality import dual_coordinate_descent, fit_quality_model
+from clickspark.llm.quality import QualityModel, dual_coordinate_descent, fit_quality_model
 from tests.llm.corpus import as_tuples, documents, odd_rows, prose
 from tests.support import TINY_LIMITS, settings
 
@@ -49,6 +49,12 @@ def test_ratios_count_every_labelled_row_even_if_the_fit_is_sampled(spark, model
     assert not np.array_equal(sampled.weights, model.weights)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded, docs = QualityModel.load(spark, str(tmp_path / "model")), documents(spark, ROWS[:20])
+    assert as_tuples(loaded.score(docs)) == as_tuples(model.score(docs))
+
+
 def test_odd_labels_teach_nothing(spark, model):
     odd = [(None, 0), (1300, None), (1301, 7), (1302, 0), (1302, 1), (9999, 0), LABELS[0]]
     other = fit(spark, [*ROWS, (None, "text")], LABELS + odd)
