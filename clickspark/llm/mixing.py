@@ -8,15 +8,17 @@ which of them fit. That is weighted sampling without replacement (Efraimidis and
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.llm.documents import packed_row, word_count
 from clickspark.operators.joins import lookup
 from clickspark.operators.ordering import number_rows, running_sums
+from clickspark.session import shuffle_partitions
 from clickspark.workspace import pin
 
 _MANTISSA_BITS = 52
+_LEAST_QUALITY = 1e-100
 
 
 @dataclass(frozen=True)
@@ -137,17 +139,26 @@ def _weigh(sizes: DataFrame, weights: Mapping | Sequence) -> DataFrame:
 
 
 def _plan(facts: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies``. A large source is summed in slices."""
-    facts = pin(facts)
+    """Add ``source_size``, ``target`` and ``copies``.
+
+    The prefix sum runs within narrow bands of the key's logarithm, and then over the bands. For
+    any weights, no band expects over a quarter or so of one task's share of its source.
+    """
     size, target, source_size = F.col("size"), F.col("target"), F.col("source_size")
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "id", size), 64 - _MANTISSA_BITS)
-    waiting_time = -F.log((bits + 0.5) / 2**_MANTISSA_BITS)
-    key = F.when(F.col("quality") > 0, waiting_time / F.col("quality")).otherwise(float("inf"))
-    raced = running_sums(facts.withColumn("key", key), ["source"], ["key", "id"], reached=size)
-
-    sizes = facts.groupBy("source").agg(F.sum(size).alias("source_size"))
+    quality = F.least(F.greatest("quality", F.lit(_LEAST_QUALITY)), F.lit(1 / _LEAST_QUALITY))
+    key = -F.log((bits + 0.5) / 2**_MANTISSA_BITS) / quality
+    level = F.floor(F.log2(key) * shuffle_partitions(facts.sparkSession)).alias("level")
+    facts = pin(facts).withColumns({"key": key, "band": F.struct("source", level)})
+
+    bands = pin(facts.groupBy("source", "band").agg(F.sum(size).alias("size")))
+    targets = source_targets(bands.groupBy("source").agg(F.sum(size).alias("source_size")), recipe)
+    earlier = F.sum(size).over(Window.partitionBy("source").orderBy("band")) - size
+    bands = lookup(bands, targets, "source").withColumn("before", earlier).drop("source", "size")
+
+    in_band = Window.partitionBy("band").orderBy("key", "id")
+    reached = F.col("before") + F.sum(size).over(in_band.rowsBetween(Window.unboundedPreceding, 0))
     epochs = F.coalesce(F.floor(F.try_divide(target, source_size)), F.lit(0))
     rest = target - epochs * source_size
-    fits = (rest > 0) & (F.col("reached") - size / 2 <= rest)
-    with_targets = lookup(pin(raced), source_targets(sizes, recipe), "source")
-    return with_targets.withColumn("copies", (epochs + fits.cast("int")).cast("int"))
+    fits = (rest > 0) & (reached - size / 2 <= rest)
+    return facts.join(bands, "band").withColumn("copies", (epochs + fits.cast("int")).cast("int"))
