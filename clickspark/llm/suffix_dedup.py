@@ -53,10 +53,10 @@ def find_repeats(
     result. Different texts under one id are ordered by a hash. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    ids = F.col(id_col)
+    ids = [F.col(id_col).alias("id")]
     cut = _cut(docs, ids, id_col, text_col, min_bytes, task_memory, whole_characters=False)
     n_bytes = F.length("text").cast("long").alias("n_bytes")
-    return cut.select(F.col("carried").alias(id_col), n_bytes, "cut.spans", "cut.kept")
+    return cut.select(F.col("id").alias(id_col), n_bytes, "cut.spans", "cut.kept")
 
 
 def remove_repeats(
@@ -70,31 +70,30 @@ def remove_repeats(
 
     A character that a span covers in part goes whole, so texts stay valid. Null stays null.
     """
-    is_null = F.col(text_col).isNull().alias(text_col)
-    others = F.struct("*").withField(f"`{text_col}`", is_null)
-    cut = _cut(docs, others, id_col, text_col, min_bytes, task_memory, whole_characters=True)
-    text = F.when(~F.col("carried")[text_col], F.col("cut.kept").cast("string"))
-    row = F.col("carried").withField(f"`{text_col}`", text)
-    return cut.select(row.alias("row")).select("row.*")
+    aliases = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
+    values = {name: docs[place] for place, name in enumerate(docs.columns)}
+    values[text_col] = F.col(text_col).isNotNull()
+    carried = [value.alias(aliases[name]) for name, value in values.items()]
+    cut = _cut(docs, carried, id_col, text_col, min_bytes, task_memory, whole_characters=True)
+    text = F.when(F.col(aliases[text_col]), F.col("cut.kept").cast("string"))
+    return cut.withColumn(aliases[text_col], text).select(*aliases.values()).toDF(*aliases)
 
 
 def _cut(
     docs: DataFrame,
-    carried: Column,
+    carried: list[Column],
     id_col: str,
     text_col: str,
     window: int,
     task_memory: int,
     whole_characters: bool,
 ) -> DataFrame:
-    """The ``carried`` column, ``text`` and ``cut`` of each row. The texts are shuffled once."""
+    """The ``carried`` columns, ``text`` and ``cut`` of each row. The texts are shuffled once."""
     if window < 8:
         raise ValueError("A repeat must have at least 8 bytes")
     spark = docs.sparkSession
-    texts = docs.select(
-        *document_key(id_col, text_col), utf8(text_col).alias("text"), carried.alias("carried")
-    )
-    shared = pin(_shared_pieces(texts.drop("carried"), window))
+    texts = docs.select(*document_key(id_col, text_col), utf8(text_col).alias("text"), *carried)
+    shared = pin(_shared_pieces(texts.select(*_KEY, "text"), window))
     crowded = set(busy_keys(shared, "home"))
     pieces = F.sort_array(F.collect_set(F.struct("start", "stop", "home"))).alias("candidates")
     marked = texts.join(shared.groupBy(*_KEY).agg(pieces).hint("shuffle_hash"), _KEY, "left")

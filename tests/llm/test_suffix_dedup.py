@@ -14,6 +14,7 @@ from clickspark.llm.spill import Tape
 from clickspark.llm.suffix_dedup import find_repeats, remove_repeats
 from tests.llm.brute_force import by_all_windows
 from tests.llm.corpus import as_tuples, documents, odd_rows, prose
+from tests.support import final_plan
 
 
 def assert_sorted(text: bytes, sorter: SuffixSorter, cap: int) -> None:
@@ -84,5 +85,10 @@ def test_shortened_texts_are_valid_and_keep_their_columns(spark):
     assert texts == {1: f"aé{shared}éa", 2: "bb", 3: None, 4: ""}
 
 
+def test_both_passes_over_the_texts_share_one_shuffle(spark, small_dir):
+    shortened = remove_repeats(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    assert final_plan(shortened).count("FileScan parquet") == 1
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert find_repeats(documents(spark, [])).collect() == []
