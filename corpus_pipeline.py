@@ -27,8 +27,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the 100-byte strings that occurred earlier. A text may become empty; its row stays."""
-    shortened = suffix_dedup.remove_repeats(docs, min_bytes=100)
-    return shortened.withColumn("n_chars", F.length("text").cast("long"))
+    # Carrying a column only to replace it would keep Spark from reusing the shuffle of the texts.
+    shortened = suffix_dedup.remove_repeats(docs.drop("n_chars"), min_bytes=100)
+    measured = shortened.withColumn("n_chars", F.length("text").cast("long"))
+    return measured.select(*(f"`{name}`" for name in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
