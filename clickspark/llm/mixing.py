@@ -65,7 +65,7 @@ def plan_mix(
     comes last in its race. Repeated rows count separately, and tied keys go by id. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    planned = _plan(docs.select(*_facts(size, quality, id_col, source_col)), recipe)
+    planned = _plan(pin(docs.select(*_facts(size, quality, id_col, source_col))), recipe)
     return planned.select(
         F.col("id").alias(id_col),
         "size",
@@ -84,19 +84,14 @@ def mix_documents(
     quality: Column | None = None,
     id_col: str = "doc_id",
     source_col: str = "source",
-    text_col: str = "text",
 ) -> DataFrame:
     """The rows that ``plan_mix`` takes, with all columns, each as often as it is taken.
 
-    Rows equal in id, source and text cannot be told apart, and all get their rounded mean count.
+    The table is read twice and shuffled once, so ``size`` and ``quality`` must be deterministic.
     """
-    identity = F.xxhash64(F.to_json(F.struct(id_col, source_col)), text_col).alias("identity")
-    planned = _plan(docs.select(identity, *_facts(size, quality, id_col, source_col)), recipe)
-    key = F.concat_ws(":", "id", "identity").alias("key")
-    counts = planned.groupBy(key).agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-    keyed = docs.select(F.col(id_col).alias("id"), identity, packed_row()).select(key, "row")
+    rows = docs.select(*_facts(size, quality, id_col, source_col), packed_row())
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return lookup(keyed, counts, "key").select("row", repeats).select("row.*")
+    return _plan(rows, recipe).select("row", repeats).select("row.*")
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -149,7 +144,7 @@ def _plan(facts: DataFrame, recipe: Recipe) -> DataFrame:
     quality = F.least(F.greatest("quality", F.lit(_LEAST_QUALITY)), F.lit(1 / _LEAST_QUALITY))
     key = -F.log((bits + 0.5) / 2**_MANTISSA_BITS) / quality
     level = F.floor(F.log2(key) * shuffle_partitions(facts.sparkSession)).alias("level")
-    facts = pin(facts).withColumns({"key": key, "band": F.struct("source", level)})
+    facts = facts.withColumns({"key": key, "band": F.struct("source", level)})
 
     bands = pin(facts.groupBy("source", "band").agg(F.sum(size).alias("size")))
     targets = source_targets(bands.groupBy("source").agg(F.sum(size).alias("source_size")), recipe)
