@@ -1,5 +1,6 @@
 """The modelling jobs from end to end, judged on held-out clicks."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -16,22 +17,43 @@ from clickspark.sources.delivered_files import export_lines
 from clickspark.sources.tables import read_table
 from tests.support import assert_same_rows, exact_auc, run_sql
 
+HELD_OUT_JOBS = [
+    models.weighted_boosting_scores,
+    models.extra_trees_scores,
+    models.random_forest_scores,
+    models.adaboost_scores,
+    models.gradient_boosting_scores,
+    models.subsampled_boosting_scores,
+]
+
+
+@pytest.fixture(scope="module")
+def out(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, medium_dir, odd_dir, out):
+    """Run the long jobs side by side, as each mostly waits for its next small Spark job."""
+    calls = {
+        models.run_click_modelling: (odd_dir, {"out": str(out / "run"), "long_trees": 5}),
+        models.feature_set_comparison: (odd_dir, {}),
+        models.train_weighted_booster: (odd_dir, {"out": str(out / "booster")}),
+        models.feature_split_importance: (odd_dir, {}),
+        models.score_test_clicks: (odd_dir, {}),
+        **{job: (medium_dir, {}) for job in HELD_OUT_JOBS},
+        models.subsampled_boosting_scores: (medium_dir, {"trees": 30}),
+        models.compare_model_families: (medium_dir, {"trees": 12}),
+        models.select_model_by_auc: (medium_dir, {"trees": 40}),
+    }
+    with ThreadPoolExecutor(8) as pool:
+        runs = {job: pool.submit(job, spark, data, **more) for job, (data, more) in calls.items()}
+    return lambda job: runs[job].result()
+
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        models.extra_trees_scores,
-        models.random_forest_scores,
-        models.adaboost_scores,
-        models.gradient_boosting_scores,
-        models.subsampled_boosting_scores,
-        models.weighted_boosting_scores,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_held_out_clicks_are_ranked_well(spark, medium_dir, job):
-    shorter = {"trees": 30} if job is models.subsampled_boosting_scores else {}
-    scored = job(spark, medium_dir, **shorter).toArrow()
+@pytest.mark.parametrize("job", HELD_OUT_JOBS, ids=lambda job: job.__name__)
+def test_held_out_clicks_are_ranked_well(result_of, medium_dir, job):
+    scored = result_of(job).toArrow()
     labels = run_sql(f"SELECT row_no, {LABEL} FROM valid_clicks", medium_dir)
     assert_same_rows(scored.select(["row_no", LABEL]), labels)
     chances = scored["probability"].to_numpy()
@@ -39,24 +61,24 @@ def test_held_out_clicks_are_ranked_well(spark, medium_dir, job):
     assert exact_auc(scored[LABEL], chances) > 0.83
 
 
-def test_the_weighted_booster_is_stored_cut_at_its_best_round(spark, odd_dir, tmp_path):
-    history = sorted(models.train_weighted_booster(spark, odd_dir, out=str(tmp_path)).collect())
+def test_the_weighted_booster_is_stored_cut_at_its_best_round(spark, result_of, out):
+    history = sorted(result_of(models.train_weighted_booster).collect())
     best = int(np.argmax([row.valid_auc for row in history])) + 1
     assert [row.round_no for row in history] == list(range(1, min(100, best + 50) + 1))
     assert [row.round_no for row in history if row.is_best] == [best]
 
-    trees = TreeEnsemble.load(spark, str(tmp_path / "model")).trees
+    trees = TreeEnsemble.load(spark, str(out / "booster" / "model")).trees
     assert len(trees) == best and max(len(tree.splits) for tree in trees) <= 14
     used = [ALL_INPUTS[number] for tree in trees for number in tree.splits[:, 1]]
     ranked = sorted(set(used), key=lambda name: (-used.count(name), name))
     expected = [(name, used.count(name), no + 1, best, len(used)) for no, name in enumerate(ranked)]
-    assert models.feature_split_importance(spark, odd_dir).orderBy("ranking").collect() == expected
-    stored = spark.read.parquet(str(tmp_path / "split_counts"))
+    assert result_of(models.feature_split_importance).orderBy("ranking").collect() == expected
+    stored = spark.read.parquet(str(out / "booster" / "split_counts"))
     assert stored.orderBy("ranking").collect() == expected
 
 
-def test_every_test_click_gets_a_prediction(spark, odd_dir):
-    scored = models.score_test_clicks(spark, odd_dir).toArrow()
+def test_every_test_click_gets_a_prediction(result_of, odd_dir):
+    scored = result_of(models.score_test_clicks).toArrow()
     clicks = run_sql("SELECT click_id, app FROM test_clicks", odd_dir)
     assert_same_rows(scored.select(["click_id", "app"]), clicks)
     chances, converts_well = scored["probability"].to_numpy(), np.isin(scored["app"], (2, 5))
@@ -64,8 +86,8 @@ def test_every_test_click_gets_a_prediction(spark, odd_dir):
     assert chances[converts_well].mean() > chances[~converts_well].mean()
 
 
-def test_both_feature_sets_train_on_the_same_rows(spark, odd_dir):
-    rows = models.feature_set_comparison(spark, odd_dir).collect()
+def test_both_feature_sets_train_on_the_same_rows(result_of, odd_dir):
+    rows = result_of(models.feature_set_comparison).collect()
     sizes = [
         run_sql(f"FROM {name}_clicks WHERE {LABEL} IN (0, 1)", odd_dir).num_rows
         for name in ("train", "valid")
@@ -96,8 +118,8 @@ def test_selection_by_auc_reports_its_own_scores(spark, odd_clicks, tmp_path):
     assert len(TreeEnsemble.load(spark, str(tmp_path / "model")).trees) == 8
 
 
-def test_the_long_ensemble_is_selected_with_a_useful_auc(spark, medium_dir):
-    scored = models.select_model_by_auc(spark, medium_dir, trees=40).toArrow()
+def test_the_long_ensemble_is_selected_with_a_useful_auc(result_of, medium_dir):
+    scored = result_of(models.select_model_by_auc).toArrow()
     folds = run_sql(
         f"""SELECT row_no, (ntile(10) OVER (PARTITION BY {LABEL} ORDER BY row_no) - 1)::INT AS fold
         FROM sample_clicks WHERE {LABEL} IN (0, 1)""",
@@ -107,16 +129,16 @@ def test_the_long_ensemble_is_selected_with_a_useful_auc(spark, medium_dir):
     assert 0.8 < scored["cv_auc"][0].as_py() < scored["train_auc"][0].as_py()
 
 
-def test_no_family_is_much_less_accurate_than_predicting_no_download(spark, medium_dir):
-    board = models.compare_model_families(spark, medium_dir, trees=12).collect()
+def test_no_family_is_much_less_accurate_than_predicting_no_download(result_of, medium_dir):
+    board = result_of(models.compare_model_families).collect()
     rate = run_sql(f"SELECT avg({LABEL}) FROM sample_clicks", medium_dir)[0][0].as_py()
     assert sorted(row.ranking for row in board) == list(range(1, 12))
     assert ("subsampled_boosting", "trees=12") in {row[:2] for row in board}
     assert all(row.mean_score > 1 - rate - 0.01 for row in board)
 
 
-def test_a_paused_run_finishes_on_its_second_start(spark, odd_dir, tmp_path):
-    outputs = models.run_click_modelling(spark, odd_dir, out=str(tmp_path), long_trees=5)
+def test_a_paused_run_finishes_on_its_second_start(spark, odd_dir, result_of, out):
+    outputs = result_of(models.run_click_modelling)
     staged = run_sql(ingest_sql.STAGED_RECORDS, odd_dir).to_pandas().groupby("dataset")
     sizes, labelled = staged.size(), staged[LABEL].count()
     assert {row[0]: row[1:] for row in outputs.collect()} == {
@@ -127,7 +149,7 @@ def test_a_paused_run_finishes_on_its_second_start(spark, odd_dir, tmp_path):
         "predictions": (sizes["test"], 2),
     }
 
-    folder = tmp_path / "comparison"
+    folder = out / "run" / "comparison"
     board = spark.read.parquet(str(folder / "leaderboard")).toPandas().sort_values("ranking")
     folds = spark.read.parquet(str(folder / "fold_scores")).toPandas()
     worst = folds.groupby(["model", "params"]).accuracy.min()
