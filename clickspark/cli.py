@@ -22,6 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickspark", description="Ad-click analytics on Spark.")
+    parser.add_argument("--master", help="such as local[8]; omit under spark-submit")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
@@ -64,7 +65,7 @@ def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     if options.out and "out" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} stores nothing; use --save to keep its result")
-    spark = build_session()
+    spark = build_session(options.master)
     result = job(spark, options.data, **({"out": options.out} if options.out else {}))
     if options.save:
         result.write.parquet(options.save)
@@ -73,13 +74,13 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _explore(options: argparse.Namespace) -> None:
-    overview = explore_files(build_session(), options.delivered, options.out)
+    overview = explore_files(build_session(options.master), options.delivered, options.out)
     overview.where("report IN ('records', 'cardinality', 'label', 'delay')").show()
 
 
 def _run_modelling(options: argparse.Namespace) -> None:
     run = ModellingRun(
-        build_session(),
+        build_session(options.master),
         options.out,
         options.staged,
         options.valid,

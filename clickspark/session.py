@@ -52,6 +52,9 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if master and master.startswith("local") and os.name == "posix":
+        # Over TCP, a short Python task spends most of its time waiting for an acknowledgement.
+        defaults["spark.python.unix.domain.socket.enabled"] = "true"
     builder = SparkSession.builder.config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
