@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickspark.ml import presets
 from clickspark.ml.binning import InputBins, encode, learn_bins
+from clickspark.ml.blocks import RowBlocks
 from clickspark.ml.boosting import AdaBoost, GradientBoosting
 from clickspark.ml.early_stopping import auc_by_round, fit_until_stale
 from clickspark.ml.extra_trees import ExtraTrees
@@ -19,9 +20,10 @@ from clickspark.ml.training import NO_FOLD, TrainingSet
 from clickspark.ml.trees import Tree
 from clickspark.operators.features import add_time_parts
 from clickspark.schema import BASE_INPUTS, CATEGORIES, LABEL
+from clickspark.session import Limit
 from clickspark.sources.tables import read_table, small_table
 from tests import brute_force
-from tests.support import assert_same_rows, exact_auc
+from tests.support import assert_same_rows, exact_auc, settings
 
 PENALISED = LeafRules(l1=0.3, l2=5, max_step=0.9, min_weight=3, min_rows=25, max_leaves=6)
 
@@ -91,6 +93,19 @@ def test_every_row_counts_for_the_bin_edges(spark):
     assert empty.values == ()
 
 
+@pytest.mark.parametrize("tasks", [3, 40], ids=["one merge", "a tree of merges"])
+def test_a_pass_counts_every_block_once(spark, tasks):
+    # The filter leaves the first tasks without rows.
+    rows = spark.range(1000, numPartitions=tasks).where("id >= 400")
+    with (
+        settings(spark, {Limit.BLOCK_ROWS: 7}),
+        RowBlocks(rows, lambda table: table["id"].to_numpy()) as blocks,
+    ):
+        assert blocks.total(lambda ids: [len(ids), ids.sum()]) == [600, sum(range(400, 1000))]
+        blocks.update(np.negative)
+        assert blocks.total(np.min, min) == -999
+
+
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, data):
     learner, codes = GradientBoosting(trees=38, max_depth=1, row_share=0.8), binned(data)[0]
     trees = []
@@ -173,6 +188,16 @@ def test_an_extra_tree_holds_the_download_share_of_each_leaf(data):
         np.testing.assert_allclose(tree.predict(codes), shares)
 
 
+def test_a_bagged_tree_holds_the_download_share_of_its_training_rows(data, tiny_limits):
+    (model,) = RandomForest(trees=3).fit_folds(data, [1])
+    codes, labels = binned(replace(data, rows=data.rows.where("fold != 1")))
+    assert len({tree.splits.tobytes() for tree in model.trees}) == 3
+    for tree in model.trees:
+        leaves = leaves_of(tree, codes)
+        shares = np.bincount(leaves, labels)[leaves] / np.bincount(leaves)[leaves]
+        np.testing.assert_allclose(tree.predict(codes), shares)
+
+
 @each_family
 def test_a_model_ranks_held_out_clicks_and_survives_saving(spark, data, valid, tmp_path, learner):
     model = learner.fit(data)
