@@ -17,9 +17,10 @@ from clickspark.llm.arrays import flat_lists, list_array
 from clickspark.llm.documents import utf8
 from clickspark.llm.ngrams import indicators
 from clickspark.llm.tasks import Batches, Columns, chunks, map_batches
-from clickspark.operators.joins import lookup
-from clickspark.session import expose_to_workers, shuffle_partitions
+from clickspark.operators.joins import shuffled_lookup
+from clickspark.session import Limit, expose_to_workers, shuffle_partitions
 from clickspark.sources.tables import small_table, write_table
+from clickspark.workspace import pin
 
 _STORED = "ratios binary, weights binary, bias double"
 _TEXT_BYTES_AT_ONCE = 1 << 19
@@ -92,28 +93,21 @@ def fit_quality_model(
     """Learn from the documents that ``labels`` marks 0 or 1.
 
     The ratios count all of them. The SVM, with penalty ``cost`` on its hinge loss, sees a hash
-    sample of at most ``max_fit_rows`` rows and about ``max_fit_bytes`` of text, in one task.
+    sample of at most ``max_fit_rows`` rows and about ``max_fit_bytes`` of text, in one task. Each
+    class has a row in it, however rare the class or long its texts.
 
     Null ids, other labels and ids with both labels teach nothing. A null text is empty. Repeated
     rows all count for the ratios, and once for the SVM. Without any labelled row every score is
     0.5, and with one class that class is always predicted.
     """
-    label = F.col(label_col).cast("int")
-    known = labels.where(F.col(id_col).isNotNull() & label.isin(0, 1))
-    known = known.groupBy(F.col(id_col).alias("id")).agg(F.avg(label).alias("label"))
-    known = known.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-    labelled = lookup(texts, known, "id").where(F.col("label").isNotNull())
-
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    labelled = _with_labels(texts, marks)
     ratios = _log_count_ratios(labelled, feature_bits)
-    n_rows, n_bytes = labelled.agg(F.count("*"), F.sum(F.length("text"))).first()
-    if not n_rows:
+    sample = _fit_sample(labelled, max_fit_rows, max_fit_bytes)
+    if sample is None:
         return QualityModel(ratios, np.zeros_like(ratios), 0.0)
-    share = min(1.0, max_fit_rows / n_rows, max_fit_bytes / (n_bytes or 1))
-    sample = labelled.withColumn("ticket", F.xxhash64("id", "text"))
-    sample = sample.where(F.abs(F.col("ticket") / 2.0**63) <= share).distinct()
-    solve = partial(_solve, ratios, cost)
-    fitted = map_batches(sample.orderBy("ticket").limit(max_fit_rows), solve, "w binary, b double")
+    fitted = map_batches(sample, partial(_solve, ratios, cost), "w binary, b double")
     weights, bias = fitted.collect()[0]
     return QualityModel(ratios, np.frombuffer(weights, np.float32), bias)
 
@@ -144,6 +138,31 @@ def dual_coordinate_descent(
     return weights, bias
 
 
+def _with_labels(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """The texts with one valid ``label``, in a form that can be read again without a shuffle."""
+    label = F.col("label")
+    known = marks.where(F.col("id").isNotNull() & label.isin(0, 1))
+    known = known.groupBy("id").agg(F.avg(label).alias("label")).where(label.isin(0, 1))
+    known = pin(known.withColumn("label", label.cast("int")))
+    if known.count() <= Limit.BROADCAST_ROWS.of(texts.sparkSession):
+        return texts.join(F.broadcast(known), "id")
+    return pin(shuffled_lookup(texts, known, "id").where(label.isNotNull()))
+
+
+def _fit_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame | None:
+    """The distinct rows with the lowest lots, and the lowest of each class. None without rows."""
+    rows = labelled.withColumn("ticket", F.xxhash64("id", "text"))
+    lot = F.abs(F.col("ticket") / 2.0**63)
+    classes = rows.groupBy("label").agg(F.count("*"), F.sum(F.length("text")), F.min(lot)).collect()
+    if not classes:
+        return None
+    _, n_rows, n_bytes, lowest = zip(*classes)
+    share = min(max_rows / sum(n_rows), max_bytes / (sum(n_bytes) or 1))
+    leads_class = lot.isin(*lowest)
+    drawn = rows.where(leads_class | (lot <= share)).distinct()
+    return drawn.orderBy(~leads_class, "ticket").limit(max_rows)
+
+
 def _log_count_ratios(labelled: DataFrame, bits: int) -> np.ndarray:
     """The log ratio of each feature's shares in the two classes, or 0 if it was never seen.
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clickspark.llm.ngrams import indicators
 from clickspark.llm.quality import QualityModel, dual_coordinate_descent, fit_quality_model
@@ -49,6 +50,29 @@ def test_ratios_count_every_labelled_row_even_if_the_fit_is_sampled(spark, model
     assert not np.array_equal(sampled.weights, model.weights)
 
 
+@pytest.mark.parametrize("bound", [{"max_fit_bytes": 1}, {"max_fit_rows": 2}], ids=str)
+def test_the_smallest_sample_holds_a_rare_class(spark, bound):
+    labels = [(number, label) for number, label in LABELS if label or number == 1000]
+    margins = fit(spark, labels=labels, **bound).margins(pa.array([text_of(n) for n, _ in labels]))
+    assert margins[0] < 0 < margins.max()
+
+
+def test_labels_too_many_to_broadcast_are_joined_once(spark, model):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts: pa.Array) -> pa.Array:
+        reads.add(len(texts))
+        return texts
+
+    docs = documents(spark, ROWS).withColumn("text", counted("text"))
+    labels = spark.createDataFrame(LABELS, "doc_id long, quality int")
+    with settings(spark, TINY_LIMITS):
+        joined = fit_quality_model(docs, labels, feature_bits=16)
+    assert reads.value == len(ROWS)
+    assert np.array_equal(joined.weights, model.weights)
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     loaded, docs = QualityModel.load(spark, str(tmp_path / "model")), documents(spark, ROWS[:20])
