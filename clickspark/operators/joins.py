@@ -10,16 +10,18 @@ from clickspark.session import Limit
 from clickspark.workspace import pin
 
 
-def busy_keys(rows: DataFrame, key: str) -> list:
+def busy_keys(rows: DataFrame, key: str, weight: Column | None = None) -> list:
     """The values of ``key``, null included, that hold more rows than one slice.
 
-    There are fewer of them than slices, whatever the size of the table.
+    A row that stands for several gives their number as its ``weight``. There are fewer busy values
+    than slices, whatever the size of the table.
     """
-    total = rows.count()
+    load = (F.count("*") if weight is None else F.sum(weight)).alias("_load")
+    total = rows.agg(load).first()[0] or 0
     limit = slice_rows(rows.sparkSession, total)
     if total <= limit:
         return []
-    return [row[0] for row in rows.groupBy(key).count().where(F.col("count") > limit).collect()]
+    return [row[0] for row in rows.groupBy(key).agg(load).where(F.col("_load") > limit).collect()]
 
 
 def is_among(key: str, values: Sequence) -> Column:
