@@ -4,11 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from clickspark.operators.ordering import slice_rows
 from clickspark.session import Limit
 from clickspark.workspace import pin
 
+_OF_ANY_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 def busy_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that hold more rows than one slice.
@@ -82,7 +85,13 @@ def one_row_each(
 
 
 def _is_small(table: DataFrame) -> bool:
-    return table.count() <= Limit.BROADCAST_ROWS.of(table.sparkSession)
+    """Rows bound the size of plain numbers. Values of any length are measured in the same pass."""
+    spark = table.sparkSession
+    open_ended = [f.name for f in table.schema if isinstance(f.dataType, _OF_ANY_LENGTH)]
+    lengths = (F.sum(F.octet_length(table[name].cast("string"))) for name in open_ended)
+    n_rows, *sizes = table.agg(F.count("*"), *lengths).first()
+    n_bytes = sum(size or 0 for size in sizes)
+    return n_rows <= Limit.BROADCAST_ROWS.of(spark) and n_bytes <= Limit.BROADCAST_BYTES.of(spark)
 
 
 def _broadcast_if_small(table: DataFrame) -> DataFrame:

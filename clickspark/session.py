@@ -15,6 +15,9 @@ class Limit(Enum):
     BROADCAST_ROWS = ("spark.clickspark.broadcastRows", 500_000)
     """Most rows of a table that is sent to every executor."""
 
+    BROADCAST_BYTES = ("spark.clickspark.broadcastBytes", 64 << 20)
+    """Most bytes in the texts and nested values of a look-up table that is sent to them."""
+
     SLICE_ROWS = ("spark.clickspark.sliceRows", 100_000)
     """Rows up to which one group is never split over several tasks."""
 

@@ -74,3 +74,13 @@ def test_lookup_broadcasts_only_within_the_limit(spark, skewed, limit, shuffled)
         assert ("SortMergeJoin" in final_plan(joined)) == shuffled
         found = {row.id: row["count"] for row in joined.collect()}
     assert found == {number: 1 if number % 3 == 2 else 300 for number in range(900)}
+
+
+@pytest.mark.parametrize("value", ["repeat('x', {})", "struct(array_repeat(id, {}))"])
+@pytest.mark.parametrize("length, shuffled", [(5, False), (500, True)])
+def test_a_few_long_values_are_not_broadcast(spark, skewed, value, length, shuffled):
+    table = spark.range(3).select(F.col("id").alias("key"), F.expr(value.format(length)).alias("v"))
+    with settings(spark, {Limit.BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = lookup(skewed, table, "key")
+        assert ("SortMergeJoin" in final_plan(joined)) == shuffled
+        assert sum(row.v is not None for row in joined.collect()) == 301
