@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from clickspark.ml import presets
 from clickspark.ml.workflow import STAGES, ModellingRun
@@ -12,34 +14,61 @@ from clickspark.plans.exploration import explore_files
 from clickspark.session import build_session
 
 
+class CommandLine:
+    """A program that can list some ready-made ``jobs`` and run one, and takes further commands."""
+
+    def __init__(self, program: str, purpose: str, jobs: Mapping[str, Callable]) -> None:
+        self._jobs = jobs
+        self._parser = argparse.ArgumentParser(prog=program, description=purpose)
+        self._parser.add_argument("--master", help="such as local[8]; omit under spark-submit")
+        self._commands = self._parser.add_subparsers(required=True)
+        self.add("list", "list the jobs", self._list_jobs)
+        run = self.add_query("run", "run one job and show its result", self._run_job)
+        run.add_argument("job", choices=jobs, metavar="JOB")
+        run.add_argument("--data", required=True, help="folder of the input tables")
+        run.add_argument("--out", help="folder for the tables and models that the job stores")
+
+    def add(self, name: str, purpose: str, command: Callable) -> argparse.ArgumentParser:
+        """Add a ``command`` that is called with the options, and return the parser of its own."""
+        parser = self._commands.add_parser(name, help=purpose)
+        parser.set_defaults(command=command)
+        return parser
+
+    def add_query(self, name: str, purpose: str, query: Callable) -> argparse.ArgumentParser:
+        """``add`` a command that returns a table, which is shown and may be saved."""
+        parser = self.add(name, purpose, lambda options: _present(query(options), options))
+        parser.add_argument("--save", help="new folder that receives the whole result as Parquet")
+        parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
+        return parser
+
+    def run(self, arguments: Sequence[str] | None) -> None:
+        """Run the command that the arguments name."""
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("clickspark").setLevel(logging.INFO)
+        options = self._parser.parse_args(arguments)
+        options.command(options)
+
+    def _list_jobs(self, _: argparse.Namespace) -> None:
+        for name, job in self._jobs.items():
+            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+
+    def _run_job(self, options: argparse.Namespace) -> DataFrame:
+        job = self._jobs[options.job]
+        if options.out and "out" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} stores nothing; use --save to keep its result")
+        spark = build_session(options.master)
+        return job(spark, options.data, **({"out": options.out} if options.out else {}))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("clickspark").setLevel(logging.INFO)
-    options = _parser().parse_args(arguments)
-    options.command(options)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="clickspark", description="Ad-click analytics on Spark.")
-    parser.add_argument("--master", help="such as local[8]; omit under spark-submit")
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
-
-    run = commands.add_parser("run", help="run one job and show its result")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the input tables")
-    run.add_argument("--out", help="folder for the tables and models that the job stores")
-    run.add_argument("--save", help="new folder that receives the whole result as Parquet")
-    run.add_argument("--show", type=int, default=20, help="rows of the result to print")
-    run.set_defaults(command=_run_job)
-
-    explore = commands.add_parser("explore", help="report on delivered CSV files")
+    program = CommandLine("clickspark", "Ad-click analytics on Spark.", JOBS)
+
+    explore = program.add("explore", "report on delivered CSV files", _explore)
     explore.add_argument("--delivered", required=True, help="folder that holds train or sample")
     explore.add_argument("--out", required=True, help="folder for the reports")
-    explore.set_defaults(command=_explore)
 
-    model = commands.add_parser("model", help="start or resume a modelling run")
+    model = program.add("model", "start or resume a modelling run", _run_modelling)
     model.add_argument("--out", required=True, help="folder of the run")
     model.add_argument("--staged", required=True, help="folder of the staged files")
     model.add_argument("--valid", help="Parquet log for early stopping; omit to hold clicks out")
@@ -52,24 +81,13 @@ def _parser() -> argparse.ArgumentParser:
         help="trees of the subsampled ensemble (default: %(default)s)",
     )
     model.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
-    model.set_defaults(command=_run_modelling)
-    return parser
-
-
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+    program.run(arguments)
 
 
-def _run_job(options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
-    if options.out and "out" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} stores nothing; use --save to keep its result")
-    spark = build_session(options.master)
-    result = job(spark, options.data, **({"out": options.out} if options.out else {}))
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
-        result = spark.read.parquet(options.save)
+        result = result.sparkSession.read.parquet(options.save)
     result.show(options.show, truncate=False)
 
 
