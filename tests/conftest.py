@@ -19,7 +19,8 @@ _SESSION_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", _SESSION_SETTINGS)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("local[4,2]", _SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
