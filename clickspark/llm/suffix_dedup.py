@@ -70,13 +70,13 @@ def remove_repeats(
 
     A character that a span covers in part goes whole, so texts stay valid. Null stays null.
     """
-    aliases = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
-    values = {name: docs[place] for place, name in enumerate(docs.columns)}
-    values[text_col] = F.col(text_col).isNotNull()
-    carried = [value.alias(aliases[name]) for name, value in values.items()]
-    cut = _cut(docs, carried, id_col, text_col, min_bytes, task_memory, whole_characters=True)
-    text = F.when(F.col(aliases[text_col]), F.col("cut.kept").cast("string"))
-    return cut.withColumn(aliases[text_col], text).select(*aliases.values()).toDF(*aliases)
+    aliases = [f"column_{place}" for place in range(len(docs.columns))]
+    id_col, text_col = (aliases[docs.columns.index(name)] for name in (id_col, text_col))
+    carried = [F.col(a).isNotNull().alias(a) if a == text_col else F.col(a) for a in aliases]
+    renamed = docs.toDF(*aliases)
+    cut = _cut(renamed, carried, id_col, text_col, min_bytes, task_memory, whole_characters=True)
+    text = F.when(F.col(text_col), F.col("cut.kept").cast("string"))
+    return cut.withColumn(text_col, text).select(*aliases).toDF(*docs.columns)
 
 
 def _cut(

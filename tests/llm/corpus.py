@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
-# Names that the operators use for their own working and result columns.
+# Names that the operators use for their own working and result columns, or for fields of those.
 CLASHING = (
     "id doc variant row node root key size copies shard score part carried home start label "
-    "weight cut fingerprint component_id value vector digest payload terms identity"
+    "weight cut fingerprint component_id value vector digest payload terms identity cut.kept"
 ).split()
 
 _SYLLABLES = "ka lo mi ter an és sh ion bü re da vo".split()
