@@ -6,11 +6,14 @@ say what becomes of nulls, empty texts and repeated rows. Extra columns pass thr
 stage, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.llm import mixing, queries, simhash, suffix_dedup
 from clickspark.llm.documents import read_corpus_table
+from clickspark.session import build_session
 from clickspark.sources.tables import write_table
 from clickspark.workspace import output_folder
 
@@ -58,3 +61,21 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="such as local[8]; omit under spark-submit")
+    parser.add_argument("--data", required=True, help="folder of the documents and labels")
+    parser.add_argument("--out", required=True, help="folder for the tables of the stages")
+    options = parser.parse_args()
+    spark = build_session(options.master)
+    run(spark, options.data, options.out)
+    for name, _ in STAGES:
+        stored = spark.read.parquet(f"{options.out}/{name}")
+        print(f"{name:24}{stored.count():>16,} rows")
+
+
+if __name__ == "__main__":
+    main()
