@@ -87,11 +87,24 @@ def mix_documents(
 ) -> DataFrame:
     """The rows that ``plan_mix`` takes, with all columns, each as often as it is taken.
 
-    The table is read twice and shuffled once, so ``size`` and ``quality`` must be deterministic.
+    The plan is reduced to one cut per source, which rows pass or fail where they lie. The table is
+    read again for that, so ``size`` and ``quality`` must be deterministic. Only repeats of the very
+    row at a cut are shuffled, to be counted off.
     """
-    rows = docs.select(*_facts(size, quality, id_col, source_col), packed_row())
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return _plan(rows, recipe).select("row", repeats).select("row.*")
+    facts = _facts(size, quality, id_col, source_col)
+    cuts = pin(_cuts(_plan(pin(docs.select(*facts)), recipe)))
+    rows = lookup(docs.select(*facts, packed_row()), cuts, "source")
+    place, first_out = F.struct(_race_key(recipe).alias("key"), "id"), F.col("first_out")
+    copies = F.col("epochs") + F.coalesce(place < first_out, F.lit(True)).cast("int")
+    mix = rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row")
+
+    splits_a_tie = F.col("ties_taken") > 0
+    if not cuts.where(splits_a_tie).isEmpty():
+        by_content = Window.partitionBy("source").orderBy(F.xxhash64(F.col("row").cast("string")))
+        tied = rows.where(splits_a_tie & (place == first_out))
+        tied = tied.withColumn("turn", F.row_number().over(by_content))
+        mix = mix.union(tied.where(F.col("turn") <= F.col("ties_taken")).select("row"))
+    return mix.select("row.*")
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -133,16 +146,21 @@ def _weigh(sizes: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     return ranked.withColumn("weight", F.get(F.lit([float(w) for w in weights]), turn))
 
 
+def _race_key(recipe: Recipe) -> Column:
+    """An exponential variate from a row's hash, divided by its quality. The smallest goes first."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "id", "size"), 64 - _MANTISSA_BITS)
+    quality = F.least(F.greatest("quality", F.lit(_LEAST_QUALITY)), F.lit(1 / _LEAST_QUALITY))
+    return -F.log((bits + 0.5) / 2**_MANTISSA_BITS) / quality
+
+
 def _plan(facts: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies``.
+    """Add ``source_size``, ``target``, ``epochs``, ``copies`` and a row's ``earlier_ties``.
 
     The prefix sum runs within narrow bands of the key's logarithm, and then over the bands. For
     any weights, no band expects over a quarter or so of one task's share of its source.
     """
     size, target, source_size = F.col("size"), F.col("target"), F.col("source_size")
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "id", size), 64 - _MANTISSA_BITS)
-    quality = F.least(F.greatest("quality", F.lit(_LEAST_QUALITY)), F.lit(1 / _LEAST_QUALITY))
-    key = -F.log((bits + 0.5) / 2**_MANTISSA_BITS) / quality
+    key = _race_key(recipe)
     level = F.floor(F.log2(key) * shuffle_partitions(facts.sparkSession)).alias("level")
     facts = facts.withColumns({"key": key, "band": F.struct("source", level)})
 
@@ -153,7 +171,21 @@ def _plan(facts: DataFrame, recipe: Recipe) -> DataFrame:
 
     in_band = Window.partitionBy("band").orderBy("key", "id")
     reached = F.col("before") + F.sum(size).over(in_band.rowsBetween(Window.unboundedPreceding, 0))
-    epochs = F.coalesce(F.floor(F.try_divide(target, source_size)), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide(target, source_size)), F.lit(0)).cast("int")
     rest = target - epochs * source_size
     fits = (rest > 0) & (reached - size / 2 <= rest)
-    return facts.join(bands, "band").withColumn("copies", (epochs + fits.cast("int")).cast("int"))
+    return facts.join(bands, "band").select(
+        "*",
+        epochs.alias("epochs"),
+        (epochs + fits.cast("int")).alias("copies"),
+        (F.row_number().over(in_band) - F.rank().over(in_band)).alias("earlier_ties"),
+    )
+
+
+def _cuts(planned: DataFrame) -> DataFrame:
+    """Per source its ``epochs``, and the key and id of the first row that does not fit, if any."""
+    loser = F.struct(
+        F.struct("key", "id").alias("first_out"), F.col("earlier_ties").alias("ties_taken")
+    )
+    first = F.min(F.when(F.col("copies") == F.col("epochs"), loser)).alias("cut")
+    return planned.groupBy("source", "epochs").agg(first).select("source", "epochs", "cut.*")

@@ -57,6 +57,19 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
+@pytest.mark.parametrize("limits", [{}, TINY_LIMITS])
+def test_a_cut_through_repeated_rows_takes_only_those_that_fit(spark, limits):
+    rows = [(doc_id, "one two", source) for doc_id, source in zip([1, None, 3, 4], SOURCES[5:])]
+    with settings(spark, limits):
+        mixed = mix_documents(documents(spark, rows * 10), Recipe([1], total=1.3, max_epochs=2))
+        assert Counter(row.doc_id for row in mixed.collect()) == {row[0]: 13 for row in rows}
+
+
+def test_texts_are_mixed_where_they_lie(spark, small_dir):
+    plan = final_plan(mix_documents(spark.read.parquet(f"{small_dir}/documents.parquet"), RECIPE))
+    assert plan.count("FileScan parquet") == 1 and "hashpartitioning" not in plan
+
+
 def test_a_budget_beyond_all_caps_takes_every_epoch_of_the_listed_sources(spark):
     plan = plan_mix(documents(spark, ROWS), Recipe({"hot": 1, None: 2}, total=9, max_epochs=3))
     assert all(r.copies == (3 if r.source in ("hot", None) else 0) for r in plan.collect())
