@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from clickspark.llm.arrays import flat_lists, list_array
 from clickspark.llm.documents import utf8
 from clickspark.llm.ngrams import indicators
-from clickspark.llm.tasks import Batches, Columns, chunks, map_batches
+from clickspark.llm.tasks import Batches, Columns, chunks, map_batches, prepare_session
 from clickspark.operators.joins import shuffled_lookup
-from clickspark.session import Limit, expose_to_workers, shuffle_partitions
+from clickspark.session import Limit, shuffle_partitions
 from clickspark.sources.tables import small_table, write_table
 from clickspark.workspace import pin
 
@@ -68,7 +68,7 @@ class QualityModel:
         return cls(np.frombuffer(ratios, np.float32), np.frombuffer(weights, np.float32), bias)
 
     def _scorer(self, docs: DataFrame) -> Callable[[Column], Column]:
-        expose_to_workers(docs.sparkSession)
+        prepare_session(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def score(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickspark.llm.documents import document_key, original_id, utf8
 from clickspark.llm.files import open_file, visible_files
 from clickspark.llm.postings import SHARD_SCHEMA, Shard
-from clickspark.llm.tasks import Batches, Columns, chunks, map_batches
+from clickspark.llm.tasks import Batches, Columns, full_chunks, map_batches
 from clickspark.llm.wand import ShardSearcher
 from clickspark.operators.ordering import top_per_group
 from clickspark.sources.folders import full_address, scratch_folder
@@ -131,10 +131,8 @@ def _with_floors(blocks: DataFrame, best: DataFrame | None, k: int) -> DataFrame
 
 
 def _invert(shard_bytes: int, batches: Batches) -> Columns:
-    for chunk in chunks(batches, "text", shard_bytes):
-        for start in range(0, chunk.num_rows, _MOST_TEXTS):
-            some = chunk.slice(start, _MOST_TEXTS)
-            yield Shard.build(some["doc"].to_numpy(), some["text"]).to_row()
+    for chunk in full_chunks(batches, "text", shard_bytes, _MOST_TEXTS):
+        yield Shard.build(chunk["doc"].to_numpy(), chunk["text"]).to_row()
 
 
 def _search(

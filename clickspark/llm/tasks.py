@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,11 +16,23 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Iterator[Sequence]
 
 _CHUNK_BYTES = 1 << 21
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Let workers import this package, and bound their batches unless the session already does.
+
+    Spark's default suits narrow rows. A batch of texts that large is held several times over for
+    each task, all of it outside the executor's heap.
+    """
+    expose_to_workers(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * _CHUNK_BYTES)
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Columns], schema: str) -> DataFrame:
     """Run ``step`` on each partition. It yields batches as plain columns in ``schema`` order."""
-    expose_to_workers(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -39,6 +51,18 @@ def chunks(batches: Batches, column: str, limit: int = _CHUNK_BYTES) -> Batches:
             yield batch[rows]
 
 
+def full_chunks(batches: Batches, column: str, limit: int, most_rows: int) -> Batches:
+    """Like ``chunks``, but filled across batches until ``limit`` or ``most_rows`` is reached."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        while len(full := next(chunks([rest[:most_rows]], column, limit))) < len(rest):
+            yield full
+            rest = rest[len(full) :]
+    if rest is not None:
+        yield rest
+
+
 def groups(batches: Batches, key: str) -> Batches:
     """One batch for each run of equal ``key`` values. The caller bounds the length of a run."""
     waiting: list[pa.RecordBatch] = []
