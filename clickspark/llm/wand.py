@@ -20,6 +20,8 @@ LONG_LISTS = 1024
 
 # Term scores are multiples of this, so their sums are exact and ties are ties in every shard.
 _GRID = 2.0**-32
+# Bounds are summed in single precision, with this margin above their rounding error.
+_MARGIN = 1.001
 
 
 class Hits(NamedTuple):
@@ -36,7 +38,6 @@ class _Stride(NamedTuple):
     docs: np.ndarray
     terms: np.ndarray
     impacts: np.ndarray
-    long_lists: np.ndarray
     long_impacts: np.ndarray
 
 
@@ -71,24 +72,21 @@ class ShardSearcher:
             inside = inside[(shard.texts[inside] - first).astype(np.uint16).argsort(kind="stable")]
             docs, numbers = shard.texts[inside] - first, long_number[terms[inside]]
             short = numbers < 0
-            present, columns = np.unique(numbers[~short], return_inverse=True)
             maxima = self._block_max[first // BLOCK : (first + STRIDE) // BLOCK]
-            matrix = np.zeros((len(maxima) * BLOCK, len(present)))
-            matrix[docs[~short], columns] = impacts[inside[~short]]
-            maxima[:, present] = matrix.reshape(len(maxima), BLOCK, len(present)).max(axis=1)
+            matrix = np.zeros((len(maxima) * BLOCK, len(self._long)))
+            matrix[docs[~short], numbers[~short]] = impacts[inside[~short]]
+            maxima[:] = matrix.reshape(len(maxima), BLOCK, len(self._long)).max(axis=1)
             postings = docs[short], terms[inside[short]], impacts[inside[short]]
-            self._strides.append(_Stride(*postings, present, matrix))
+            self._strides.append(_Stride(*postings, matrix))
 
     def search(self, queries: Shard, idf: np.ndarray, floors: np.ndarray, k: int) -> Hits:
         """Each query's ``k`` best documents among those that reach its floor; ties go by id."""
         asked = self._match_terms(queries, idf)
         long_idf, long_sizes = asked.idf[self._long], asked.sizes[self._long]
-        asks_long = np.zeros((len(self._long), asked.n_queries), np.uint8)
+        asks_long = np.zeros((asked.n_queries, len(self._long)), np.float32)
         askers = asked.queries[ranges(asked.starts[self._long], long_sizes)]
-        asks_long[np.arange(len(self._long)).repeat(long_sizes), askers] = 1
-        # Single precision is enough for bounds, given a margin above its rounding error.
-        ceilings = (1.001 * long_idf).astype(np.float32) * self._block_max
-        block_bounds = ceilings @ asks_long.astype(np.float32) + len(self._long) * _GRID
+        asks_long[askers, np.arange(len(self._long)).repeat(long_sizes)] = 1
+        block_bounds = _upper_bounds(self._block_max * long_idf, asks_long)
 
         best, found = np.repeat(np.maximum(floors, _GRID)[:, None], k, axis=1), []
         for number, stride in enumerate(self._strides):
@@ -98,12 +96,11 @@ class ShardSearcher:
             pivots = (by_block >= lacking).reshape(partial.shape)
             docs, live = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
             self.pairs_scored += len(docs) * len(live)
-            opened = _on_grid(stride.long_impacts[docs] * long_idf[stride.long_lists])
-            scores = asks_long[stride.long_lists].take(live, axis=1).astype(float).T @ opened.T
-            scores += partial.take(live, axis=1)[docs].T
 
-            rising = np.flatnonzero(scores.max(axis=1, initial=0) >= best[live, 0])
-            live, scores = live[rising], scores[rising]
+            opened, known = stride.long_impacts[docs] * long_idf, partial.take(live, axis=1)[docs]
+            rising = (known + _upper_bounds(opened, asks_long[live]) >= best[live, 0]).any(axis=0)
+            live = live[rising]
+            scores = asks_long[live] @ _on_grid(opened).T + known.T[rising]
             best[live] = np.partition(np.hstack([best[live], scores]), -k, axis=1)[:, -k:]
             row, column = np.nonzero(scores >= best[live, :1])
             found.append((live[row], number * STRIDE + docs[column], scores[row, column]))
@@ -125,19 +122,21 @@ class ShardSearcher:
 
 def _walk_short_lists(stride: _Stride, asked: _Asked) -> np.ndarray:
     """The part of each document's score for each query that the short lists give."""
-    wanted = np.flatnonzero(asked.sizes.take(stride.terms))
-    terms = stride.terms.take(wanted)
-    fanout = asked.sizes.take(terms)
-    posting = np.arange(len(wanted)).repeat(fanout)
-    places = (asked.starts.take(terms) - offsets_of(fanout)[:-1]).take(posting)
-    places += np.arange(len(posting))
-    cells = (stride.docs.take(wanted).astype(np.int64) * asked.n_queries).take(posting)
-    cells += asked.queries.take(places)
-    gains = _on_grid(stride.impacts.take(wanted) * asked.idf.take(terms)).take(posting)
+    fanout = asked.sizes.take(stride.terms)
+    wanted = np.flatnonzero(fanout)
+    terms, fanout = stride.terms.take(wanted), fanout.take(wanted).astype(np.int64)
+    cells = (stride.docs.take(wanted).astype(np.int64) * asked.n_queries).repeat(fanout)
+    cells += asked.queries.take(ranges(asked.starts.take(terms), fanout))
+    gains = _on_grid(stride.impacts.take(wanted) * asked.idf.take(terms)).repeat(fanout)
     size = len(stride.long_impacts) * asked.n_queries
     return np.bincount(cells, gains, size).reshape(-1, asked.n_queries)
 
 
+def _upper_bounds(term_scores: np.ndarray, asks: np.ndarray) -> np.ndarray:
+    """For each row of scores and each query, no less than the exact sum of the terms it asks."""
+    return (_MARGIN * (term_scores + _GRID)).astype(np.float32) @ asks.T
+
+
 def _on_grid(scores: np.ndarray) -> np.ndarray:
     scores /= _GRID
     np.ceil(scores, out=scores)
