@@ -24,7 +24,7 @@ from clickspark.sources.folders import full_address, scratch_folder
 from clickspark.sources.tables import write_table
 from clickspark.workspace import pin, shared_folder
 
-_QUERY_BLOCK_BYTES = 1 << 23
+_QUERY_BLOCK_BYTES = 1 << 24
 _MOST_TEXTS = 4096
 _FIRST_WAVE_SHARDS = 8
 _WAVE_GROWTH = 4
@@ -36,7 +36,7 @@ def build_index(
     folder: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    shard_bytes: int = 1 << 23,
+    shard_bytes: int = 1 << 24,
 ) -> DataFrame:
     """Index every whole text, store the index as Parquet, and return it with a row per shard.
 
