@@ -9,6 +9,7 @@
 Hashes only decide where bytes are compared, so the result is exact.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -32,6 +33,8 @@ from clickspark.workspace import output_folder, pin
 _KEY = ["doc", "variant"]
 _FREQUENT = 16
 _COMBINER_BYTES = 1 << 23
+_MEMORY_PER_SORTED_BYTE = 16
+_BYTES_WORTH_A_SHARD = 1 << 18
 _NO_POSITION = np.iinfo(np.int64).max
 _CUT_TYPE = "struct<spans: array<struct<start: long, stop: long>>, kept: binary>"
 
@@ -104,7 +107,7 @@ def _cut(
         "home long, bytes binary, doc long, variant int, start long",
     )
     shards = passages.withColumn("shard", F.coalesce("home", F.xxhash64("bytes")))
-    shards = shards.repartition(shuffle_partitions(spark), "shard")
+    shards = shards.repartition(_shard_count(shared, window, task_memory), "shard")
     distinct = shards.groupBy("shard", "bytes", F.col("home").isNull().alias("alone"))
     distinct = distinct.agg(F.min(F.struct(*_KEY, "start")).alias("first"))
     firsts = map_batches(
@@ -138,6 +141,16 @@ def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
     return counted.where(F.col("total") > 1).drop("total")
 
 
+def _shard_count(shared: DataFrame, window: int, task_memory: int) -> int:
+    """Enough shards that each can be sorted in memory, even if no two pieces join or are equal.
+
+    The time that a byte takes to sort rises with the size of its shard, steeply once it spills.
+    """
+    n_bytes = shared.agg(F.sum(F.col("stop") - F.col("start") + window - 1)).first()[0] or 0
+    shard_bytes = max(_BYTES_WORTH_A_SHARD, task_memory // _MEMORY_PER_SORTED_BYTE)
+    return max(shuffle_partitions(shared.sparkSession), math.ceil(n_bytes / shard_bytes))
+
+
 def _anchored_pieces(window: int, batches: Batches) -> Columns:
     """If an anchor is frequent within one chunk, one piece says so and the rest scatter."""
     for chunk in chunks(batches, "text"):

@@ -1,14 +1,17 @@
 """Every stage of the corpus pipeline acts on what the one before it kept."""
 
+import re
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.brute_force import all_pairs_groups, by_all_windows
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
+from tests.support import final_plan, settings
 
 STAGES = dict(corpus_pipeline.STAGES)
 COPY, QUOTER, JUNK = 10**6, 10**6 + 1, 10**6 + 2
@@ -74,3 +77,14 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, small_dir, name):
     assert ids and ids <= {doc_id for doc_id, _ in odd_rows()}
     assert result.dtypes == docs.dtypes or name == "bpe_encoding"
     assert STAGES[name](spark, documents(spark, []), small_dir).collect() == []
+
+
+def test_passages_are_sorted_in_more_shards_than_a_narrow_session_has(spark):
+    # Made-up copies of one long text, whose pieces add up to more than one shard may hold.
+    text = prose(1, 4000)
+    docs = documents(spark, [(n, text) for n in range(5_000_000 // len(text))])
+    docs = docs.select("doc_id", "text", F.length("text").alias("n_chars"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        shortened = STAGES["suffix_array_dedup"](spark, docs, "")
+        assert re.search(r"hashpartitioning\(shard#\w+, [2-9]\)", final_plan(shortened))
+        assert [row.doc_id for row in shortened.collect() if row.text] == [0]
