@@ -3,6 +3,7 @@
 import gc
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from clickspark.llm.induced_sort import SuffixSorter
 from clickspark.llm.spill import Tape
 from clickspark.llm.suffix_dedup import find_repeats, remove_repeats
+from clickspark.session import shuffle_partitions
 from tests.llm.brute_force import by_all_windows
 from tests.llm.corpus import as_tuples, documents, odd_rows, prose
 from tests.support import final_plan
@@ -92,3 +94,12 @@ def test_both_passes_over_the_texts_share_one_shuffle(spark, small_dir):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert find_repeats(documents(spark, [])).collect() == []
+
+
+def test_the_number_of_shards_follows_the_repeated_bytes(spark):
+    rows = [(n, prose(n // 2, 1000)) for n in range(100)]
+    cut = find_repeats(documents(spark, rows), task_memory=1 << 22)
+    (shards,) = re.findall(r"hashpartitioning\(shard#\w+, (\d+)\)", final_plan(cut))
+    assert int(shards) > shuffle_partitions(spark)
+    spans = [(i, n, [list(span) for span in spans], kept) for i, n, spans, kept in cut.collect()]
+    assert as_tuples(spans) == by_all_windows(rows, 100)
