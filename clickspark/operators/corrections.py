@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.clicks import all_present
 from clickspark.operators.features import APP_CHANNELS, IP_FEATURES, channels_per_app
 from clickspark.operators.group_stats import add_group_stats
-from clickspark.operators.joins import lookup, matching, not_matching
+from clickspark.operators.joins import lookup, mark_possible_matches, matching, not_matching
 from clickspark.operators.ordering import top_per_group
 from clickspark.schema import LABEL
 from clickspark.workspace import pin
@@ -23,6 +23,15 @@ class Changes:
     old: DataFrame
 
 
+@dataclass(frozen=True)
+class Revision:
+    """The ``changed`` rows of a table, ``n_recomputed`` of them anew, and the ``whole`` result."""
+
+    changed: DataFrame
+    whole: DataFrame
+    n_recomputed: int
+
+
 def unrevised(rows: DataFrame) -> DataFrame:
     """Add the empty ``update_no`` of rows that no update has touched yet."""
     return rows.withColumn("update_no", F.lit(None).cast("bigint"))
@@ -59,10 +68,10 @@ def dimension_totals(clicks: DataFrame, dimensions: Sequence[str], sign: int = 1
     )
 
 
-def revised_features(stored: DataFrame, changes: Changes) -> DataFrame:
+def revised_features(stored: DataFrame, changes: Changes) -> Revision:
     """The rows of a feature table that ``changes`` can affect, with their new values.
 
-    Only the clicks of ips that lost or gained a version are shuffled and recomputed. Of the
+    The clicks of ips that lost or gained a version, or that hash like one, are recomputed. Of the
     others, those whose app now has another number of channels are patched where they are.
     """
     own = changes.new.columns
@@ -71,11 +80,16 @@ def revised_features(stored: DataFrame, changes: Changes) -> DataFrame:
     apps = channels_per_app(kept.select(*own).unionByName(changes.new))
     apps = pin(apps.withColumnRenamed(APP_CHANNELS.name, "_channels"))
 
-    kept = lookup(lookup(kept, apps, "app"), ips.distinct().withColumn("_stale", F.lit(1)), "ip")
-    stale = kept.where(all_present(["_stale"])).select(*own, "_channels")
+    kept = mark_possible_matches(lookup(kept, apps, "app"), ips, ["ip"], "_stale")
+    stale = kept.where(F.col("_stale")).select(*own, "_channels")
     stale = stale.unionByName(lookup(changes.new, apps, "app"))
-    rebuilt = add_group_stats(pin(stale), IP_FEATURES, "row_no")
+    n_stale = stale.count()
+    rebuilt = add_group_stats(stale, IP_FEATURES, "row_no", n_rows=n_stale)
+
+    def with_patched(rows: DataFrame) -> DataFrame:
+        revised = rebuilt.unionByName(rows.drop("_stale", APP_CHANNELS.name))
+        return revised.withColumnRenamed("_channels", APP_CHANNELS.name).select(*stored.columns)
+
+    others = kept.where(~F.col("_stale"))
     moved = ~F.col("_channels").eqNullSafe(F.col(APP_CHANNELS.name))
-    patched = kept.where(F.col("_stale").isNull() & moved).drop("_stale", APP_CHANNELS.name)
-    revised = rebuilt.unionByName(patched).withColumnRenamed("_channels", APP_CHANNELS.name)
-    return revised.select(*stored.columns)
+    return Revision(with_patched(others.where(moved)), with_patched(others), n_stale)

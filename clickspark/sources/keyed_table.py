@@ -19,6 +19,7 @@ from clickspark.sources.tables import write_table
 _BUCKET = "key_bucket"
 _LEAST_BUCKETS = 8
 _GROWTH_BEFORE_REHASH = 4
+_MOST_FILES_PER_TASK = 32
 
 
 class _Layer(NamedTuple):
@@ -71,7 +72,14 @@ class KeyedTable:
     def create(self, rows: DataFrame, expected_rows: int = 0) -> None:
         """Store ``rows`` as version 0, unless the table exists. Its size spares a later rehash."""
         if not self.next_version():
-            self._commit(self._blank(rows, expected_rows), rows, 0)
+            self._commit(self._blank(rows, expected_rows), rows, 0, expected_rows)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Store a new version of about the same size that holds only ``rows``."""
+        before = self._version()
+        n_rows = _stored_rows(before)
+        blank = self._blank(rows, n_rows)._replace(schema=before.schema)
+        self._commit(blank, rows, self.next_version(), n_rows)
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that the table held before a version was written.
@@ -103,9 +111,9 @@ class KeyedTable:
         count = max(_LEAST_BUCKETS, math.ceil(n_rows / Limit.BUCKET_ROWS.of(self.spark)))
         return _Version(like.schema, [[] for _ in range(count)])
 
-    def _commit(self, version: _Version, rows: DataFrame, number: int) -> None:
-        self._add_layer(version, rows, number)
-        roomier = self._blank(rows, sum(layer.rows for each in version.buckets for layer in each))
+    def _commit(self, version: _Version, rows: DataFrame, number: int, n_rows: int = 0) -> None:
+        self._add_layer(version, rows, number, n_rows)
+        roomier = self._blank(rows, _stored_rows(version))
         if len(roomier.buckets) >= _GROWTH_BEFORE_REHASH * len(version.buckets):
             everything = self._merge(version, range(len(version.buckets)))
             version = version._replace(buckets=roomier.buckets)
@@ -134,10 +142,13 @@ class KeyedTable:
         keys = (F.col(key).cast(version.schema[key].dataType) for key in self.keys)
         return F.pmod(F.xxhash64(*keys), F.lit(len(version.buckets))).alias(_BUCKET)
 
-    def _add_layer(self, version: _Version, rows: DataFrame, number: int) -> None:
+    def _add_layer(self, version: _Version, rows: DataFrame, number: int, n_rows: int = 0) -> None:
+        """Rows are gathered by bucket only where that is needed to avoid many tiny files."""
         folder = f"data/{number:012d}-{uuid.uuid4().hex[:8]}"
         placed = rows.select(*version.schema.names, self._bucket(version))
-        written = write_table(placed.hint("rebalance", _BUCKET), f"{self.path}/{folder}", [_BUCKET])
+        if n_rows <= Limit.TASK_ROWS.of(self.spark) or len(version.buckets) > _MOST_FILES_PER_TASK:
+            placed = placed.hint("rebalance", _BUCKET)
+        written = write_table(placed, f"{self.path}/{folder}", [_BUCKET])
         for bucket, count in written.groupBy(_BUCKET).count().collect():
             version.buckets[bucket].append(_Layer(f"{folder}/{_BUCKET}={bucket}", count))
 
@@ -161,5 +172,9 @@ class KeyedTable:
         return settled.unionByName(bases.join(replaced, keys, "left_anti")).unionByName(newest)
 
 
+def _stored_rows(version: _Version) -> int:
+    return sum(layer.rows for layers in version.buckets for layer in layers)
+
+
 def _pending_rows(buckets: Iterable[list[_Layer]]) -> int:
     return sum(layer.rows for layers in buckets for layer in layers[1:])

@@ -19,6 +19,7 @@ from clickspark.operators.corrections import (
 from clickspark.operators.features import add_time_parts
 from clickspark.operators.joins import matching
 from clickspark.schema import BASE_INPUTS, CODES, LABEL
+from clickspark.session import Limit
 from clickspark.sources.keyed_table import KeyedTable
 from clickspark.workspace import pin
 
@@ -31,10 +32,17 @@ def merge_updates(log: KeyedTable, updates: DataFrame) -> None:
 
 
 def refresh_features(table: KeyedTable, updates: DataFrame) -> None:
-    """Bring a stored feature table to what a full rebuild on the corrected log would give."""
+    """Bring a stored feature table to what a full rebuild on the corrected log would give.
+
+    If too many clicks change to be kept beside the table, it is written once with them in place.
+    """
     stored = table.read()
     clicks = stored.select("row_no", "update_no", *BASE_INPUTS, LABEL)
-    table.upsert(revised_features(stored, find_changes(clicks, add_time_parts(updates))))
+    revision = revised_features(stored, find_changes(clicks, add_time_parts(updates)))
+    if revision.n_recomputed > Limit.BROADCAST_ROWS.of(table.spark):
+        table.overwrite(revision.whole)
+    else:
+        table.upsert(revision.changed)
 
 
 @dataclass(frozen=True)

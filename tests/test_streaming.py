@@ -120,3 +120,13 @@ def test_a_refresh_rewrites_only_the_affected_clicks(spark, tmp_path):
         for folder in sorted((tmp_path / "features" / "data").iterdir())[1:]
     ]
     assert written == [[1, 2, 3, 4], []]
+
+
+def test_a_large_refresh_writes_every_click_once(spark, odd_dir, odd_clicks, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["row_no"])
+    with settings(spark, {Limit.BROADCAST_ROWS: 30, "spark.clickspark.taskRows": 500}):
+        table.create(unrevised(feature_table(odd_clicks)), odd_clicks.count())
+        maintenance.refresh_features(table, read_table(spark, odd_dir, "click_updates"))
+    assert len(list((tmp_path / "data").iterdir())) == 2
+    expected = run_sql(incremental_sql.CORRECTED_FEATURE_TABLE, odd_dir)
+    assert_same_rows(table.read().drop("update_no"), expected)
