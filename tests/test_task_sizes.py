@@ -35,3 +35,9 @@ def test_group_features_get_a_task_per_hundred_clicks(spark, odd_dir, capsys, mo
     monkeypatch.setattr(features, "write_table", lambda rows, path: rows)
     job(spark, odd_dir).explain()
     assert tasks_by("ip", capsys.readouterr().out) >= 15
+
+
+def test_running_sums_get_a_task_per_hundred_rows(spark, tiny_limits):
+    summed = ordering.running_sums(spark.range(2000), [], ["id"], seen=F.lit(1))
+    assert tasks_by(ordering.SLICE, final_plan(summed)) == 20
+    assert sorted(summed.collect()) == [(no, no + 1, 2000) for no in range(2000)]
