@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, final_plan, run_sql, settings
 FEATURE_JOBS = [
     features.past_only_features,
     features.click_feature_table,
+    features.narrow_feature_table,
 ]
 
 
