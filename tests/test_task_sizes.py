@@ -13,6 +13,7 @@ FEATURE_JOBS = [
     features.past_only_features,
     features.click_feature_table,
     features.narrow_feature_table,
+    features.conversion_by_feature_band,
 ]
 
 
