@@ -14,6 +14,7 @@ FEATURE_JOBS = [
     features.click_feature_table,
     features.narrow_feature_table,
     features.conversion_by_feature_band,
+    features.test_features_with_history,
 ]
 
 
