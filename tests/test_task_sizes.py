@@ -16,6 +16,7 @@ FEATURE_JOBS = [
     features.conversion_by_feature_band,
     features.test_features_with_history,
     features.narrow_count_overflow,
+    features.time_spread_features,
 ]
 
 
