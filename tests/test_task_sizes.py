@@ -17,6 +17,7 @@ FEATURE_JOBS = [
     features.test_features_with_history,
     features.narrow_count_overflow,
     features.time_spread_features,
+    features.distinct_count_features,
 ]
 
 
