@@ -18,6 +18,7 @@ FEATURE_JOBS = [
     features.narrow_count_overflow,
     features.time_spread_features,
     features.distinct_count_features,
+    features.running_count_features,
 ]
 
 
