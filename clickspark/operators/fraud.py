@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.clicks import all_present, class_counts, is_download, is_labelled
 from clickspark.functions.times import hour_number
-from clickspark.operators.joins import lookup
+from clickspark.operators.joins import is_among, lookup
+from clickspark.operators.ordering import SliceSample, deal, slice_rows
 from clickspark.schema import LABEL
 
 _TRAITS = ("app", "channel", "device", "hour")
@@ -14,12 +15,27 @@ _TRAITS = ("app", "channel", "device", "hour")
 def ip_profiles(clicks: DataFrame) -> DataFrame:
     """One row per ip: volume, downloads, variety, busiest clock hour and first and last click.
 
-    Clicks are counted per ip and trait value first, which spreads a busy ip over many reducers.
+    Most ips have too few clicks to add up before a shuffle, so they are dealt to tasks of bounded
+    size and profiled there. The clicks of a busy ip are counted per trait value where they lie.
     """
+    clicks = clicks.where(all_present(["ip"]))
+    n_rows = clicks.count()
+    if n_rows <= slice_rows(clicks.sparkSession, n_rows):
+        return _profiles(clicks)
+    is_busy = is_among("ip", SliceSample.of(clicks.select("ip"), n_rows).busy_keys("ip"))
+    quiet = deal(clicks.where(~is_busy), n_rows, "ip")
+    return _profiles(quiet).unionByName(_profiles(clicks.where(is_busy)))
+
+
+def _profiles(clicks: DataFrame) -> DataFrame:
+    entries = (
+        F.struct(F.lit(trait).alias("trait"), F.col(trait).cast("bigint").alias("value"))
+        for trait in _TRAITS
+    )
+    # Unlike ``unpivot``, ``inline`` lets Spark see that rows are still partitioned by ip.
     traits = (
-        clicks.where(all_present(["ip"]))
-        .withColumn("hour", hour_number(F.col("click_time")))
-        .unpivot(["ip", "click_time", LABEL], _TRAITS, "trait", "value")
+        clicks.withColumn("hour", hour_number(F.col("click_time")))
+        .select("ip", "click_time", LABEL, F.inline(F.array(*entries)))
         .groupBy("ip", "trait", "value")
         .agg(
             F.count("*").alias("rows"),

@@ -49,3 +49,9 @@ def test_running_sums_get_a_task_per_hundred_rows(spark, tiny_limits):
     summed = ordering.running_sums(spark.range(2000), [], ["id"], seen=F.lit(1))
     assert tasks_by(ordering.SLICE, final_plan(summed)) == 20
     assert sorted(summed.collect()) == [(no, no + 1, 2000) for no in range(2000)]
+
+
+def test_ip_profiles_get_a_task_per_hundred_clicks(spark, odd_dir, tiny_limits):
+    profiles = reports.ip_behaviour_profile(spark, odd_dir)
+    assert tasks_by("ip", final_plan(profiles)) > 10
+    assert_same_rows(profiles, run_sql(reports_sql.IP_PROFILES, odd_dir))
