@@ -7,11 +7,13 @@ is a pivot, and only for pivots are the long lists opened and the score complete
 instructions, all queries advance by a stride of documents at a time.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from clickspark.llm.arrays import offsets_of, ranges
+from clickspark.llm.arrays import binary_array, flat_bytes, offsets_of
 from clickspark.llm.postings import Shard
 
 BLOCK = 8
@@ -33,22 +35,35 @@ class Hits(NamedTuple):
 
 
 class _Stride(NamedTuple):
-    """Some consecutive documents: their postings in short lists, and a matrix of the long ones."""
+    """Some consecutive documents: their postings in short lists, and a matrix of the long ones.
 
-    docs: np.ndarray
+    A document's postings lie between two ``offsets``.
+    """
+
+    offsets: np.ndarray
     terms: np.ndarray
     impacts: np.ndarray
     long_impacts: np.ndarray
 
 
 class _Asked(NamedTuple):
-    """For each term of the shard, the start and size of its list of ``queries``, and its idf."""
+    """The packed list of ``queries`` and the idf of each term of a block.
+
+    ``places`` says where each term of the shard is among them, or holds -1.
+    """
 
     n_queries: int
-    queries: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
+    queries: pa.Array
     idf: np.ndarray
+    places: np.ndarray
+
+    def lists(self, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which of the terms are asked, their idf, their queries end to end, and the offsets."""
+        places, number = self.places.take(terms), np.min_scalar_type(self.n_queries)
+        wanted = np.flatnonzero(places >= 0)
+        places = places.take(wanted)
+        data, offsets = flat_bytes(self.queries.take(places))
+        return wanted, self.idf.take(places), data.view(number), offsets // number.itemsize
 
 
 class ShardSearcher:
@@ -76,16 +91,18 @@ class ShardSearcher:
             matrix = np.zeros((len(maxima) * BLOCK, len(self._long)))
             matrix[docs[~short], numbers[~short]] = impacts[inside[~short]]
             maxima[:] = matrix.reshape(len(maxima), BLOCK, len(self._long)).max(axis=1)
-            postings = docs[short], terms[inside[short]], impacts[inside[short]]
+            offsets = docs[short].searchsorted(np.arange(len(matrix) + 1))
+            postings = offsets, terms[inside[short]], impacts[inside[short]]
             self._strides.append(_Stride(*postings, matrix))
 
     def search(self, queries: Shard, idf: np.ndarray, floors: np.ndarray, k: int) -> Hits:
         """Each query's ``k`` best documents among those that reach its floor; ties go by id."""
         asked = self._match_terms(queries, idf)
-        long_idf, long_sizes = asked.idf[self._long], asked.sizes[self._long]
+        wanted, wanted_idf, askers, offsets = asked.lists(self._long)
+        long_idf = np.zeros(len(self._long))
+        long_idf[wanted] = wanted_idf
         asks_long = np.zeros((asked.n_queries, len(self._long)), np.float32)
-        askers = asked.queries[ranges(asked.starts[self._long], long_sizes)]
-        asks_long[askers, np.arange(len(self._long)).repeat(long_sizes)] = 1
+        asks_long[askers, wanted.repeat(np.diff(offsets))] = 1
         block_bounds = _upper_bounds(self._block_max * long_idf, asks_long)
 
         best, found = np.repeat(np.maximum(floors, _GRID)[:, None], k, axis=1), []
@@ -113,23 +130,25 @@ class ShardSearcher:
         places = self._shard.terms.searchsorted(queries.terms)
         shared = np.flatnonzero(places < len(self._shard.terms))
         shared = shared[self._shard.terms[places[shared]] == queries.terms[shared]]
-        columns = offsets_of(queries.list_sizes), queries.list_sizes, idf
-        matched = [np.zeros(len(self._shard.terms), column.dtype) for column in columns]
-        for target, column in zip(matched, columns):
-            target[places[shared]] = column[shared]
-        return _Asked(len(queries.ids), queries.texts, *matched)
+        among_asked = np.full(len(self._shard.terms), -1, np.int32)
+        among_asked[places[shared]] = shared
+        askers = queries.texts.astype(np.min_scalar_type(len(queries.ids)))
+        lists = binary_array(askers, askers.itemsize * offsets_of(queries.list_sizes))
+        return _Asked(len(queries.ids), lists, idf, among_asked)
 
 
 def _walk_short_lists(stride: _Stride, asked: _Asked) -> np.ndarray:
-    """The part of each document's score for each query that the short lists give."""
-    fanout = asked.sizes.take(stride.terms)
-    wanted = np.flatnonzero(fanout)
-    terms, fanout = stride.terms.take(wanted), fanout.take(wanted).astype(np.int64)
-    cells = (stride.docs.take(wanted).astype(np.int64) * asked.n_queries).repeat(fanout)
-    cells += asked.queries.take(ranges(asked.starts.take(terms), fanout))
-    gains = _on_grid(stride.impacts.take(wanted) * asked.idf.take(terms)).repeat(fanout)
-    size = len(stride.long_impacts) * asked.n_queries
-    return np.bincount(cells, gains, size).reshape(-1, asked.n_queries)
+    """The part of each document's score for each query that the short lists give.
+
+    Documents are summed one by one, so that their scores stay in the processor's cache.
+    """
+    wanted, idf, queries, offsets = asked.lists(stride.terms)
+    gains, fanout = _on_grid(stride.impacts.take(wanted) * idf), np.diff(offsets)
+    scores = np.empty((len(stride.long_impacts), asked.n_queries))
+    for line, (first, end) in zip(scores, pairwise(wanted.searchsorted(stride.offsets).tolist())):
+        amounts = gains[first:end].repeat(fanout[first:end])
+        line[:] = np.bincount(queries[offsets[first] : offsets[end]], amounts, len(line))
+    return scores
 
 
 def _upper_bounds(term_scores: np.ndarray, asks: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Pruned, sharded search against scoring every document."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -44,3 +46,18 @@ def test_most_documents_are_never_scored():
 def test_nothing_to_search_gives_no_hits(spark, tmp_path, rows, queries):
     index = build_index(documents(spark, rows), str(tmp_path))
     assert top_k(index, asked(spark, queries)).collect() == []
+
+
+def test_memory_does_not_follow_the_matches_of_a_whole_stride():
+    # Made-up texts: groups of four documents share fifty rare terms, and every query asks for all.
+    texts = [" ".join(f"g{n // 4}t{term}" for term in range(50)) for n in range(128)]
+    searcher = ShardSearcher(Shard.build(np.arange(128), pa.array(texts)), 50, 1.2, 0.75)
+    queries = Shard.build(np.arange(300), pa.array([" ".join(texts[::4])] * 300))
+    tracemalloc.start()
+    try:
+        hits = searcher.search(queries, np.ones(len(queries.terms)), np.zeros(300), k=2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert hits.doc.tolist() == [0, 1] * 300 and hits.score == pytest.approx(50)
+    assert peak < 6 * 128 * 50 * 300
