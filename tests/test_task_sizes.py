@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickspark.operators import ordering
+from clickspark.operators.features import add_features
 from clickspark.plans import features, reports, reports_sql
+from clickspark.session import Limit
 from tests.support import assert_same_rows, final_plan, run_sql, settings
 
 FEATURE_JOBS = [
@@ -55,3 +57,26 @@ def test_ip_profiles_get_a_task_per_hundred_clicks(spark, odd_dir, tiny_limits):
     profiles = reports.ip_behaviour_profile(spark, odd_dir)
     assert tasks_by("ip", final_plan(profiles)) > 10
     assert_same_rows(profiles, run_sql(reports_sql.IP_PROFILES, odd_dir))
+
+
+def test_slices_of_a_busy_ip_never_share_a_task(spark, odd_clicks):
+    with settings(spark, {Limit.SLICE_ROWS: 30, Limit.TASK_ROWS: 30}):
+        placed = add_features(odd_clicks.withColumn("ip", F.col("row_no") % 1))
+        sizes = placed.groupBy(F.spark_partition_id()).agg(F.count("x_osc")).collect()
+    assert [size for _, size in sizes] == [30] * 50
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.click_feature_table,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_slices_go_to_their_tasks_by_number(spark, odd_dir, capsys, monkeypatch, job):
+    monkeypatch.setattr(features, "write_table", lambda rows, path: rows)
+    monkeypatch.setattr(features.feature_checks, "drift", lambda train, *others: train)
+    with settings(spark, {Limit.SLICE_ROWS: 25}):
+        job(spark, odd_dir).explain()
+    windows, dealt, _ = capsys.readouterr().out.partition("Exchange shufflepartitionidpassthrough")
+    assert dealt and "hashpartitioning(ip#" not in windows
