@@ -71,6 +71,7 @@ def test_slices_of_a_busy_ip_never_share_a_task(spark, odd_clicks):
     [
         features.click_feature_table,
         features.narrow_feature_table,
+        features.feature_drift_report,
     ],
     ids=lambda job: job.__name__,
 )
