@@ -1,6 +1,8 @@
 """Click counts over an unbounded stream. There is no watermark, so no late click is dropped."""
 
 from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,8 +10,8 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.clicks import all_present, is_download, sums_of
 from clickspark.operators.features import add_time_parts, features_measuring
-from clickspark.operators.group_stats import Measure, add_group_stats
-from clickspark.operators.joins import lookup, matching
+from clickspark.operators.group_stats import GroupStat, Measure, add_group_stats
+from clickspark.operators.joins import matching
 from clickspark.session import expose_to_workers
 from clickspark.sources.keyed_table import KeyedTable
 from clickspark.sources.tables import write_table
@@ -45,29 +47,40 @@ def ip_distinct_counts(clicks: DataFrame) -> DataFrame:
 def number_batch(counters: KeyedTable, path: str, clicks: DataFrame, batch: int) -> None:
     """Store the running counts of a batch that follows all earlier ones in ``row_no`` order.
 
-    A click's count is its count within the batch plus its group's stored counter. Keyed state
-    would pass all clicks of a busy ip through one task; this way they are sliced as in a table.
+    Stored counters join the batch as rows that come first and weigh as many clicks as they counted,
+    so the clicks are shuffled once. Keyed state would pass all clicks of a busy ip through one
+    task; this way they are sliced as in a table.
     """
     features = features_measuring(Measure.OTHER_ROWS)
-    groups = {
-        f.name: F.when(all_present(f.keys), F.concat_ws(",", F.lit(f.name), *f.keys))
-        for f in features
-    }
-    arrived = clicks.select(F.explode(F.array(*groups.values())).alias("group")).dropna()
-    arrived = pin(arrived.groupBy("group").agg(F.count("*").alias("clicks")))
+    arrived = pin(reduce(DataFrame.union, (_as_counters(clicks, f) for f in features)))
     stored = counters.read(before=batch, near=arrived) if batch else arrived.limit(0)
     earlier = pin(matching(stored, arrived, ["group"]))
 
-    rows = clicks
-    for name, group in groups.items():
-        rows = lookup(rows.withColumn("group", group), earlier, "group")
-        rows = rows.withColumnRenamed("clicks", f"earlier_{name}")
-    numbered = add_group_stats(rows, features, "row_no", source=clicks)
-    totals = ((F.col(n) + F.coalesce(f"earlier_{n}", F.lit(0))).alias(n) for n in groups)
-    write_table(numbered.select("row_no", *totals), f"{path}/batch={batch}")
+    totals = [replace(f, measure=Measure.TOTAL, column=f"_weight_{f.name}") for f in features]
+    rows = clicks.withColumns({"_is_click": F.lit(True)} | {t.column: F.lit(1) for t in totals})
+    if batch:
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        rows = stack(rows, pin(reduce(stack, (_as_rows(earlier, t, clicks) for t in totals))))
+    numbered = add_group_stats(rows, totals, "row_no").where(F.col("_is_click"))
+    counts = ((F.col(total.name) - 1).alias(total.name) for total in totals)
+    write_table(numbered.select("row_no", *counts), f"{path}/batch={batch}")
     counters.upsert(arrived.unionByName(earlier).groupBy("group").agg(*sums_of("clicks")), batch)
 
 
+def _as_counters(clicks: DataFrame, stat: GroupStat) -> DataFrame:
+    """The ``clicks`` of each ``group``, named by the statistic and the values of its keys."""
+    counts = clicks.where(all_present(stat.keys)).groupBy(*stat.keys).count()
+    group = F.concat_ws(",", F.lit(stat.name), *stat.keys)
+    return counts.select(group.alias("group"), F.col("count").alias("clicks"))
+
+
+def _as_rows(counters: DataFrame, stat: GroupStat, like: DataFrame) -> DataFrame:
+    """The counters of one statistic with its keys as columns again, and their clicks as weights."""
+    parts = F.split("group", ",")
+    keys = (parts[no].cast(like.schema[k].dataType).alias(k) for no, k in enumerate(stat.keys, 1))
+    return counters.where(parts[0] == stat.name).select(*keys, F.col("clicks").alias(stat.column))
+
+
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out repeats before the shuffle, which streaming ``dropDuplicates`` does not do."""
     for batch in batches:

@@ -16,12 +16,12 @@ from clickspark.session import Limit
 from clickspark.sources.keyed_table import KeyedTable
 from clickspark.sources.staging import StagingArea
 from clickspark.sources.tables import read_table, small_table
-from clickspark.streaming import maintenance
+from clickspark.streaming import counters, maintenance
 from clickspark.streaming.inbox import Inbox, catch_up
 from clickspark.streaming.sinks import for_each_batch
 from clickspark.workspace import concurrently
 from tests.made_up_tables import odd_tables, write_tables
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, final_plan, run_sql, settings
 
 INCREMENTAL = [name for name, job in JOBS.items() if job.__module__ == incremental.__name__]
 
@@ -130,3 +130,16 @@ def test_a_large_refresh_writes_every_click_once(spark, odd_dir, odd_clicks, tmp
     assert len(list((tmp_path / "data").iterdir())) == 2
     expected = run_sql(incremental_sql.CORRECTED_FEATURE_TABLE, odd_dir)
     assert_same_rows(table.read().drop("update_no"), expected)
+
+
+def test_stored_counters_reach_the_clicks_without_a_join(spark, tmp_path, monkeypatch):
+    stored, written = KeyedTable(spark, str(tmp_path), ["group"]), []
+    monkeypatch.setattr(counters, "write_table", lambda rows, path: written.append(rows))
+    first = [(1, -7, 1, 2), (2, -7, 1, None), (3, None, 1, 2)]
+    second = [(7, -7, 1, 2), (4, -7, 1, 2), (5, None, 1, 2), (6, -7, None, 2), (8, 9, 1, 2)]
+    for batch, rows in enumerate([first, second]):
+        clicks = small_table(spark, rows, schema_of(["row_no", "ip", "device", "os"]))
+        counters.number_batch(stored, str(tmp_path), clicks, batch)
+    assert "Join" not in final_plan(written[1])
+    expected = [(4, 2, 1), (5, None, None), (6, 3, None), (7, 4, 2), (8, 0, 0)]
+    assert sorted(written[1].select("row_no", "x_osc", "x_appc").collect()) == expected
