@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickspark.functions.clicks import class_counts, is_labelled, sums_of
-from clickspark.operators.joins import lookup
+from clickspark.functions.clicks import all_present, class_counts, is_labelled, sums_of
+from clickspark.operators.joins import lookup, mark_possible_matches
 from clickspark.schema import LABEL
 from clickspark.workspace import pin
 
@@ -73,7 +73,7 @@ def refined_rates(
     are non-null and the group has ``min_rows`` training rows. Otherwise it keeps its score.
 
     The groups form a tree. In its own round a group scores all of its clicks, and afterwards
-    those that no child group took over, so every round follows from one roll-up.
+    those that no child group took over, so every round follows from the groups' counts.
     """
     groups = _large_groups(train, valid, columns, min_rows)
     counts = [name for name in groups.columns if name != "path"]
@@ -107,7 +107,11 @@ def refined_rates(
 def _large_groups(
     train: DataFrame, valid: DataFrame, columns: Sequence[str], min_rows: int
 ) -> DataFrame:
-    """Class counts of both sides for all clicks and for each large group, keyed by its values."""
+    """Class counts of both sides for all clicks and for each large group, keyed by its values.
+
+    Only a large group can have large parts, so each level leaves out the clicks of small ones. The
+    few small groups that slip through that filter do so whole, and fail the count again.
+    """
     train, valid = (
         log.where(is_labelled()).select(*columns, (2 * side_no + F.col(LABEL)).alias("kind"))
         for side_no, log in enumerate((train, valid))
@@ -117,18 +121,15 @@ def _large_groups(
         for side_no, side in enumerate(_SIDES)
         for name, label in _CLASSES.items()
     }
-    groups = (
-        train.unionByName(valid)
-        .rollup(*columns)
-        .agg(
-            (len(columns) - F.bit_count(F.grouping_id())).alias("depth"),
-            *(count.alias(name) for name, count in counts.items()),
-        )
-    )
-    large = F.col("train_positives") + F.col("train_negatives") >= min_rows
-    return (
-        groups.where(large | (F.col("depth") == 0))
-        .withColumn("path", F.array_compact(F.array(*columns)))
-        .where(F.size("path") == F.col("depth"))
-        .select("path", *counts)
-    )
+    clicks = train.unionByName(valid)
+    totals = [count.alias(name) for name, count in counts.items()]
+    is_large = F.col("train_positives") + F.col("train_negatives") >= min_rows
+    groups, level = clicks.agg(F.array().alias("path"), *totals), None
+    for depth in range(1, len(columns) + 1):
+        keys = columns[:depth]
+        rows = clicks.where(all_present(keys))
+        if level is not None:
+            rows = mark_possible_matches(rows, level, keys[:-1], "_open").where(F.col("_open"))
+        level = pin(rows.groupBy(*keys).agg(*totals).where(is_large))
+        groups = groups.unionByName(level.select(F.array(*keys).alias("path"), *counts))
+    return groups

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from clickspark.operators import baselines
 from clickspark.operators.ordering import top_per_group
 from clickspark.operators.splits import add_folds
 from clickspark.plans import features, reports
@@ -38,3 +39,15 @@ def test_a_date_filter_prunes_the_stored_log(spark, odd_clicks, tmp_path):
     log.load(odd_clicks, "train")
     plan = final_plan(log.read().where(F.col("click_date") == "2024-03-31"))
     assert "PartitionFilters: [isnotnull(click_date" in plan
+
+
+def test_refined_rates_do_not_copy_each_click_for_every_round(spark):
+    number = F.col("id")
+    app = F.when(number < 60, 0).otherwise(number).alias("app")
+    label = (number % 4 == 0).cast("int").alias("is_attributed")
+    clicks = spark.range(100).select(app, (number % 2).alias("os"), label)
+    tallies = baselines.refined_rates(clicks, clicks, ["app", "os"], min_rows=20)
+    assert "Expand" not in final_plan(tallies)
+    last = tallies.where("round_no = 2 AND side = 'valid' AND positives + negatives > 0")
+    found = sorted(last.select("score", "positives", "negatives").collect())
+    assert found == [(0, 0, 30), (0.25, 10, 30), (0.5, 15, 15)]
