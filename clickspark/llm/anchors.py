@@ -56,14 +56,22 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int) -> Pieces:
     return Pieces(text, start - offsets[text], stop - offsets[text], anchors[run], recurs[run])
 
 
+def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the string of ``length`` bytes, at least 8, that starts at each place."""
+    covered = _WORD_BYTES
+    hashes = np.ndarray(len(data) - covered + 1, "<u8", data, strides=(1,)) * _MULTIPLIER
+    while step := min(covered, length - covered):
+        hashes ^= hashes >> 32
+        hashes, covered = hashes[:-step] * _MULTIPLIER + hashes[step:], covered + step
+    return hashes
+
+
 def _anchor_changes(data: np.ndarray, first: int, window: int) -> tuple[np.ndarray, ...]:
     """The windows at which the anchor moves on, and the places and hashes of those anchors."""
     gram = _WORD_BYTES
-    hashes = np.ndarray(len(data) - gram + 1, "<u8", data, strides=(1,)) * _MULTIPLIER
     while 6 * gram <= window:
-        hashes ^= hashes >> 32
-        hashes = hashes[:-gram] * _MULTIPLIER + hashes[gram:]
         gram *= 2
+    hashes = gram_hashes(data, gram)
     least, covered = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64), 1
     while covered <= window - gram:
         step = min(covered, window - gram + 1 - covered)

@@ -2,7 +2,8 @@
 
 1. Texts are cut into pieces whose windows share an anchor. A window whose anchor occurs only once
    cannot repeat; all others are candidates.
-2. Candidate passages go to the shard that their anchor names, so equal windows always meet.
+2. Candidate passages go to the shard that their anchor names, so equal windows always meet. There
+   they are trimmed to the windows whose own hash occurs again.
 3. Each shard's suffix and common-prefix arrays give the first occurrence of every window in it.
 4. The candidates that are not first occurrences are cut from their documents.
 
@@ -10,8 +11,9 @@ Hashes only decide where bytes are compared, so the result is exact.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickspark.llm.anchors import MOST_WINDOWS_PER_PIECE, cut_pieces
-from clickspark.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, run_offsets
+from clickspark.llm.anchors import MOST_WINDOWS_PER_PIECE, cut_pieces, gram_hashes
+from clickspark.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    ranges,
+    run_heads,
+    run_offsets,
+)
 from clickspark.llm.documents import document_key, utf8
 from clickspark.llm.induced_sort import COMMON, POSITION, SuffixSorter
-from clickspark.llm.spill import BucketQueue, Tape
+from clickspark.llm.spill import BucketQueue, Stored, Tape
 from clickspark.llm.tasks import Batches, Columns, chunks, map_batches
 from clickspark.operators.joins import busy_keys
 from clickspark.session import shuffle_partitions
@@ -35,9 +45,13 @@ _FREQUENT = 16
 _COMBINER_BYTES = 1 << 23
 _MEMORY_PER_SORTED_BYTE = 16
 _BYTES_WORTH_A_SHARD = 1 << 18
+_CHUNKS_PER_BUCKET = 8
 _NO_POSITION = np.iinfo(np.int64).max
 _CUT_TYPE = "struct<spans: array<struct<start: long, stop: long>>, kept: binary>"
 
+# Chunks of passages: their bytes end to end, and a line each of doc, variant, start and length.
+_Chunks = list[tuple[Stored, Stored]]
+
 
 def find_repeats(
     docs: DataFrame,
@@ -215,7 +229,7 @@ def _entries(lists: pa.ListArray) -> list[np.ndarray]:
 def _first_occurrences(window: int, folder: str, memory: int, batches: Batches) -> Columns:
     """The ranges of windows that are the first of their kind, for a shard in corpus order."""
     sorter = SuffixSorter(folder, memory)
-    contents, tables = [], []
+    passages = []
     for chunk in chunks(batches, "bytes", sorter.batch):
         # Windows that came singly have met all their equals in the aggregation.
         alone = chunk.filter(chunk["alone"])
@@ -224,24 +238,99 @@ def _first_occurrences(window: int, folder: str, memory: int, batches: Batches)
         if chunk.num_rows:
             data, offsets = flat_bytes(chunk["bytes"])
             places = [chunk[name].to_numpy() for name in (*_KEY, "start")]
-            contents.append(sorter.tuples.put(data.copy()))
-            tables.append(sorter.texts.put(np.array([*places, np.diff(offsets)])))
+            table = np.array([*places, np.diff(offsets)])
+            passages.append((sorter.tuples.put(data.copy()), sorter.texts.put(table)))
+
+    # Once its copies are gone, a passage may have nothing left that recurs.
+    for _ in range(2):
+        passages = yield from _trimmed(sorter, passages, window)
+    yield from _firsts_by_suffixes(sorter, passages, window)
+
+
+def _trimmed(
+    sorter: SuffixSorter, passages: _Chunks, window: int
+) -> Generator[list[np.ndarray], None, _Chunks]:
+    """Yield the ranges of windows that cannot repeat, and return the passages that remain.
+
+    In a larger corpus ever more anchors recur by chance, while their windows do not. A remainder
+    that equals an earlier one holds no first occurrence, and is dropped.
+    """
+    remaining, seen, seen_bytes = [], set(), 0
+    for doubtful in _possible_repeats(sorter, passages, window):
+        data, table = (stored.read() for stored in passages.pop(0))
+        yield _in_documents(table, *_runs(_window_starts(table[-1], window) & ~doubtful))
+        if seen_bytes > _COMBINER_BYTES:
+            seen, seen_bytes = set(), 0
+        text, new = data.tobytes(), {}
+        for begin, end in _runs(doubtful).T.tolist():
+            if (content := text[begin : end + window - 1]) not in seen:
+                seen.add(content)
+                new[content] = begin, end
+        if new:
+            data, (begin, end) = np.frombuffer(b"".join(new), np.uint8), np.array([*new.values()]).T
+            table = np.array([*_in_documents(table, begin, end)[:-1], end - begin + window - 1])
+            remaining.append((sorter.tuples.put(data), sorter.texts.put(table)))
+            seen_bytes += len(data)
+    return remaining
+
+
+def _possible_repeats(sorter: SuffixSorter, passages: _Chunks, window: int) -> Iterator[np.ndarray]:
+    """For each chunk, the starts of the windows whose hash recurs anywhere in the shard.
+
+    Short gaps between them are marked too, as cutting a passage there would add bytes.
+    """
+    borders = offsets_of([content.nbytes for content, _ in passages])
+    # A key is a window's position below the upper bits of its hash, so one sort groups both.
+    bits, n_buckets = int(borders[-1]).bit_length(), 1 + len(passages) // _CHUNKS_PER_BUCKET
+    width = -(-(1 << 62 - bits) // n_buckets) << bits
+    by_hash = BucketQueue(sorter.tuples, width * np.arange(n_buckets + 1))
+    for first, (content, table) in zip(borders, passages):
+        starts = np.flatnonzero(_window_starts(table.read()[-1], window))
+        hashes = (gram_hashes(content.read(), window)[starts] >> bits + 2).view(np.int64)
+        by_hash.push(np.sort(hashes << bits | first + starts)[None])
 
-    borders = offsets_of([content.nbytes for content in contents])
-    text = Tape(sorter.texts, (contents.pop(0).read() for _ in tables))
+    by_chunk = BucketQueue(sorter.tuples, borders)
+    while by_hash.lowest():
+        keys = np.sort(by_hash.pop()[0])
+        heads = run_heads(keys >> bits)
+        by_chunk.push(np.sort(keys[~(heads & np.roll(heads, -1))] & (1 << bits) - 1)[None])
+    for first, stop in pairwise(borders):
+        marks = np.zeros(stop - first, bool)
+        if by_chunk.lowest() == range(first, stop):
+            marks[by_chunk.pop()[0] - first] = True
+        begin, end = _runs(marks)
+        gaps = begin[1:] - end[:-1]
+        marks[ranges(end[:-1], gaps * (gaps < window - 1))] = True
+        yield marks
+
+
+def _firsts_by_suffixes(sorter: SuffixSorter, passages: _Chunks, window: int) -> Columns:
+    """Sort the suffixes of some passages, and yield the ranges of the earliest equal windows."""
+    borders = offsets_of([content.nbytes for content, _ in passages])
+    tables = [table for _, table in passages]
+    text = Tape(sorter.texts, (passages.pop(0)[0].read() for _ in tables))
     is_window = Tape(sorter.texts, (_window_starts(table.read()[-1], window) for table in tables))
     by_chunk = BucketQueue(sorter.tuples, borders)
     for positions in _earliest_of_runs(sorter.sort(text, window), is_window, window):
         by_chunk.push(np.sort(positions)[None])
     while span := by_chunk.lowest():
-        doc, variant, start, lengths = tables[borders.searchsorted(span.start)].read()
         marks = np.zeros(len(span), bool)
         marks[by_chunk.pop()[0] - span.start] = True
-        begin, end = np.flatnonzero(np.diff(marks, prepend=False)).reshape(-1, 2).T
-        offsets = offsets_of(lengths)
-        passage = offsets.searchsorted(begin, "right") - 1
-        shift = start[passage] - offsets[passage]
-        yield doc[passage], variant[passage], begin + shift, end + shift
+        yield _in_documents(tables[borders.searchsorted(span.start)].read(), *_runs(marks))
+
+
+def _runs(marks: np.ndarray) -> np.ndarray:
+    """Where the runs of marked window starts begin, and where they end."""
+    return np.flatnonzero(np.diff(marks, prepend=False)).reshape(-1, 2).T
+
+
+def _in_documents(table: np.ndarray, begin: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """The doc, variant, start and stop of ranges in a chunk of passages."""
+    doc, variant, start, lengths = table
+    offsets = offsets_of(lengths)
+    passage = offsets.searchsorted(begin, "right") - 1
+    shift = start[passage] - offsets[passage]
+    return [doc[passage], variant[passage], begin + shift, end + shift]
 
 
 def _window_starts(lengths: np.ndarray, window: int) -> np.ndarray:

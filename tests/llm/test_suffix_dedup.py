@@ -6,13 +6,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickspark.llm.anchors import gram_hashes
 from clickspark.llm.induced_sort import SuffixSorter
 from clickspark.llm.spill import Tape
-from clickspark.llm.suffix_dedup import find_repeats, remove_repeats
+from clickspark.llm.suffix_dedup import _first_occurrences, find_repeats, remove_repeats
 from clickspark.session import shuffle_partitions
 from tests.llm.brute_force import by_all_windows
 from tests.llm.corpus import as_tuples, documents, odd_rows, prose
@@ -103,3 +105,39 @@ def test_the_number_of_shards_follows_the_repeated_bytes(spark):
     assert int(shards) > shuffle_partitions(spark)
     spans = [(i, n, [list(span) for span in spans], kept) for i, n, spans, kept in cut.collect()]
     assert as_tuples(spans) == by_all_windows(rows, 100)
+
+
+def assert_first_windows(texts: list[bytes], window: int, folder: str, memory: int) -> None:
+    rows = [dict(doc=n, variant=0, start=0, bytes=t, alone=False) for n, t in enumerate(texts)]
+    parts = _first_occurrences(window, folder, memory, [pa.RecordBatch.from_pylist(rows)])
+    firsts = [(n, at) for part in parts for n, _, *ends in zip(*part) for at in range(*ends)]
+    expected = {}
+    for n, text in enumerate(texts):
+        for at in range(len(text) - window + 1):
+            expected.setdefault(text[at : at + window], (n, at))
+    assert sorted(firsts) == sorted(expected.values())
+
+
+def test_passages_that_share_only_an_anchor_are_not_sorted(tmp_path, monkeypatch):
+    chance, lengths, sort = random.Random(0), [], SuffixSorter.sort
+    phrase, repeat = chance.randbytes(60), chance.randbytes(200)
+    texts = [chance.randbytes(40) + phrase + chance.randbytes(40) for _ in range(300)]
+    texts += [repeat[:150], repeat, repeat[30:], repeat[30:] + b"!"]
+
+    def measured(sorter, symbols, cap):
+        lengths.append(len(symbols))
+        return sort(sorter, symbols, cap)
+
+    monkeypatch.setattr(SuffixSorter, "sort", measured)
+    assert_first_windows(texts, 100, str(tmp_path), 1 << 20)
+    assert lengths[0] == 150 + 200 + 170
+
+
+@pytest.mark.parametrize("hash_bits", [0, 9, 64])
+def test_colliding_window_hashes_change_no_result(tmp_path, monkeypatch, hash_bits):
+    chance, kept = random.Random(1), np.uint64(2**64 - 2 ** (64 - hash_bits))
+    texts = [bytes(chance.choices(b"ab", k=chance.randrange(11, 40))) for _ in range(60)]
+    monkeypatch.setattr(
+        "clickspark.llm.suffix_dedup.gram_hashes", lambda *given: gram_hashes(*given) & kept
+    )
+    assert_first_windows(texts, 11, str(tmp_path), 1 << 16)
