@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickspark.operators import ordering
-from clickspark.operators.features import add_features
+from clickspark.operators.features import IP_FEATURES, add_features, features_measuring
+from clickspark.operators.group_stats import Measure
 from clickspark.plans import features, reports, reports_sql
 from clickspark.session import Limit
+from clickspark.workspace import pin
 from tests.support import assert_same_rows, final_plan, run_sql, settings
 
 FEATURE_JOBS = [
@@ -88,3 +91,34 @@ def test_slices_go_to_their_tasks_by_number(spark, odd_dir, capsys, monkeypatch,
         job(spark, odd_dir).explain()
     windows, dealt, _ = capsys.readouterr().out.partition("Exchange shufflepartitionidpassthrough")
     assert dealt and "hashpartitioning(ip#" not in windows
+
+
+def test_ips_just_below_a_slice_do_not_pile_up_in_one_task(spark, odd_clicks):
+    place = F.row_number().over(Window.orderBy("row_no"))
+    clicks = pin(odd_clicks.withColumn("ip", place.cast("bigint") % 60))
+    with settings(spark, {Limit.SLICE_ROWS: 30, Limit.TASK_ROWS: 30}):
+        placed = add_features(clicks, features_measuring(Measure.OTHER_ROWS))
+        tasks = placed.groupBy(F.spark_partition_id()).agg(F.collect_list("x_osc")).collect()
+    assert max(len(counts) for _, counts in tasks) == 30
+    assert sorted(n for _, counts in tasks for n in counts) == sorted([*range(25)] * 60)
+
+
+def test_the_groups_of_a_busy_ip_get_a_task_per_hundred_clicks(spark, odd_clicks, capsys):
+    clicks = pin(odd_clicks.withColumn("ip", F.col("row_no") % 1))
+    with settings(spark, {Limit.SLICE_ROWS: 25}):
+        add_features(clicks, IP_FEATURES).explain()
+    plan = capsys.readouterr().out
+    assert "ENSURE_REQUIREMENTS" not in plan and tasks_by("stat", plan) > 10
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "narrow_feature_table",
+    ],
+)
+def test_busy_ips_are_summed_in_tasks_planned_by_rows(spark, odd_dir, capsys, monkeypatch, name):
+    monkeypatch.setattr(features.feature_checks, "drift", lambda train, *others: train)
+    with settings(spark, {Limit.SLICE_ROWS: 25, Limit.TASK_ROWS: 25}):
+        getattr(features, name)(spark, odd_dir).explain()
+    assert tasks_by("stat", capsys.readouterr().out) > 10
