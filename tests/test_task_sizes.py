@@ -120,6 +120,7 @@ def test_the_groups_of_a_busy_ip_get_a_task_per_hundred_clicks(spark, odd_clicks
         "test_features_with_history",
         "narrow_count_overflow",
         "time_spread_features",
+        "distinct_count_features",
     ],
 )
 def test_busy_ips_are_summed_in_tasks_planned_by_rows(spark, odd_dir, capsys, monkeypatch, name):
