@@ -1,6 +1,7 @@
 """How the training rows reach the passes of a learner."""
 
 import pickle
+from contextlib import nullcontext
 from pathlib import Path
 
 import numpy as np
@@ -42,3 +43,12 @@ def test_the_blocks_hold_every_row_once(spark, data, monkeypatch, mounted):
             lambda block: [np.vstack(block).T.tolist(), [hasattr(block, "address")]]
         )
     assert sorted(found) == sorted(expected.T.tolist()) and set(mapped) == {mounted}
+
+
+def test_rows_are_shuffled_binned_and_in_bundles(data, monkeypatch):
+    monkeypatch.setattr(training, "RowBlocks", lambda rows, *steps: nullcontext(rows))
+    with data.blocks() as shuffled:
+        bundles = shuffled.withColumn("arrived", F.spark_partition_id()).collect()
+    assert len(bundles) < data.n_rows / 100
+    assert {(bundle.task, bundle.arrived) for bundle in bundles} == {(0, 0), (1, 1)}
+    assert sum(len(bundle.records) for bundle in bundles) == (len(data.bins) + 7) * data.n_rows
