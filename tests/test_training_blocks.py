@@ -3,15 +3,17 @@
 import pickle
 from contextlib import nullcontext
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickspark.ml import training
+from clickspark.ml import presets, training
 from clickspark.ml.binning import encode
 from clickspark.ml.training import TrainingSet
 from clickspark.operators.features import add_time_parts
+from clickspark.plans import models
 from clickspark.schema import CATEGORIES, LABEL
 from clickspark.session import Limit
 from tests.support import settings
@@ -52,3 +54,17 @@ def test_rows_are_shuffled_binned_and_in_bundles(data, monkeypatch):
     assert len(bundles) < data.n_rows / 100
     assert {(bundle.task, bundle.arrived) for bundle in bundles} == {(0, 0), (1, 1)}
     assert sum(len(bundle.records) for bundle in bundles) == (len(data.bins) + 7) * data.n_rows
+
+
+def test_fewer_inputs_keep_the_bins_that_they_would_learn_alone(odd_clicks, data):
+    alone = TrainingSet.of(add_time_parts(odd_clicks), ["minute", "app"], CATEGORIES, folds=3)
+    narrowed = data.with_inputs(["minute", "app"])
+    assert narrowed.bins == alone.bins
+    assert sorted(narrowed.rows.collect()) == sorted(alone.rows.collect())
+
+
+def test_both_feature_sets_share_one_search_for_bins(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(training, "learn_bins", search := Mock(wraps=training.learn_bins))
+    monkeypatch.setattr(presets, "PATIENCE", 1)
+    compared = models.feature_set_comparison(spark, odd_dir).collect()
+    assert [row.n_features for row in compared] == [8, 24] and search.call_count == 1
